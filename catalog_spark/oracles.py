@@ -1,0 +1,4 @@
+"""Independent DuckDB statements of what some jobs return, over the captured tables
+registered as views under their own names. Tests compare the jobs with them."""
+
+ORACLE_SQL: dict[str, str] = {}

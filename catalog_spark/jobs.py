@@ -335,3 +335,51 @@ def export_product_feed(spark: SparkSession, folder: str, shards: int = 4) -> Da
     other = rows.where(~F.col("marketplace").isin(markets) | F.col("marketplace").isNull())
     FD.write_feed(other, root, "other_products", stamp, shards)
     return FD.read_feed(spark, f"{root}/feeds/*_products/{stamp}")
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, table_path: str, build, name: str, complete: bool = False,
+                max_files: int = 1) -> DataFrame:
+    from catalog_spark.streaming import streams as SS
+
+    SS.use_disk_state(spark)
+    out = new_output_dir(spark, name)
+    stream = build(SS.read_stream(spark, table_path, max_files))
+    return SS.stream_to_table(spark, stream, f"{out}/table", f"{out}/checkpoint", complete)
+
+
+def stream_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-stage captures consumed as a stream into 19-field product rows."""
+    from catalog_spark.streaming import streams as SS
+
+    return _stream_run(spark, f"{folder}/captures.parquet", SS.product_rows_stream, "stream-products")
+
+
+def stream_dedupe_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Product queues read as a stream; each exact URL passes once per queue."""
+    from catalog_spark.streaming import streams as SS
+
+    return _stream_run(spark, f"{folder}/queue_entries.parquet", SS.dedupe_urls_stream, "stream-dedupe")
+
+
+def stream_capture_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of ok, empty and error captures per run, marketplace and stage."""
+    from catalog_spark.streaming import streams as SS
+
+    return _stream_run(spark, f"{folder}/captures.parquet", SS.capture_outcomes_stream, "stream-outcomes",
+                       complete=True)
+
+
+def stream_listing_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed product URLs from discovery captures, each run's URL emitted once."""
+    from catalog_spark.streaming import streams as SS
+
+    return _stream_run(spark, f"{folder}/captures.parquet", SS.listing_urls_stream, "stream-listings")
+
+
+def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines loaded incrementally into typed product rows."""
+    from catalog_spark.streaming import streams as SS
+
+    return _stream_run(spark, f"{folder}/feed_lines.parquet", SS.feed_load_stream, "stream-feeds")

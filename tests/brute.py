@@ -1320,3 +1320,29 @@ def pasarnusa_discovery(folder):
 
 def belanjaku_discovery(folder):
     return discovery(folder, BL)
+
+
+def stream_dedupe_urls(folder):
+    return list({(r["queue"], r["url"]) for r in product_requests(
+        folder, {"pasarnusa_products:start_urls", "belanjaku_products:start_urls"})})
+
+
+def stream_capture_outcomes(folder):
+    c = defaultdict(int)
+    for r in captures(folder):
+        c[(r["run_id"], r["marketplace"], r["stage"], outcome(r["marketplace"], r["status"]))] += 1
+    return [(*k, v) for k, v in c.items()]
+
+
+def stream_listing_urls(folder):
+    out = set()
+    for r in captures(folder):
+        if r["stage"] == "discovery" and r["status"] == 200:
+            for _, u in page_listed(r):
+                if u is not None:
+                    out.add((r["run_id"], r["marketplace"], u))
+    return list(out)
+
+
+def stream_feed_load(folder):
+    return load_product_feed(folder)

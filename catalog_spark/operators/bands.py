@@ -24,9 +24,13 @@ def _shl(value: Column, bits: Column) -> Column:
     return F.call_function("shiftleft", value, bits)
 
 
-def cap_of(marketplace: Column) -> Column:
-    return F.when(marketplace == PASARNUSA.marketplace, F.lit(PASARNUSA.cap)).when(
-        marketplace == BELANJAKU.marketplace, F.lit(BELANJAKU.cap))
+def cap_of(marketplace: Column, caps: dict[str, int] | None = None) -> Column:
+    """Items one band can show per marketplace; ``caps`` overrides the profiles."""
+    caps = caps or {p.marketplace: p.cap for p in PROFILES.values()}
+    expr = F.lit(None).cast("bigint")
+    for name, cap in caps.items():
+        expr = F.when(marketplace == name, F.lit(cap).cast("bigint")).otherwise(expr)
+    return expr
 
 
 def page_cap_of(marketplace: Column) -> Column:
@@ -176,7 +180,8 @@ def lowest_price_items(items: DataFrame) -> DataFrame:
     return items.groupBy("marketplace", "category", "item_id").agg(F.min("price").alias("price"))
 
 
-def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price) -> DataFrame:
+def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price,
+                     caps: dict[str, int] | None = None) -> DataFrame:
     """Bands that repeated halving of ``[0, max_price]`` settles on, from prices alone.
 
     Items are counted per (marketplace, category, price) first, so the explode over each
@@ -195,7 +200,7 @@ def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price) ->
                  F.col("b.plo").alias("plo"), F.col("b.phi").alias("phi"))
         .agg(F.sum("c").alias("n"))
     )
-    cap = cap_of(F.col("marketplace"))
+    cap = cap_of(F.col("marketplace"), caps)
     parents = per_band.select("marketplace", "category", F.col("lo").alias("plo"),
                               F.col("hi").alias("phi"), F.col("n").alias("pn"))
     fits = per_band.where((F.col("n") <= cap) | (F.col("lo") == F.col("hi")))
@@ -207,7 +212,8 @@ def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price) ->
     )
 
 
-def extend_open_band(items: DataFrame, max_price: int = PASARNUSA.max_price) -> DataFrame:
+def extend_open_band(items: DataFrame, max_price: int = PASARNUSA.max_price,
+                     caps: dict[str, int] | None = None) -> DataFrame:
     """Cover items priced at or above ``max_price`` by doubling the open band's lower bound.
 
     While more than ``cap`` items are priced at least ``lo``, the closed band
@@ -229,7 +235,7 @@ def extend_open_band(items: DataFrame, max_price: int = PASARNUSA.max_price) ->
     )
     w = Window.partitionBy("marketplace", "category").orderBy(F.col("k").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cap = cap_of(F.col("marketplace"))
+    cap = cap_of(F.col("marketplace"), caps)
     tails = buckets.withColumn("tail", F.sum("c").over(w)).withColumn("closed", F.col("tail") > cap)
     closed = tails.where("closed").select(
         "marketplace", "category", _shl(base, F.col("k")).alias("lo"),

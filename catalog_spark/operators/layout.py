@@ -48,7 +48,8 @@ def component(layout: Column, name: str) -> Column:
 
 
 def has_component(layout: Column, name: str) -> Column:
-    return F.exists(layout["components"], lambda c: c["name"] == name)
+    """Whether any component is called ``name``; false when components are missing."""
+    return F.coalesce(F.exists(layout["components"], lambda c: c["name"] == name), F.lit(False))
 
 
 def first_path_segment(url: Column) -> Column:

@@ -90,12 +90,13 @@ def listing_doc(body: Column | str = "body") -> Column:
     return F.from_json(body, _LISTING_WITH_BAD, {"columnNameOfCorruptRecord": "_bad"})
 
 
-def listing_counts(captures: DataFrame) -> DataFrame:
+def listing_counts(captures: DataFrame, marketplaces: tuple[str, ...] = ("pasarnusa", "belanjaku")) -> DataFrame:
     """Result count ``n`` and ``page_count`` each listing page reports.
 
     pasarnusa status-200 pages: the count element's last ``strong``; ``page_count`` is
     ``ceil(n / 60)``. belanjaku: ``data.paging.total_item`` and ``total_page``; status 422
-    means no products (0 and 0); a body that is not JSON gives no row.
+    means no products (0 and 0); a body that is not JSON gives no row. Only the listed
+    marketplaces are read, so a belanjaku-only plan runs no Python.
     """
     disc = discovery_captures(captures)
     pn = disc.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("status") == 200)
@@ -119,7 +120,15 @@ def listing_counts(captures: DataFrame) -> DataFrame:
             .otherwise(json_truncated(F.col("d.data.paging.total_page"))).alias("page_count"),
         )
     )
-    return pn_counts.unionByName(pn_empty).unionByName(bl_counts).dropDuplicates(["page_key"])
+    parts = []
+    if PASARNUSA.marketplace in marketplaces:
+        parts += [pn_counts, pn_empty]
+    if BELANJAKU.marketplace in marketplaces:
+        parts.append(bl_counts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.dropDuplicates(["page_key"])
 
 
 def search_products(m: Column) -> Column:

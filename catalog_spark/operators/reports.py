@@ -14,8 +14,9 @@ from catalog_spark.operators.listings import (
 )
 from catalog_spark.profiles import BELANJAKU, PASARNUSA
 
-# Relative error target of the approximate distinct count (well inside 5%).
-DISTINCT_RSD = 0.01
+# Sketch size of the approximate distinct count: 2^14 buckets, about 0.8% relative
+# standard error, and exact coupon lists while a group is small.
+DISTINCT_LG_K = 14
 # Accuracy of approximate quantiles: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 100_000
 
@@ -61,8 +62,11 @@ def category_product_counts(captures: DataFrame) -> DataFrame:
 
 
 def approx_distinct_urls_per_category(captures: DataFrame) -> DataFrame:
-    """HyperLogLog estimate of distinct listed URLs per (run_id, marketplace, category)
-    over every status-200 listing page; a group with no URLs gives 0."""
+    """HyperLogLog sketch estimate of distinct listed URLs per (run_id, marketplace,
+    category) over every status-200 listing page; a group with no URLs gives 0.
+
+    Sketches combine on the map side, so each task ships one small sketch per group.
+    """
     pages = discovery_captures(captures, (200,)).select(
         "page_key", "run_id", "marketplace", "body", band_of_url()[0])
     keep = ("run_id", "marketplace", "category")
@@ -71,7 +75,8 @@ def approx_distinct_urls_per_category(captures: DataFrame) -> DataFrame:
     return (
         urls.unionByName(groups)
         .groupBy(*keep)
-        .agg(F.approx_count_distinct("url", DISTINCT_RSD).cast("double").alias("n_approx"))
+        .agg(F.hll_sketch_agg("url", DISTINCT_LG_K).alias("sketch"))
+        .select(*keep, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("n_approx"))
     )
 
 

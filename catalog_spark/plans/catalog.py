@@ -20,6 +20,7 @@ from catalog_spark.operators import summary as S
 from catalog_spark.plans import discovery as D
 from catalog_spark.profiles import BELANJAKU, PASARNUSA
 from catalog_spark.schemas import PRODUCT_COLUMNS
+from catalog_spark.session import materialize
 from catalog_spark.sources import feeds as FD
 from catalog_spark.sources import queue as Q
 
@@ -101,7 +102,8 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     urls = D.discovery(captures, entries, BELANJAKU).select("run_id", "url", F.col("seq").alias("qseq"))
     gets = captures.where((F.col("marketplace") == BELANJAKU.marketplace) & (F.col("stage") == "products"))
-    first = FR.match_requests(urls.withColumnRenamed("qseq", "seq"), gets).where(F.col("page_key").isNotNull())
+    first = materialize(
+        FR.match_requests(urls.withColumnRenamed("qseq", "seq"), gets).where(F.col("page_key").isNotNull()))
     siblings = (
         S.sibling_variant_requests(gets)
         .join(first.select("run_id", "page_key"), "page_key")

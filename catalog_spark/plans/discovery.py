@@ -20,6 +20,7 @@ from catalog_spark.operators.bands import (
 from catalog_spark.operators.listings import band_of_url, listed_urls, listing_counts
 from catalog_spark.operators.pagestate import page_state_rejects
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, Profile
+from catalog_spark.session import materialize
 from catalog_spark.sources.queue import BELANJAKU_DISCOVERY, PASARNUSA_DISCOVERY
 
 BAND_KEYS = ["run_id", "marketplace", "category", "lo", "hi_key"]
@@ -83,7 +84,7 @@ def first_page_counts(captures: DataFrame, pages: DataFrame, profile: Profile) -
         (F.col("marketplace") == profile.marketplace) & (F.col("stage") == "discovery")
         & F.col("status").isin(list(page_statuses(profile)))
         & (band_of_url(F.lit(profile.marketplace), F.col("url"))[3] == 1))
-    counts = listing_counts(page1)
+    counts = listing_counts(page1, (profile.marketplace,))
     return (
         firsts.join(counts, "page_key", "left")
         .groupBy(*BAND_KEYS)
@@ -145,9 +146,13 @@ def counted_pages(paged: DataFrame, pages: DataFrame) -> DataFrame:
 
 def discovery(captures: DataFrame, entries: DataFrame, profile: Profile) -> DataFrame:
     """``(run_id, url, seq)``: each distinct product URL a run's walk collects, with the
-    lowest ``seq`` of a counted page that lists it."""
-    pages = latest_pages(captures, profile)
-    counts = first_page_counts(captures, pages, profile)
+    lowest ``seq`` of a counted page that lists it.
+
+    The latest-page table and the page-1 counts are small and each feeds two branches, so
+    they are materialized once in the shared checkpoint folder.
+    """
+    pages = materialize(latest_pages(captures, profile))
+    counts = materialize(first_page_counts(captures, pages, profile))
     reached = reachable_bands(counts, seeded_categories(entries, profile), profile)
     counted = counted_pages(paged_bands(reached), pages).select("page_key", "run_id", "seq")
     listing = captures.where(
@@ -164,8 +169,8 @@ def discovery(captures: DataFrame, entries: DataFrame, profile: Profile) -> Data
 def overflow_bands(captures: DataFrame, entries: DataFrame, profile: Profile) -> DataFrame:
     """Reached bands over the cap that cannot be halved: the log of bands whose range is
     too wide for the site's paging."""
-    pages = latest_pages(captures, profile)
-    counts = first_page_counts(captures, pages, profile)
+    pages = materialize(latest_pages(captures, profile))
+    counts = materialize(first_page_counts(captures, pages, profile))
     reached = reachable_bands(counts, seeded_categories(entries, profile), profile)
     over = (F.col("n") > cap_of(F.col("marketplace"))) & ~(F.col("hi").isNotNull() & (F.col("lo") < F.col("hi")))
     return reached.where(over).select("run_id", "marketplace", "category", "lo", "hi", "n")

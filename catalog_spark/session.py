@@ -58,3 +58,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df):
+    """Write a small intermediate table to the shared checkpoint folder and continue from it.
+
+    Used at stage boundaries whose result feeds several later branches: the branches then
+    read the stored rows instead of recomputing the parse and shuffles behind them, and a
+    lost executor cannot force that work to be redone.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

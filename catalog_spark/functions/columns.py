@@ -127,5 +127,8 @@ def canonical_get(url: Column | str) -> Column:
         ),
     )
     ordered = F.transform(F.array_sort(parts), lambda s: s["p"])
-    canon_query = F.when(F.size(pairs) > 0, F.concat(F.lit("?"), F.array_join(ordered, "&"))).otherwise(F.lit(""))
+    sorted_query = F.when(F.size(pairs) > 0, F.concat(F.lit("?"), F.array_join(ordered, "&"))).otherwise(F.lit(""))
+    # A query without '&' has at most one parameter and is already in order.
+    canon_query = (F.when(query == "", F.lit("")).when(~query.contains("&"), F.concat(F.lit("?"), query))
+                   .otherwise(sorted_query))
     return F.concat(F.lower(head), path, canon_query)

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from catalog_spark.profiles import BELANJAKU, BELANJAKU_SEARCH_URL, PASARNUSA, PROFILES
 
 BAND = "struct<lo:bigint,hi:bigint,plo:bigint,phi:bigint>"
-# Enough halving steps for any bigint range.
-_MAX_STEPS = 64
+
+
+def _steps(max_price: int) -> int:
+    """Halving steps from ``[0, max_price]`` down to a one-price band, plus one."""
+    return max(1, int(max_price).bit_length()) + 2
 
 
 def _shl(value: Column, bits: Column) -> Column:
@@ -85,7 +88,7 @@ def halving_path(price: Column, max_price: int) -> Column:
         )
         return F.when(acc["done"], acc).otherwise(nxt)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), init, step, lambda acc: acc["path"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_steps(max_price))), init, step, lambda acc: acc["path"])
 
 
 def bounded_ancestors(lo: Column, hi: Column, max_price: int) -> Column:
@@ -115,7 +118,7 @@ def bounded_ancestors(lo: Column, hi: Column, max_price: int) -> Column:
                         found.alias("ok"), acc["path"].alias("path"))
         return F.when(acc["done"], acc).when(moving, nxt).otherwise(stop)
 
-    res = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), init, step)
+    res = F.aggregate(F.sequence(F.lit(1), F.lit(_steps(max_price))), init, step)
     return F.when(res["done"] & res["ok"], res["path"])
 
 

@@ -89,15 +89,23 @@ def batch_lookups(keys: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def first_char(text: Column | str) -> Column:
+    """First character after leading white space; cheap on very long texts."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract(t, r"^\s*(.)", 1)
+
+
 def batch_elements(body: Column | str, element_type: str = "string") -> Column:
     """Elements of a batched body: a JSON array gives its elements; one JSON object gives a
-    one-element array; anything else (including cut-off JSON) is NULL."""
-    t = strip_ws(body)
-    lone = F.when(F.from_json(t, "map<string,string>").isNotNull(), F.array(t))
+    one-element array; anything else (including cut-off JSON) is NULL. The JSON parser
+    skips edge white space itself, so long bodies are not copied to strip it."""
+    t = F.col(body) if isinstance(body, str) else body
+    head = first_char(t)
+    lone = F.when(F.from_json(t, "map<string,string>").isNotNull(), F.array(strip_ws(t)))
     if element_type != "string":
         lone = F.when(F.from_json(t, "map<string,string>").isNotNull(),
                       F.array(F.from_json(t, element_type)))
-    return F.when(t.startswith("["), F.from_json(t, f"array<{element_type}>")).when(t.startswith("{"), lone)
+    return F.when(head == "[", F.from_json(t, f"array<{element_type}>")).when(head == "{", lone)
 
 
 def product_captures(captures: DataFrame) -> DataFrame:

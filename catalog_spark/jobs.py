@@ -383,3 +383,32 @@ def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     from catalog_spark.streaming import streams as SS
 
     return _stream_run(spark, f"{folder}/feed_lines.parquet", SS.feed_load_stream, "stream-feeds")
+
+
+# Rejects and logs ------------------------------------------------------------------------
+
+def page_state_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """pasarnusa pages (listings and category pages) without usable state, with a reason."""
+    pages = PS.pasarnusa_state_pages(T.captures(spark, folder), T.category_pages(spark, folder))
+    return PS.page_state_rejects(pages)
+
+
+def unbatch_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout responses whose body is neither a JSON array nor one JSON object."""
+    return LK.unbatch_rejects(T.captures(spark, folder))
+
+
+def layout_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout documents, or variant children, that cannot become rows for lack of a URL."""
+    return L.layout_rejects(_layout_docs(spark, folder))
+
+
+def capture_error_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Error captures with their status, for the rejects table."""
+    return FR.error_rejects(T.captures(spark, folder))
+
+
+def overflow_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Bands the discovery walks reach whose count exceeds the cap but cannot be halved."""
+    caps, entries = T.captures(spark, folder), T.queue_entries(spark, folder)
+    return D.overflow_bands(caps, entries, PASARNUSA).unionByName(D.overflow_bands(caps, entries, BELANJAKU))

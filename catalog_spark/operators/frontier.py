@@ -132,3 +132,56 @@ def match_requests(requests: DataFrame, captures: DataFrame, method: str = "GET"
     )
     return requests.select("seq", "run_id", "url").join(latest, ["run_id", "url"], "left").select(
         "seq", "run_id", "url", "page_key", "status", "capture_seq")
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+CAPTURE_HEADS_SQL = """
+SELECT DISTINCT page_key, run_id, marketplace, stage, seq, method, url, request_body, status
+FROM captures
+"""
+
+STAGE_COUNTS_SQL = """
+SELECT run_id, marketplace, stage, count(DISTINCT page_key) AS n
+FROM captures GROUP BY run_id, marketplace, stage
+"""
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT DISTINCT page_key, marketplace, status,
+  CASE WHEN status BETWEEN 200 AND 299 THEN 'ok'
+       WHEN marketplace = 'belanjaku' AND status = 422 THEN 'empty' ELSE 'error' END AS outcome
+FROM captures
+"""
+
+LATEST_CAPTURE_PER_REQUEST_SQL = f"""
+WITH c AS ({CAPTURE_HEADS_SQL})
+SELECT method, url, request_body, arg_max(page_key, seq) AS page_key, max(seq) AS seq,
+       arg_max(status, seq) AS status, count(*) AS n_captures
+FROM c GROUP BY method, url, request_body
+"""
+
+RETRY_QUEUE_SQL = f"""
+WITH c AS ({CAPTURE_HEADS_SQL}),
+r AS (
+  SELECT run_id, method, url, request_body, arg_max(status, seq) AS last_status,
+         arg_max(marketplace, seq) AS mp, max(seq) AS last_seq, count(*) AS attempts
+  FROM c GROUP BY run_id, method, url, request_body)
+SELECT run_id, method, url, request_body, last_status, last_seq, attempts FROM r
+WHERE NOT (last_status BETWEEN 200 AND 299) AND NOT (mp = 'belanjaku' AND last_status = 422)
+"""
+
+CAPTURE_OUTCOME_REPORT_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN status BETWEEN 200 AND 299 THEN 'ok'
+                 WHEN marketplace = 'belanjaku' AND status = 422 THEN 'empty' ELSE 'error' END AS outcome
+  FROM ({CAPTURE_HEADS_SQL})),
+r AS (
+  SELECT run_id, marketplace, stage, method, url, request_body, arg_max(outcome, seq) AS last
+  FROM c GROUP BY ALL)
+SELECT k.run_id, k.marketplace, k.stage, k.n_ok, k.n_empty, k.n_error, u.n_requests, u.n_unresolved
+FROM (SELECT run_id, marketplace, stage, count(*) FILTER (outcome = 'ok') AS n_ok,
+             count(*) FILTER (outcome = 'empty') AS n_empty, count(*) FILTER (outcome = 'error') AS n_error
+      FROM c GROUP BY ALL) k
+JOIN (SELECT run_id, marketplace, stage, count(*) AS n_requests,
+             count(*) FILTER (last = 'error') AS n_unresolved
+      FROM r GROUP BY ALL) u USING (run_id, marketplace, stage)
+"""

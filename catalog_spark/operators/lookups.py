@@ -148,3 +148,18 @@ def request_keys(captures: DataFrame) -> DataFrame:
                 F.col("l.variables.shopDomain").alias("shop_domain"),
                 F.col("l.variables.productKey").alias("product_key"))
     )
+
+
+# DuckDB statement of product_keys over the tables registered as views.
+PRODUCT_KEYS_SQL = r"""
+WITH s AS (SELECT seq, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS v
+           FROM queue_entries WHERE queue = 'pasarnusa_products:start_urls'),
+d AS (SELECT seq, CASE WHEN starts_with(v, '{') AND coalesce((CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT', false)
+                       THEN json_extract_string(v, '$.url') ELSE nullif(v, '') END AS url FROM s),
+k AS (SELECT seq, url, regexp_matches(url, '^https://www\.pasarnusa\.example/[^/]+/[^/?]+') AS ok FROM d
+      WHERE url IS NOT NULL)
+SELECT seq, url,
+  CASE WHEN ok THEN regexp_extract(url, '^https://www\.pasarnusa\.example/([^/]+)/([^/?]+)', 1) END AS shop_domain,
+  CASE WHEN ok THEN regexp_extract(url, '^https://www\.pasarnusa\.example/([^/]+)/([^/?]+)', 2) END AS product_key
+FROM k
+"""

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from catalog_spark.operators.bands import lowest_price_items
 from catalog_spark.operators.categories import category_state, leaf_categories
+from catalog_spark.operators.lookups import PRODUCT_KEYS_SQL
 from catalog_spark.operators.listings import (
     band_of_url, discovery_captures, listed_count_from_state, listed_count_json, listed_urls,
     listing_counts,
@@ -180,3 +181,23 @@ def last_entries(df: DataFrame, group: str, order: str, n: int) -> DataFrame:
     """
     w = Window.partitionBy(group).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+# DuckDB statements of the same results, over the tables registered as views; they build on
+# the product keys statement.
+SHOP_PRODUCT_COUNTS_SQL = f"""
+WITH k AS ({PRODUCT_KEYS_SQL})
+SELECT q.run_id, k.shop_domain, count(DISTINCT k.product_key) AS n_products
+FROM k JOIN queue_entries q USING (seq)
+WHERE k.shop_domain IS NOT NULL AND k.product_key IS NOT NULL
+GROUP BY q.run_id, k.shop_domain
+"""
+
+TOP_SHOPS_BY_PRODUCTS_SQL = f"""
+WITH k AS ({PRODUCT_KEYS_SQL}),
+c AS (SELECT shop_domain, count(DISTINCT product_key) AS n_products FROM k
+      WHERE shop_domain IS NOT NULL AND product_key IS NOT NULL GROUP BY shop_domain)
+SELECT CAST(row_number() OVER (ORDER BY n_products DESC, shop_domain ASC) AS INTEGER) AS rank,
+       shop_domain, n_products
+FROM c ORDER BY rank LIMIT 10
+"""

@@ -158,3 +158,14 @@ def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     both = current.unionByName(incoming).select(
         "marketplace", "url", F.struct("stamp", "path", "line_no", "name", "price", "stock").alias("r"))
     return both.groupBy("marketplace", "url").agg(F.max("r").alias("r")).select("marketplace", "url", "r.*")
+
+
+# DuckDB statement of the feed rejects over the tables registered as views.
+FEED_REJECT_LINES_SQL = r"""
+WITH s AS (SELECT path, line_no, line,
+                  regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS t FROM feed_lines)
+SELECT path, line_no,
+       CASE WHEN t = '' THEN 'blank' ELSE 'invalid' END AS reason
+FROM s
+WHERE NOT (starts_with(t, '{') AND coalesce((CASE WHEN json_valid(t) THEN json_type(t) END) = 'OBJECT', false))
+"""

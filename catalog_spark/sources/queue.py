@@ -55,3 +55,42 @@ def dedupe_first(df: DataFrame, keys: list[str], order: str = "seq") -> DataFram
     per task before the shuffle.
     """
     return df.groupBy(*keys).agg(F.min(order).alias(order))
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+_STRIPPED_SQL = "regexp_replace(value, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
+
+DECODE_QUEUE_ENTRIES_SQL = f"""
+WITH s AS (SELECT seq, queue, run_id, {_STRIPPED_SQL} AS v FROM queue_entries),
+j AS (SELECT *, starts_with(v, '{{') AND coalesce((CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT', false) AS is_obj FROM s)
+SELECT seq, queue, run_id,
+  CASE WHEN is_obj THEN
+         CASE WHEN json_extract(v, '$.url') IS NOT NULL THEN json_extract_string(v, '$.url')
+              WHEN json_extract(v, '$.category_slug') IS NOT NULL THEN json_extract_string(v, '$.category_slug')
+         END
+       ELSE nullif(v, '') END AS decoded
+FROM j
+"""
+
+PRODUCT_REQUESTS_SQL = f"""
+WITH s AS (SELECT seq, queue, run_id, {_STRIPPED_SQL} AS v FROM queue_entries
+           WHERE queue IN ('pasarnusa_products:start_urls', 'belanjaku_products:start_urls')),
+d AS (SELECT seq, queue, run_id,
+        CASE WHEN starts_with(v, '{{') AND coalesce((CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT', false)
+             THEN json_extract_string(v, '$.url') ELSE nullif(v, '') END AS url FROM s)
+SELECT * FROM d WHERE url IS NOT NULL
+"""
+
+DEDUPE_PRODUCT_URLS_SQL = f"""
+SELECT queue, run_id, url, min(seq) AS seq FROM ({PRODUCT_REQUESTS_SQL}) GROUP BY queue, run_id, url
+"""
+
+DRY_RUN_CATEGORIES_SQL = f"""
+WITH s AS (SELECT seq, run_id, {_STRIPPED_SQL} AS v FROM queue_entries
+           WHERE queue = 'pasarnusa_discovery:start_urls'),
+d AS (SELECT seq, run_id,
+        CASE WHEN starts_with(v, '{{') AND coalesce((CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT', false)
+             THEN json_extract_string(v, '$.category_slug') ELSE nullif(v, '') END AS category_slug FROM s)
+SELECT run_id, seq, category_slug FROM d WHERE category_slug IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) <= 2
+"""

@@ -40,3 +40,10 @@ def seeds_as_queue_entries(seeds: DataFrame, run_id: str, queue: str,
         (F.monotonically_increasing_id() + F.lit(first_seq)).alias("seq"),
         F.col("url").alias("value"),
     )
+
+
+# DuckDB statement of load_category_seeds over the tables registered as views.
+LOAD_CATEGORY_SEEDS_SQL = r"""
+WITH s AS (SELECT regexp_replace(url, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS url FROM category_seeds)
+SELECT url, regexp_extract(url, '([^/]*)$', 1) AS category FROM s WHERE url <> ''
+"""

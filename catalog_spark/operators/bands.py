@@ -257,3 +257,19 @@ def extend_open_band(items: DataFrame, max_price: int = PASARNUSA.max_price,
 
 def profile_for(marketplace: str):
     return PROFILES[marketplace]
+
+
+def seed_price_bands(categories: DataFrame, max_price: int = PASARNUSA.max_price) -> DataFrame:
+    """``(category, lo, hi)`` rows: the two seed bands of every category row."""
+    return seed_bands(categories, max_price)
+
+
+def listing_requests(band_pages: DataFrame) -> DataFrame:
+    """Add the search ``url`` to rows of ``marketplace, category, lo, hi, page``."""
+    return band_pages.withColumn("url", listing_url(F.col("marketplace"), F.col("category"), F.col("lo"),
+                                                    F.col("hi"), F.col("page")))
+
+
+def paginate_bands(counted_bands: DataFrame) -> DataFrame:
+    """Pages of counted bands: see :func:`paginate`."""
+    return paginate(counted_bands)

@@ -173,3 +173,13 @@ def category_links(pages: DataFrame) -> DataFrame:
         .dropDuplicates(["page_key"])
     )
     return src.mapInPandas(run, "page_key bigint, pos int, url string")
+
+
+def category_keys(urls: DataFrame, marketplace: str, url: str = "url") -> DataFrame:
+    """Add ``category``: pasarnusa drops the category URL prefix; belanjaku takes the text
+    after the last ``/`` (a query string stays part of it)."""
+    if marketplace == BELANJAKU.marketplace:
+        key = F.substring_index(F.col(url), "/", -1)
+    else:
+        key = F.regexp_replace(F.col(url), "^" + PASARNUSA_CATEGORY_PREFIX.replace(".", r"\."), "")
+    return urls.withColumn("category", key)

@@ -185,3 +185,20 @@ JOIN (SELECT run_id, marketplace, stage, count(*) AS n_requests,
              count(*) FILTER (last = 'error') AS n_unresolved
       FROM r GROUP BY ALL) u USING (run_id, marketplace, stage)
 """
+
+
+def match_responses(requests: DataFrame, captures: DataFrame, method: str = "GET") -> DataFrame:
+    """Pair requests with their latest capture in the same run: see :func:`match_requests`."""
+    return match_requests(requests, captures, method)
+
+
+def dedupe_urls(df: DataFrame, order: str = "seq", url: str = "url") -> DataFrame:
+    """Keep, whole, the row with the lowest ``order`` for each exact ``url``.
+
+    A grouped ``min`` over a struct led by ``order`` combines on the map side, so a URL
+    repeated many times never gathers its rows in one task.
+    """
+    others = [c for c in df.columns if c not in (order, url)]
+    packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in others])
+    return (df.groupBy(url).agg(F.min(packed).alias("_first"))
+            .select(*[F.col(url) if c == url else F.col(f"_first.{c}").alias(c) for c in df.columns]))

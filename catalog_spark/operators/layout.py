@@ -250,3 +250,39 @@ def strike_price_texts(docs: DataFrame) -> DataFrame:
 def conform(df: DataFrame) -> DataFrame:
     """Project the 19 product columns in feed order."""
     return df.select(*PRODUCT_COLUMNS)
+
+
+def select_components(docs: DataFrame) -> DataFrame:
+    """Documents with a layout, as ``basic, content, detail, media, variants``: for each
+    name the first component so called, and only its ``data[0]``."""
+    layout = F.col("layout")
+    return docs.where(layout.isNotNull()).select(
+        "page_key", "pos", layout["basicInfo"].alias("basic"), component(layout, CONTENT).alias("content"),
+        component(layout, DETAIL).alias("detail"), component(layout, MEDIA).alias("media"),
+        component(layout, VARIANTS).alias("variants"))
+
+
+def layout_attributes(docs: DataFrame) -> DataFrame:
+    """Fields shared by all variants of a layout: see :func:`layout_parent_fields`."""
+    return layout_parent_fields(docs)
+
+
+def explode_variants(docs: DataFrame) -> DataFrame:
+    """One row per variant child: see :func:`variant_rows`."""
+    return variant_rows(docs)
+
+
+def single_products(docs: DataFrame) -> DataFrame:
+    """One row per document without variants: see :func:`single_product_rows`."""
+    return single_product_rows(docs)
+
+
+def parse_prices(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
+    """Add the whole-rupiah value of the price text in ``col``."""
+    return df.withColumn(alias or f"{col}_value", price_text(col))
+
+
+def normalize_weights(df: DataFrame, value: str, unit: str, alias: str = "weight_grams") -> DataFrame:
+    """Add the weight in grams; only the exact kilogram unit scales by 1000."""
+    v = F.col(value)
+    return df.withColumn(alias, F.when(F.col(unit) == KILOGRAM, v * 1000).otherwise(v))

@@ -201,3 +201,9 @@ SELECT CAST(row_number() OVER (ORDER BY n_products DESC, shop_domain ASC) AS INT
        shop_domain, n_products
 FROM c ORDER BY rank LIMIT 10
 """
+
+
+def sample_tail(df: DataFrame, n: int = 2, order: str = "seq") -> DataFrame:
+    """The last ``n`` rows by ``order``: the dry-run slice. A per-task top-k runs before one
+    small merge, so this never sorts the whole input."""
+    return df.orderBy(F.col(order).desc()).limit(n)

@@ -116,3 +116,8 @@ def summary_product_rows(captures: DataFrame, keep: tuple[str, ...] = ("page_key
         "strike_price", "weight", "brand", "stock", "shop_name", "shop_domain", "image_urls",
         "rating", "review_count", "view_count", "sale_count", "categories",
     )
+
+
+def summary_products(captures: DataFrame) -> DataFrame:
+    """One row of product fields per summary capture: see :func:`summary_rows`."""
+    return summary_rows(captures)

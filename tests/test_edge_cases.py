@@ -311,3 +311,20 @@ def test_listing_counts_from_html_and_json(spark):
         capture(5, None, "belanjaku", "discovery", status=422)])
     got = sorted(tuple(r) for r in LS.listing_counts(caps).collect())
     assert got == [(1, 121, 3), (2, 0, 0), (3, 81, 3), (5, 0, 0)]
+
+
+def test_inventory_helpers(spark):
+    from catalog_spark.operators import reports as R
+
+    df = spark.createDataFrame([(3, "u", "c"), (1, "u", "a"), (2, "v", "b"), (4, "u?src=ad", "d")],
+                               "seq bigint, url string, tag string")
+    assert sorted(tuple(r) for r in FR.dedupe_urls(df).collect()) == [(1, "u", "a"), (2, "v", "b"), (4, "u?src=ad", "d")]
+    assert [r.seq for r in R.sample_tail(df).collect()] == [4, 3]
+    cats = spark.createDataFrame([(P + "dapur/panci",), ("https://www.belanjaku.example/c4/x/AB-1?src=nav",)], "url string")
+    assert [r.category for r in C.category_keys(cats.limit(1), "pasarnusa").collect()] == ["dapur/panci"]
+    assert [r.category for r in C.category_keys(cats, "belanjaku").collect()][1] == "AB-1?src=nav"
+    w = spark.createDataFrame([(2, "KILOGRAM"), (2, "kilogram")], "w bigint, u string")
+    assert [r.weight_grams for r in L.normalize_weights(w, "w", "u").collect()] == [2000, 2]
+    docs = L.layout_documents(captures_df(spark, [capture(1, [LAYOUT])]))
+    (c,) = L.select_components(docs).collect()
+    assert c.detail.content[0].subtitle == "Baja" and c.content is None and len(c.variants.children) == 1

@@ -21,8 +21,12 @@ def index_within(df: DataFrame, group: str, order: str, alias: str = "idx",
     """Add ``alias``: the 0-based position of each row within ``group`` by ``order``.
 
     ``order`` must be unique within a group. The per-slice table has at most one row per
-    (slice, group), so it stays small whatever the data size.
+    (slice, group), so it stays small whatever the data size. The sliced rows are stored
+    once in the shared checkpoint folder, so the counts and the rows see the same ids even
+    if a task is rerun.
     """
+    from catalog_spark.session import materialize
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mid = F.monotonically_increasing_id()
     sliced = (
@@ -32,6 +36,7 @@ def index_within(df: DataFrame, group: str, order: str, alias: str = "idx",
         .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
+    sliced = materialize(sliced)
     per_slice = sliced.groupBy(group, "_slice").agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ from catalog_spark.profiles import BELANJAKU, PASARNUSA
 # standard error, and exact coupon lists while a group is small.
 DISTINCT_LG_K = 14
 # Accuracy of approximate quantiles: rank error at most 1/ACCURACY of the group size.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def latest_ok_listings(captures: DataFrame) -> DataFrame:

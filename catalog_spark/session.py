@@ -21,6 +21,8 @@ def build_session(app: str = "catalog_spark", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Captured pages can be large; keep Arrow batches for the HTML readers small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -116,12 +116,10 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return _first_per_url(picked).select("run_id", *PRODUCT_COLUMNS)
 
 
-def publish_run(products: DataFrame, feed_root: str, table_path: str, stamp: str, shards: int) -> str:
-    """Write a run's product rows as a feed and append them to the product table, whose
-    partitions for this stamp are replaced on a rerun."""
-    path = FD.write_feed(products, feed_root, f"{PASARNUSA.marketplace}_products", stamp, shards)
-    spark = products.sparkSession
-    loaded = FD.read_feed(spark, path).withColumn(
-        "path", F.concat(F.lit(f"feeds/{PASARNUSA.marketplace}_products/{stamp}/"), F.lit("part.jl")))
-    FD.append_products(loaded, table_path)
-    return path
+def publish_run(products: DataFrame, feed_root: str, table_path: str, stamp: str, shards: int) -> list[str]:
+    """Write a run's product rows as one feed per marketplace and append them to the
+    product table; a rerun of the stamp replaces only its partitions."""
+    markets = [r[0] for r in products.select("marketplace").distinct().collect() if r[0] is not None]
+    paths = FD.export_product_feeds(products, feed_root, stamp, shards, markets)
+    FD.append_run(products, table_path, stamp)
+    return paths

@@ -135,6 +135,18 @@ def append_products(df: DataFrame, path: str) -> None:
     )
 
 
+def append_run(products: DataFrame, path: str, stamp: str) -> None:
+    """Append a run's product rows under ``stamp``; rerunning the stamp replaces only its
+    partitions."""
+    (
+        products.select(*PRODUCT_COLUMNS).withColumn("stamp", F.lit(stamp))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("stamp", "marketplace")
+        .parquet(path)
+    )
+
+
 def latest_per_url(rows: DataFrame) -> DataFrame:
     """Per (marketplace, url) the row of the newest feed: greatest stamp, then path, then
     line_no. A grouped ``max`` over a struct combines on the map side, so a hot URL or shop

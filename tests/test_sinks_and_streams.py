@@ -123,3 +123,24 @@ def test_stream_product_rows_equal_batch_rows(spark, data_dir):
     streamed = jobs.stream_product_rows(spark, folder).select(*PRODUCT_COLUMNS)
     batch = jobs.union_products(spark, folder)
     assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(batch)) == ""
+
+
+def test_stage_hand_offs_and_run_publishing(spark, data_dir):
+    from catalog_spark.plans import catalog as CAT
+    from catalog_spark.plans import handoff as H
+
+    folder = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="handoff-")
+    leaves = jobs.pasarnusa_category_leaves(spark, folder)
+    links = jobs.belanjaku_category_links(spark, folder)
+    urls = jobs.pasarnusa_discovery(spark, folder)
+    rows = (H.leaves_to_discovery(leaves, "r-test").unionByName(H.links_to_discovery(links, "r-test"))
+            .unionByName(H.urls_to_products(urls, "pasarnusa")))
+    H.hand_off(rows, f"{root}/stages")
+    H.hand_off(rows, f"{root}/stages")
+    stored = ST.read_stage(spark, f"{root}/stages")
+    assert stored.count() == rows.count() == leaves.count() + links.count() + urls.count()
+    products = jobs.pasarnusa_catalog_run(spark, folder)
+    paths = CAT.publish_run(products, f"{root}/out", f"{root}/table", "20270101-000000", 2)
+    CAT.publish_run(products, f"{root}/out2", f"{root}/table", "20270101-000000", 2)
+    assert len(paths) == 1 and spark.read.parquet(f"{root}/table").count() == products.count()

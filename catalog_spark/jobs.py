@@ -412,3 +412,15 @@ def overflow_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Bands the discovery walks reach whose count exceeds the cap but cannot be halved."""
     caps, entries = T.captures(spark, folder), T.queue_entries(spark, folder)
     return D.overflow_bands(caps, entries, PASARNUSA).unionByName(D.overflow_bands(caps, entries, BELANJAKU))
+
+
+# Catalogue monitoring ---------------------------------------------------------------------
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and feed stamp, price and stock with the change since the previous stamp."""
+    return R.product_price_history(FD.parse_feed_lines(T.feed_lines(spark, folder)))
+
+
+def shop_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per marketplace and shop, the size, price range and stock of its captured catalogue."""
+    return R.shop_catalog_summary(CAT.union_products(T.captures(spark, folder)))

@@ -189,16 +189,20 @@ def layout_product_rows(docs: DataFrame, keep: tuple[str, ...] = ("page_key", "p
     """19-field product rows of layout documents, with ``keep`` and ``child_pos``.
 
     Parent fields are projected once per document, then one explode emits the children,
-    or the document itself when it has no variant component. A variant component without
-    children gives no rows. Rows without a URL are left out.
+    or the document itself when it has no variant component. A variant row shows its own
+    picture; a single row shows the gallery. A variant component without children gives
+    no rows. Rows without a URL are left out.
     """
     layout = F.col("layout")
     var = component(layout, VARIANTS)
+    media = component(layout, MEDIA)
+    gallery = F.when(media.isNotNull(), F.transform(
+        F.filter(media["media"], lambda m: m["type"] == "image"), lambda m: m["urlOriginal"]))
     parents = docs.where(layout.isNotNull()).select(
         *keep, *parent_fields(layout),
         F.when(has_component(layout, VARIANTS),
                F.transform(var["children"], lambda ch: _child_row(ch, var["variants"])))
-        .otherwise(F.array(_single_row(layout, F.lit(None).cast("array<string>")))).alias("rows"),
+        .otherwise(F.array(_single_row(layout, gallery))).alias("rows"),
     )
     exploded = parents.select("*", F.posexplode("rows").alias("c0", "r")).drop("rows")
     out = exploded.where(F.col("r.url").isNotNull()).select(
@@ -209,7 +213,7 @@ def layout_product_rows(docs: DataFrame, keep: tuple[str, ...] = ("page_key", "p
         F.col("r.strike_price").alias("strike_price"), "weight",
         F.lit(None).cast("string").alias("brand"), F.col("r.stock").alias("stock"),
         "shop_name", "shop_domain",
-        F.coalesce(F.col("r.image_urls"), F.col("image_urls")).alias("image_urls"),
+        F.col("r.image_urls").alias("image_urls"),
         "rating", "review_count", "view_count", "sale_count", "categories",
     )
     return out

@@ -207,3 +207,42 @@ def sample_tail(df: DataFrame, n: int = 2, order: str = "seq") -> DataFrame:
     """The last ``n`` rows by ``order``: the dry-run slice. A per-task top-k runs before one
     small merge, so this never sorts the whole input."""
     return df.orderBy(F.col(order).desc()).limit(n)
+
+
+def product_price_history(rows: DataFrame) -> DataFrame:
+    """Price and stock of every product in each feed stamp, with the change since the
+    product's previous stamp.
+
+    Rows are first reduced to one per (marketplace, url, stamp), the last line of the
+    greatest path in that stamp, by a map-side-combining ``max``; the window then runs over
+    one product's stamps, whose number is bounded by the number of feed runs, not by the
+    data size.
+    """
+    from catalog_spark.sources.feeds import feed_stamp
+
+    per_stamp = (
+        rows.where(F.col("url").isNotNull() & F.col("marketplace").isNotNull())
+        .select("marketplace", "url", feed_stamp(F.col("path")).alias("stamp"),
+                F.struct("path", "line_no", "price", "stock").alias("r"))
+        .groupBy("marketplace", "url", "stamp").agg(F.max("r").alias("r"))
+        .select("marketplace", "url", "stamp", "r.price", "r.stock")
+    )
+    w = Window.partitionBy("marketplace", "url").orderBy("stamp")
+    prev = F.lag("price").over(w)
+    return per_stamp.select(
+        "marketplace", "url", "stamp", "price", "stock", prev.alias("previous_price"),
+        (F.col("price") - prev).alias("price_change"),
+        F.row_number().over(w).cast("int").alias("version"),
+    )
+
+
+def shop_catalog_summary(products: DataFrame) -> DataFrame:
+    """Per (marketplace, shop_domain): product rows, distinct product URLs, price range and
+    mean, and total stock. A dominant shop is combined on the map side before the shuffle."""
+    return (
+        products.where(F.col("shop_domain").isNotNull())
+        .groupBy("marketplace", "shop_domain")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("url").alias("n_products"),
+             F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+             F.avg("price").alias("mean_price"), F.sum("stock").alias("total_stock"))
+    )

@@ -1346,3 +1346,84 @@ def stream_listing_urls(folder):
 
 def stream_feed_load(folder):
     return load_product_feed(folder)
+
+
+def product_price_history(folder):
+    per = {}
+    for row in load_product_feed(folder):
+        path, line_no = row[0], row[1]
+        d = dict(zip(PRODUCT_FIELDS, row[2:]))
+        if d["url"] is None or d["marketplace"] is None:
+            continue
+        k = (d["marketplace"], d["url"], path.split("/")[2])
+        if k not in per or (path, line_no) > per[k][0]:
+            per[k] = ((path, line_no), d["price"], d["stock"])
+    hist = defaultdict(list)
+    for (mp, url, stamp), (_, price, stock) in per.items():
+        hist[(mp, url)].append((stamp, price, stock))
+    out = []
+    for (mp, url), lst in hist.items():
+        prev = None
+        for i, (stamp, price, stock) in enumerate(sorted(lst), 1):
+            change = None if prev is None or price is None else price - prev
+            out.append((mp, url, stamp, price, stock, prev, change, i))
+            prev = price
+    return out
+
+
+def union_products(folder):
+    out = []
+    for r, i, lay in layouts(folder):
+        p = parent(lay)
+        base = dict(description=p["description"], marketplace=PN, category_breadcrumb=p["category_breadcrumb"],
+                    weight=p["weight"], brand=None, shop_name=p["shop_name"], shop_domain=p["shop_domain"],
+                    rating=None if p["rating"] is None else float(p["rating"]), review_count=p["review_count"],
+                    view_count=p["view_count"], sale_count=p["sale_count"], categories=p["categories"])
+        if has_comp(lay, "new_variant_options"):
+            var = comp(lay, "new_variant_options")
+            if not isinstance(var, _Obj):
+                continue
+            for ch in var.get("children") or []:
+                if ch.get("productURL") is None:
+                    continue
+                pic, st = ch.get("picture"), ch.get("stock")
+                out.append(dict(base, name=ch.get("productName"), url=ch.get("productURL"),
+                                price=trunc_of(ch.get("price")), strike_price=price_text(ch.get("slashPriceFmt")),
+                                stock=trunc_of(st.get("stock")) if isinstance(st, _Obj) else None,
+                                image_urls=[pic.get("urlOriginal")] if isinstance(pic, _Obj) else None,
+                                options=options_of(var, ch.get("optionID"))))
+        else:
+            url = (lay.get("basicInfo") or _Obj()).get("url")
+            if url is None:
+                continue
+            c = comp(lay, "product_content") or _Obj()
+            pr = c.get("price") if isinstance(c.get("price"), _Obj) else _Obj()
+            st = c.get("stock") if isinstance(c.get("stock"), _Obj) else _Obj()
+            out.append(dict(base, name=c.get("name"), url=url, price=trunc_of(pr.get("value")),
+                            strike_price=price_text(pr.get("slashPriceFmt")), stock=trunc_of(st.get("value")),
+                            image_urls=p["image_urls"], options=[]))
+    sel = {pk: o for pk, o in selected_options(folder)}
+    names = ["page_key", "name", "url", "brand", "price", "strike_price", "stock", "weight", "shop_name",
+             "shop_domain", "category_breadcrumb", "categories", "image_urls", "rating", "review_count",
+             "view_count", "sale_count"]
+    for row in summary_rows(folder):
+        d = dict(zip(names, row))
+        d.update(description=None, marketplace=BL, options=sel[d["page_key"]])
+        out.append(d)
+    return [tuple(d[f] for f in PRODUCT_FIELDS) for d in out]
+
+
+def shop_catalog_summary(folder):
+    g = defaultdict(list)
+    for row in union_products(folder):
+        d = dict(zip(PRODUCT_FIELDS, row))
+        if d["shop_domain"] is not None:
+            g[(d["marketplace"], d["shop_domain"])].append(d)
+    out = []
+    for k, ds in g.items():
+        prices = [d["price"] for d in ds if d["price"] is not None]
+        stocks = [d["stock"] for d in ds if d["stock"] is not None]
+        out.append((*k, len(ds), len({d["url"] for d in ds if d["url"] is not None}),
+                    min(prices) if prices else None, max(prices) if prices else None,
+                    sum(prices) / len(prices) if prices else None, sum(stocks) if stocks else None))
+    return out

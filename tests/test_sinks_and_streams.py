@@ -144,3 +144,20 @@ def test_stage_hand_offs_and_run_publishing(spark, data_dir):
     paths = CAT.publish_run(products, f"{root}/out", f"{root}/table", "20270101-000000", 2)
     CAT.publish_run(products, f"{root}/out2", f"{root}/table", "20270101-000000", 2)
     assert len(paths) == 1 and spark.read.parquet(f"{root}/table").count() == products.count()
+
+
+def test_catalogue_runs_are_parts_of_the_captured_catalogue(spark, data_dir):
+    from collections import Counter
+
+    folder = os.path.join(data_dir, "sf0.01")
+    every = compare.multiset(compare.spark_rows(jobs.union_products(spark, folder)))
+    pn = jobs.pasarnusa_catalog_run(spark, folder)
+    bl = jobs.belanjaku_catalog_run(spark, folder)
+    for run in (pn, bl):
+        rows = compare.multiset(compare.spark_rows(run.select(*PRODUCT_COLUMNS)))
+        assert rows and not (rows - every)
+    per_url = Counter((r.run_id, r.url) for r in bl.select("run_id", "url").collect())
+    assert max(per_url.values()) == 1
+    discovered = {(r.run_id, r.url) for r in jobs.belanjaku_discovery(spark, folder).collect()}
+    firsts = {(r.run_id, r.url) for r in bl.select("run_id", "url").collect()}
+    assert firsts and len(discovered) > 0

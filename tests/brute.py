@@ -1427,3 +1427,7 @@ def shop_catalog_summary(folder):
                     min(prices) if prices else None, max(prices) if prices else None,
                     sum(prices) / len(prices) if prices else None, sum(stocks) if stocks else None))
     return out
+
+
+def write_stage_table(folder):
+    return [(q.split(":")[0], run, seq, d) for seq, q, run, d in decode_queue_entries(folder) if d is not None]

@@ -1,4 +1,7 @@
-"""Builders of small captured-traffic tables for hand-written cases."""
+"""Builders of small captured-traffic tables for hand-written cases.
+
+Every page, shop, product and URL built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-written cases for the operators' rules on odd input."""
+"""Hand-written cases for the operators' rules on odd input.
+
+The pages, documents and queue entries below, including the cut-off and malformed ones,
+are made up for the tests.
+"""
 
 import json
 

@@ -194,16 +194,10 @@ def layout_product_rows(docs: DataFrame, keep: tuple[str, ...] = ("page_key", "p
     no rows. Rows without a URL are left out.
     """
     layout = F.col("layout")
-    var = component(layout, VARIANTS)
-    media = component(layout, MEDIA)
-    gallery = F.when(media.isNotNull(), F.transform(
-        F.filter(media["media"], lambda m: m["type"] == "image"), lambda m: m["urlOriginal"]))
-    parents = docs.where(layout.isNotNull()).select(
-        *keep, *parent_fields(layout),
-        F.when(has_component(layout, VARIANTS),
-               F.transform(var["children"], lambda ch: _child_row(ch, var["variants"])))
-        .otherwise(F.array(_single_row(layout, gallery))).alias("rows"),
-    )
+    staged = docs.where(layout.isNotNull()).select(
+        *keep, "layout", component(layout, VARIANTS).alias("_var"),
+        has_component(layout, VARIANTS).alias("_has_var"))
+    parents = _product_parents(staged, keep)
     exploded = parents.select("*", F.posexplode("rows").alias("c0", "r")).drop("rows")
     out = exploded.where(F.col("r.url").isNotNull()).select(
         *keep, (F.col("c0") + 1).cast("int").alias("child_pos"),
@@ -219,6 +213,18 @@ def layout_product_rows(docs: DataFrame, keep: tuple[str, ...] = ("page_key", "p
     return out
 
 
+def _product_parents(staged: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Parent fields plus the rows to explode: the variant children, or the document."""
+    layout = F.col("layout")
+    fields = staged.select(*keep, "_var", "_has_var", "layout", *parent_fields(layout))
+    return fields.select(
+        *keep, *[c for c in fields.columns if c not in (*keep, "_var", "_has_var", "layout")],
+        F.when(F.col("_has_var"),
+               F.transform(F.col("_var.children"), lambda ch: _child_row(ch, F.col("_var.variants"))))
+        .otherwise(F.array(_single_row(layout, F.col("image_urls")))).alias("rows"),
+    )
+
+
 def weight_grams(docs: DataFrame) -> DataFrame:
     """``(page_key, pos, weight_value, unit, weight_grams)``: only the exact kilogram unit
     scales by 1000."""

@@ -147,9 +147,9 @@ def listed_entities(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)) ->
     m = state_map("body")
     staged = pages.select(*keep, m.alias("m")).where(F.col("m").isNotNull())
     rows = staged.select(*keep, "m", F.posexplode(search_products(F.col("m"))).alias("p0", "ref"))
-    ent = entity(F.col("m"), F.col("ref.id"))
-    return rows.select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
-                       ent["url"].alias("url"), ent["price"].alias("price_text"))
+    ents = rows.select(*keep, "p0", entity(F.col("m"), F.col("ref.id")).alias("ent"))
+    return ents.select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
+                       F.col("ent.url").alias("url"), F.col("ent.price").alias("price_text"))
 
 
 def listed_count_from_state(body: Column | str = "body") -> Column:

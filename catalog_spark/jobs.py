@@ -85,11 +85,13 @@ def product_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shop_product_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct queued pasarnusa products per run and shop, to see how one shop dominates a crawl."""
     req = Q.product_requests(T.queue_entries(spark, folder), Q.PASARNUSA_PRODUCTS)
     return R.shop_product_counts(LK.product_keys(req))
 
 
 def top_shops_by_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten shops with the most distinct queued products over all runs; ties by name."""
     req = Q.product_requests(T.queue_entries(spark, folder), Q.PASARNUSA_PRODUCTS)
     return R.top_shops_by_products(LK.product_keys(req))
 
@@ -102,11 +104,13 @@ def batch_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Queued belanjaku product requests that no capture of any run has issued, by canonical URL: the new work."""
     req = Q.product_requests(T.queue_entries(spark, folder), Q.BELANJAKU_PRODUCTS)
     return FR.unseen_requests(req, T.captures(spark, folder))
 
 
 def match_product_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each belanjaku product request paired with its latest capture in the same run; NULLs mark work still to fetch."""
     req = Q.product_requests(T.queue_entries(spark, folder), Q.BELANJAKU_PRODUCTS)
     return FR.match_requests(req, T.captures(spark, folder))
 
@@ -114,22 +118,27 @@ def match_product_requests(spark: SparkSession, folder: str) -> DataFrame:
 # Captures: outcomes and frontier --------------------------------------------------------
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every capture labelled ok, empty (belanjaku 422) or error."""
     return FR.classify_responses(T.captures(spark, folder))
 
 
 def capture_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, marketplace and stage: captures by outcome, distinct requests, and requests still failing."""
     return FR.capture_outcome_report(T.captures(spark, folder))
 
 
 def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose latest capture in the run failed, with their attempt count, to fetch again."""
     return FR.retry_queue(T.captures(spark, folder))
 
 
 def latest_capture_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest capture of every distinct request, with how many captures it had."""
     return FR.latest_capture_per_request(T.captures(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct captures per run, marketplace and stage: the job's progress figures."""
     return FR.stage_counts(T.captures(spark, folder))
 
 
@@ -142,26 +151,32 @@ def _pasarnusa_category_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pasarnusa_category_leaves(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf category slugs of each captured pasarnusa category tree, in depth-first order: the discovery input."""
     return C.leaf_categories(_pasarnusa_category_state(spark, folder))
 
 
 def category_tree_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared nodes, dangling ids, cycles and empty child lists of each captured category tree."""
     return C.tree_anomalies(_pasarnusa_category_state(spark, folder))
 
 
 def belanjaku_category_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Level-4 category links of belanjaku category pages, as absolute URLs for the discovery queue."""
     return C.category_links(T.category_pages(spark, folder))
 
 
 def load_category_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned belanjaku seed URLs with the category code the listing search takes."""
     return SD.load_category_seeds(T.category_seeds(spark, folder))
 
 
 def unvisited_leaf_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, leaves of the current category tree that discovery never requested."""
     return R.unvisited_leaf_categories(T.category_pages(spark, folder), T.captures(spark, folder))
 
 
 def extract_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level members of the state embedded in pasarnusa pages, in document order."""
     pages = PS.pasarnusa_state_pages(T.captures(spark, folder), T.category_pages(spark, folder))
     return PS.extract_page_state(pages)
 
@@ -169,18 +184,22 @@ def extract_page_state(spark: SparkSession, folder: str) -> DataFrame:
 # Listings and bands -------------------------------------------------------------------------
 
 def decode_listing_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Category, price band and page recovered from every captured listing request URL."""
     return LS.decode_listing_requests(T.captures(spark, folder))
 
 
 def listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Result count and page count that each captured listing page reports."""
     return LS.listing_counts(T.captures(spark, folder))
 
 
 def listing_urls_from_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Product URLs each captured pasarnusa listing page shows, in page order."""
     return LS.listing_urls_from_state(T.captures(spark, folder))
 
 
 def listing_urls_from_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Product summary URLs of each captured belanjaku listing, in page order."""
     return LS.listing_urls_from_json(T.captures(spark, folder))
 
 
@@ -194,16 +213,19 @@ def _first_pages_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """One halving step from observed page-1 counts: split, accept or overflow per band."""
     return B.split_price_bands(_first_pages_all(spark, folder))
 
 
 def paginate_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing page URL that accepted and overflowing bands need, from their page-1 counts."""
     firsts = _first_pages_all(spark, folder).withColumn(
         "action", B.split_action(F.col("marketplace"), F.col("lo"), F.col("hi"), F.col("n")))
     return D.band_pages(firsts).select("run_id", "marketplace", "category", "lo", "hi", "page", "url")
 
 
 def missing_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages that accepted bands need but that the run never captured successfully."""
     caps = T.captures(spark, folder)
     expected = paginate_bands(spark, folder)
     present = caps.where((F.col("stage") == "discovery") & (F.col("status") == 200)).select("run_id", "url")
@@ -211,44 +233,54 @@ def missing_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The bands repeated halving of [0, 10000000] settles on, computed from listed prices alone."""
     return B.plan_price_bands(LS.listing_items(T.captures(spark, folder)))
 
 
 def extend_open_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Bands covering items priced at or above 10000000 by doubling the open band's lower bound."""
     return B.extend_open_band(LS.listing_items(T.captures(spark, folder)))
 
 
 def approx_listing_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Item count and estimated median and 90th-percentile listed price per category, to choose band limits."""
     return R.approx_listing_price_quantiles(LS.listing_items(T.captures(spark, folder)))
 
 
 def approx_distinct_urls_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct listed product URLs per run and category, for cheap monitoring."""
     return R.approx_distinct_urls_per_category(T.captures(spark, folder))
 
 
 def category_product_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listed products and listing pages per run, marketplace and category."""
     return R.category_product_counts(T.captures(spark, folder))
 
 
 def duplicate_discoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Product URLs that one run's latest listing pages show more than once."""
     return R.duplicate_discoveries(T.captures(spark, folder))
 
 
 def listing_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages whose listed products differ from what the reported count implies."""
     return R.listing_count_mismatch(T.captures(spark, folder))
 
 
 def pasarnusa_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct product URL a run's pasarnusa band walk collects, with the lowest page seq."""
     return D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), PASARNUSA)
 
 
 def belanjaku_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct product summary URL a run's belanjaku band walk collects, with the lowest page seq."""
     return D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), BELANJAKU)
 
 
 # Product documents ------------------------------------------------------------------------
 
 def unbatch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per lookup of each batched pasarnusa layout response, by position."""
     return LK.unbatch_responses(T.captures(spark, folder))
 
 
@@ -257,34 +289,42 @@ def _layout_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_parent_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-level fields that all variants of a pasarnusa layout document share."""
     return L.layout_parent_fields(_layout_docs(spark, folder))
 
 
 def variant_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per variant child of pasarnusa layouts, with prices, stock, picture and resolved options."""
     return L.variant_rows(_layout_docs(spark, folder))
 
 
 def single_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pasarnusa layout without a variant component, from its content component."""
     return L.single_product_rows(_layout_docs(spark, folder))
 
 
 def weight_grams(spark: SparkSession, folder: str) -> DataFrame:
+    """Each layout's weight in grams; only the exact kilogram unit scales."""
     return L.weight_grams(_layout_docs(spark, folder))
 
 
 def parse_price_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-rupiah values of the distinct strike-price texts in layout documents."""
     return L.strike_price_texts(_layout_docs(spark, folder))
 
 
 def summary_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Product fields of each captured belanjaku summary document."""
     return S.summary_rows(T.captures(spark, folder))
 
 
 def selected_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Option attributes of the selected variant of each belanjaku summary."""
     return S.selected_options(T.captures(spark, folder))
 
 
 def sibling_variant_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary requests for the unselected siblings of first-hop belanjaku summaries, one hop only."""
     return S.sibling_variant_requests(T.captures(spark, folder))
 
 
@@ -294,33 +334,40 @@ def union_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pasarnusa_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """19-field rows of every captured pasarnusa layout response, one per variant or product."""
     return CAT.pasarnusa_product_rows(T.captures(spark, folder))
 
 
 def belanjaku_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """19-field rows of captured belanjaku summaries, distinct by product URL per run."""
     return CAT.belanjaku_product_rows(T.captures(spark, folder))
 
 
 def pasarnusa_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Product rows of each pasarnusa run: queue seeds, band walk, distinct URLs, matched layout lookups."""
     return CAT.pasarnusa_catalog(T.captures(spark, folder), T.queue_entries(spark, folder),
                                  T.category_pages(spark, folder))
 
 
 def belanjaku_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Product rows of each belanjaku run: band walk, summaries and one hop of siblings, distinct by URL."""
     return CAT.belanjaku_catalog(T.captures(spark, folder), T.queue_entries(spark, folder))
 
 
 # Feeds ---------------------------------------------------------------------------------------
 
 def load_product_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed 19-field product rows of every feed line that is one JSON object."""
     return FD.parse_feed_lines(T.feed_lines(spark, folder))
 
 
 def feed_reject_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines that cannot be loaded, with the reason, so a load never fails on one line."""
     return FD.feed_rejects(T.feed_lines(spark, folder))
 
 
 def latest_product_per_url(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalogue: per marketplace and product URL, the row of the newest feed."""
     return FD.latest_per_url(FD.parse_feed_lines(T.feed_lines(spark, folder)))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_spark.functions.columns import decode_entry, last_segment
+from catalog_spark.functions.columns import last_segment
 from catalog_spark.operators import bands as B
 from catalog_spark.operators import categories as C
 from catalog_spark.operators import frontier as FR

@@ -18,7 +18,7 @@ from catalog_spark.operators import lookups as LK
 from catalog_spark.operators import pagestate as PS
 from catalog_spark.operators import summary as S
 from catalog_spark.sources import queue as Q
-from tests.rows import capture, captures_df, queue_df, state_page
+from tests.rows import capture, captures_df, state_page
 
 
 def one_col(spark, values, ddl="v string"):

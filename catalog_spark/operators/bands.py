@@ -188,31 +188,41 @@ def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price,
     """Bands that repeated halving of ``[0, max_price]`` settles on, from prices alone.
 
     Items are counted per (marketplace, category, price) first, so the explode over each
-    price's fixed path works on distinct prices, not on items. A band is kept when it has
-    items, fits the cap (or cannot be halved, ``lo = hi``), and its parent does not fit.
+    price's fixed path works on distinct prices, not on items. A category whose total fits
+    the cap settles on the root band and needs no paths. A band is kept when it has items,
+    fits the cap (or cannot be halved, ``lo = hi``), and its parent does not fit.
     """
+    cap = cap_of(F.col("marketplace"), caps)
     priced = (
         lowest_price_items(items)
         .where((F.col("price") >= 0) & (F.col("price") <= max_price))
         .groupBy("marketplace", "category", "price").agg(F.count(F.lit(1)).alias("c"))
     )
+    totals = priced.groupBy("marketplace", "category").agg(F.sum("c").alias("n"))
+    root_fits = (F.col("n") <= cap) | F.lit(max_price == 0)
+    roots = totals.where(root_fits).select(
+        "marketplace", "category", F.lit(0).cast("bigint").alias("lo"),
+        F.lit(max_price).cast("bigint").alias("hi"), F.col("n").cast("bigint").alias("n"),
+        (F.col("n") > cap).alias("overflow"))
+    wide = priced.join(totals.where(~root_fits).select("marketplace", "category"),
+                       ["marketplace", "category"], "left_semi")
     per_band = (
-        priced.select("marketplace", "category", "c",
-                      F.explode(halving_path(F.col("price"), max_price)).alias("b"))
+        wide.select("marketplace", "category", "c",
+                    F.explode(halving_path(F.col("price"), max_price)).alias("b"))
         .groupBy("marketplace", "category", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"),
                  F.col("b.plo").alias("plo"), F.col("b.phi").alias("phi"))
         .agg(F.sum("c").alias("n"))
     )
-    cap = cap_of(F.col("marketplace"), caps)
     parents = per_band.select("marketplace", "category", F.col("lo").alias("plo"),
                               F.col("hi").alias("phi"), F.col("n").alias("pn"))
     fits = per_band.where((F.col("n") <= cap) | (F.col("lo") == F.col("hi")))
-    return (
+    split = (
         fits.join(parents, ["marketplace", "category", "plo", "phi"], "left")
         .where(F.col("plo").isNull() | (F.col("pn") > cap))
         .select("marketplace", "category", "lo", "hi", F.col("n").cast("bigint").alias("n"),
                 (F.col("n") > cap).alias("overflow"))
     )
+    return roots.unionByName(split)
 
 
 def extend_open_band(items: DataFrame, max_price: int = PASARNUSA.max_price,

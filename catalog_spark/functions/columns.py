@@ -132,3 +132,14 @@ def canonical_get(url: Column | str) -> Column:
     canon_query = (F.when(query == "", F.lit("")).when(~query.contains("&"), F.concat(F.lit("?"), query))
                    .otherwise(sorted_query))
     return F.concat(F.lower(head), path, canon_query)
+
+
+def present(df, keep, value: Column, alias: str):
+    """Rows of ``df`` whose ``value`` is not NULL, as ``keep`` plus ``alias``.
+
+    ``where(value IS NOT NULL)`` after a projection would be pushed below it and make
+    Catalyst evaluate an expensive ``value`` (a whole-document parse) twice. A generator is
+    not crossed by filter pushdown, so exploding the one-element array of present values
+    evaluates it once.
+    """
+    return df.select(*keep, F.explode(F.filter(F.array(value), lambda x: x.isNotNull())).alias(alias))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from catalog_spark.functions.columns import present
 from catalog_spark.operators import html as html_readers
 from catalog_spark.operators.pagestate import first_key, state_map
 from catalog_spark.profiles import (
@@ -43,11 +44,7 @@ SELECT page_key, id, path_ids, path_pos FROM walk
 
 def category_state(pages: DataFrame) -> DataFrame:
     """``(page_key, m)``: pasarnusa category pages with a valid state map."""
-    return (
-        pages.select("page_key", state_map("page").alias("m"))
-        .where(F.col("m").isNotNull())
-        .dropDuplicates(["page_key"])
-    )
+    return present(pages, ("page_key",), state_map("page"), "m").dropDuplicates(["page_key"])
 
 
 def tree_tables(state: DataFrame):

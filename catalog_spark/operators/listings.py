@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_spark.functions.columns import (
-    _INT_TEXT, empty_to_null, json_truncated, path_after, price_text, query_param,
+    _INT_TEXT, empty_to_null, json_truncated, path_after, present, price_text, query_param,
 )
 from catalog_spark.operators import html as html_readers
 from catalog_spark.operators.pagestate import entity, first_key, state_map
@@ -109,17 +109,13 @@ def listing_counts(captures: DataFrame, marketplaces: tuple[str, ...] = ("pasarn
     bl = disc.where((F.col("marketplace") == BELANJAKU.marketplace)
                     & F.col("status").isin(200, BELANJAKU_EMPTY_STATUS))
     doc = listing_doc()
-    bl_counts = (
-        bl.select("page_key", "status", doc.alias("d"))
-        .where((F.col("status") == BELANJAKU_EMPTY_STATUS) | (F.col("d").isNotNull() & F.col("d._bad").isNull()))
-        .select(
-            "page_key",
-            F.when(F.col("status") == BELANJAKU_EMPTY_STATUS, F.lit(0).cast("bigint"))
-            .otherwise(json_truncated(F.col("d.data.paging.total_item"))).alias("n"),
-            F.when(F.col("status") == BELANJAKU_EMPTY_STATUS, F.lit(0).cast("bigint"))
-            .otherwise(json_truncated(F.col("d.data.paging.total_page"))).alias("page_count"),
-        )
-    )
+    readable = F.when(doc.isNotNull() & doc["_bad"].isNull(), doc)
+    bl_ok = present(bl.where(F.col("status") == 200), ("page_key",), readable, "d").select(
+        "page_key", json_truncated(F.col("d.data.paging.total_item")).alias("n"),
+        json_truncated(F.col("d.data.paging.total_page")).alias("page_count"))
+    bl_empty = bl.where(F.col("status") == BELANJAKU_EMPTY_STATUS).select(
+        "page_key", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("page_count"))
+    bl_counts = bl_ok.unionByName(bl_empty)
     parts = []
     if PASARNUSA.marketplace in marketplaces:
         parts += [pn_counts, pn_empty]
@@ -145,7 +141,9 @@ def listed_entities(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)) ->
     an entry give NULL ``url``.
     """
     m = state_map("body")
-    staged = pages.select(*keep, m.alias("m")).where(F.col("m").isNotNull())
+    # No filter on the map: Catalyst would push it below the projection and parse the
+    # state twice; a page without state simply explodes to no rows.
+    staged = pages.select(*keep, m.alias("m"))
     rows = staged.select(*keep, "m", F.posexplode(search_products(F.col("m"))).alias("p0", "ref"))
     ents = rows.select(*keep, "p0", entity(F.col("m"), F.col("ref.id")).alias("ent"))
     return ents.select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
@@ -177,10 +175,9 @@ def listed_json_products(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)
     """One row per ``data.products[]`` element of belanjaku listings that are valid JSON:
     ``keep`` plus ``pos``, ``url``, ``formatted_id`` and ``min_price``."""
     d = listing_doc()
+    products = F.when(d["_bad"].isNull(), d["data"]["products"])
     return (
-        pages.select(*keep, d.alias("d"))
-        .where(F.col("d").isNotNull() & F.col("d._bad").isNull())
-        .select(*keep, F.posexplode("d.data.products").alias("p0", "p"))
+        pages.select(*keep, F.posexplode(products).alias("p0", "p"))
         .select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
                 summary_url(F.col("p.formattedId"), F.col("p.itemSku")).alias("url"),
                 F.col("p.formattedId").alias("formatted_id"),

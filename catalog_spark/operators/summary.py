@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_spark.functions.columns import json_double, json_truncated
+from catalog_spark.functions.columns import json_double, json_truncated, present
 from catalog_spark.profiles import BELANJAKU, BELANJAKU_PRODUCT_URL
 from catalog_spark.schemas import OPTIONS, SUMMARY_DOC
 
@@ -27,11 +27,7 @@ def summary_documents(captures: DataFrame, keep: tuple[str, ...] = ("page_key",)
     """``keep`` plus ``d``, the ``data`` object of each status-200 summary capture whose body
     is JSON with such an object."""
     doc = F.from_json("body", SUMMARY_DOC)
-    return (
-        summary_captures(captures)
-        .select(*keep, "url", doc["data"].alias("d"))
-        .where(F.col("d").isNotNull())
-    )
+    return present(summary_captures(captures), (*keep, "url"), doc["data"], "d")
 
 
 def _stat(m: Column, key: str) -> Column:

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_spark.functions.columns import json_double, json_int, strip_ws
+from catalog_spark.functions.columns import json_double, json_int, present, strip_ws
 from catalog_spark.schemas import OPTION, OPTIONS, PRODUCT_COLUMNS, PRODUCT_DDL, PRODUCT_SCHEMA
 
 _INT_FIELDS = ("price", "strike_price", "stock", "review_count", "view_count", "sale_count")
@@ -60,11 +60,7 @@ def parse_feed_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no
         else:
             c = raw
         cols.append(c.cast(PRODUCT_SCHEMA[name].dataType).alias(name))
-    return (
-        lines.select(*keep, _members("line").alias("_m"))
-        .where(F.col("_m").isNotNull())
-        .select(*keep, *cols)
-    )
+    return present(lines, keep, _members("line"), "_m").select(*keep, *cols)
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:

@@ -102,10 +102,15 @@ def batch_elements(body: Column | str, element_type: str = "string") -> Column:
     t = F.col(body) if isinstance(body, str) else body
     head = first_char(t)
     lone = F.when(F.from_json(t, "map<string,string>").isNotNull(), F.array(strip_ws(t)))
+    whole = F.from_json(t, f"array<{element_type}>")
     if element_type != "string":
         lone = F.when(F.from_json(t, "map<string,string>").isNotNull(),
                       F.array(F.from_json(t, element_type)))
-    return F.when(head == "[", F.from_json(t, f"array<{element_type}>")).when(head == "{", lone)
+        # One element of the wrong shape fails the typed parse of the whole array; then
+        # parse element by element, so only that element is lost.
+        whole = F.coalesce(whole, F.transform(F.from_json(t, "array<string>"),
+                                              lambda e: F.from_json(e, element_type)))
+    return F.when(head == "[", whole).when(head == "{", lone)
 
 
 def product_captures(captures: DataFrame) -> DataFrame:

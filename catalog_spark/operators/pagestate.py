@@ -88,11 +88,22 @@ def extract_page_state(pages: DataFrame) -> DataFrame:
     Copies of a page (same ``page_key``) collapse after the explode, where rows are small.
     """
     text = state_text("page")
-    members = F.when(text.startswith("{"), F.from_json(text, "map<string,variant>"))
+    exact = F.when(text.startswith("{"), F.from_json(text, "map<string,variant>"))
+    # A variant rejects duplicate keys inside a member; such a state falls back to the raw
+    # member texts, quoting those that are not JSON literals.
+    raw = F.from_json(text, "map<string,string>")
+    loose = F.transform_values(raw, lambda _k, v: F.when(v.isNull(), F.lit("null")).when(
+        v.rlike(r"^(\{|\[|-?[0-9]|true$|false$|null$)"), v).otherwise(
+        F.regexp_extract(F.to_json(F.array(v)), r"^\[(.*)\]$", 1)))
+    exact_rows = F.transform(F.map_entries(exact), lambda e: F.struct(
+        e["key"].alias("key"), F.to_json(e["value"]).alias("value")))
+    loose_rows = F.transform(F.map_entries(loose), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].alias("value")))
+    members = F.when(text.startswith("{"), F.coalesce(exact_rows, loose_rows))
     return (
-        pages.select("page_key", F.posexplode(members).alias("p0", "key", "v"))
-        .select("page_key", (F.col("p0") + 1).cast("int").alias("pos"), "key",
-                F.to_json("v").alias("value"))
+        pages.select("page_key", F.posexplode(members).alias("p0", "m"))
+        .select("page_key", (F.col("p0") + 1).cast("int").alias("pos"), F.col("m.key").alias("key"),
+                F.col("m.value").alias("value"))
         .dropDuplicates(["page_key", "pos"])
     )
 

@@ -332,3 +332,17 @@ def test_inventory_helpers(spark):
     docs = L.layout_documents(captures_df(spark, [capture(1, [LAYOUT])]))
     (c,) = L.select_components(docs).collect()
     assert c.detail.content[0].subtitle == "Baja" and c.content is None and len(c.variants.children) == 1
+
+
+def test_one_bad_element_does_not_hide_its_batch(spark):
+    caps = captures_df(spark, [capture(1, '[' + json.dumps(_single()) + ', 5, ' + json.dumps(_single()) + ']')])
+    rows = L.layout_product_rows(L.layout_documents(caps)).collect()
+    assert sorted(r.pos for r in rows) == [1, 3]
+
+
+def test_state_with_repeated_inner_keys_still_lists_members(spark):
+    page = state_page('{"a": {"x": 1, "x": 2}, "b": "text", "c": 12, "d": {"y": {}}}')
+    pages = spark.createDataFrame([(1, page)], "page_key bigint, page string")
+    got = [(r.pos, r.key, r.value) for r in PS.extract_page_state(pages).orderBy("pos").collect()]
+    assert [(p, k) for p, k, _ in got] == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert [json.loads(v) for _, _, v in got][1:] == ["text", 12, {"y": {}}]

@@ -296,3 +296,9 @@ def normalize_weights(df: DataFrame, value: str, unit: str, alias: str = "weight
     """Add the weight in grams; only the exact kilogram unit scales by 1000."""
     v = F.col(value)
     return df.withColumn(alias, F.when(F.col(unit) == KILOGRAM, v * 1000).otherwise(v))
+
+
+def resolve_variant_options(rows: DataFrame, variants: str = "variants", option_ids: str = "option_ids") -> DataFrame:
+    """Add ``options``: the options whose integer id is in the row's id list, as
+    ``{key: axis name, value}``, in axis order, then option order."""
+    return rows.withColumn("options", resolved_options(F.col(variants), F.col(option_ids)))

@@ -134,3 +134,17 @@ def stream_to_table(spark: SparkSession, stream: DataFrame, out: str, checkpoint
     else:
         run_append(stream, out, checkpoint)
     return spark.read.parquet(out)
+
+
+def stream_products(spark: SparkSession, src: str, dst: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+    """Consume captures landing in ``src`` in batches of ``max_files`` files, append their
+    19-field product rows to ``dst``, stop once the input has run dry, and return the
+    stored rows. Rerunning with the same checkpoint adds only rows of new files."""
+    use_disk_state(spark)
+    stream = product_rows_stream(read_stream(spark, src, max_files))
+    return stream_to_table(spark, stream, dst, checkpoint)
+
+
+def stream_dedupe_urls(stream: DataFrame) -> DataFrame:
+    """Queue entries as a stream, each exact product URL passed once per queue."""
+    return dedupe_urls_stream(stream)

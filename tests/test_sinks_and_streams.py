@@ -160,3 +160,21 @@ def test_catalogue_runs_are_parts_of_the_captured_catalogue(spark, data_dir):
     discovered = {(r.run_id, r.url) for r in jobs.belanjaku_discovery(spark, folder).collect()}
     firsts = {(r.run_id, r.url) for r in bl.select("run_id", "url").collect()}
     assert firsts and len(discovered) > 0
+
+
+def test_stream_products_picks_up_only_new_files(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-")
+    src, land = os.path.join(work, "all"), os.path.join(work, "landing")
+    _split_table(os.path.join(folder, "captures.parquet"), src, 3)
+    os.makedirs(land)
+    files = sorted(os.listdir(src))
+    os.link(os.path.join(src, files[0]), os.path.join(land, files[0]))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    first = SS.stream_products(spark, land, out, ckpt).count()
+    for f in files[1:]:
+        os.link(os.path.join(src, f), os.path.join(land, f))
+    rows = SS.stream_products(spark, land, out, ckpt).select(*PRODUCT_COLUMNS)
+    batch = jobs.union_products(spark, folder)
+    assert 0 < first <= rows.count()
+    assert compare.diff(compare.spark_rows(rows), compare.spark_rows(batch)) == ""

@@ -283,3 +283,27 @@ def listing_requests(band_pages: DataFrame) -> DataFrame:
 def paginate_bands(counted_bands: DataFrame) -> DataFrame:
     """Pages of counted bands: see :func:`paginate`."""
     return paginate(counted_bands)
+
+
+# DuckDB statement of the seeded first-page requests over the tables registered as views.
+SEED_LISTING_REQUESTS_SQL = r"""
+WITH s AS (
+  SELECT seq, run_id, queue, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS v
+  FROM queue_entries WHERE queue IN ('pasarnusa_discovery:start_urls', 'belanjaku_discovery:start_urls')),
+d AS (
+  SELECT seq, run_id, queue,
+    CASE WHEN coalesce((CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT', false) AND starts_with(v, '{')
+         THEN CASE WHEN json_extract(v, '$.category_slug') IS NOT NULL THEN json_extract_string(v, '$.category_slug')
+                   WHEN json_extract(v, '$.url') IS NOT NULL THEN json_extract_string(v, '$.url') END
+         ELSE nullif(v, '') END AS value
+  FROM s),
+b AS (SELECT * FROM d, (VALUES (0, 10000000), (10000000, NULL)) t(lo, hi) WHERE value IS NOT NULL)
+SELECT seq, run_id,
+  CASE WHEN queue LIKE 'pasarnusa%' THEN 'pasarnusa' ELSE 'belanjaku' END AS marketplace,
+  CAST(lo AS BIGINT) AS lo, CAST(hi AS BIGINT) AS hi,
+  CASE WHEN queue LIKE 'pasarnusa%'
+       THEN 'https://www.pasarnusa.example/p/' || value || '?page=1&pmin=' || lo || '&pmax=' || coalesce(CAST(hi AS VARCHAR), '')
+       ELSE 'https://www.belanjaku.example/backend/search/products?category=' || regexp_extract(value, '([^/]*)$', 1)
+            || '&minPrice=' || lo || '&maxPrice=' || coalesce(CAST(hi AS VARCHAR), '') || '&page=1&start=0' END AS url
+FROM b
+"""

@@ -226,3 +226,27 @@ def listing_items(captures: DataFrame) -> DataFrame:
         .select(*keep, F.col("formatted_id").alias("item_id"), json_truncated("min_price").alias("price"))
     )
     return pn.unionByName(bl).where(F.col("item_id").isNotNull() & F.col("price").isNotNull())
+
+
+# DuckDB statement of decode_listing_requests over the tables registered as views.
+DECODE_LISTING_REQUESTS_SQL = r"""
+WITH c AS (SELECT DISTINCT page_key, marketplace, url FROM captures WHERE stage = 'discovery'),
+r AS (
+  SELECT page_key, marketplace,
+    CASE WHEN marketplace = 'pasarnusa'
+         THEN nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/p/([^?]*)', 1), '')
+         ELSE nullif(url_decode(replace(regexp_extract(url, '[?&]category=([^&#]*)', 1), '+', ' ')), '') END AS category,
+    regexp_extract(url, CASE WHEN marketplace = 'pasarnusa' THEN '[?&]pmin=([^&#]*)' ELSE '[?&]minPrice=([^&#]*)' END, 1) AS lo_r,
+    regexp_extract(url, CASE WHEN marketplace = 'pasarnusa' THEN '[?&]pmax=([^&#]*)' ELSE '[?&]maxPrice=([^&#]*)' END, 1) AS hi_r,
+    regexp_extract(url, '[?&]page=([^&#]*)', 1) AS page_r
+  FROM c),
+n AS (
+  SELECT page_key, marketplace, category,
+    CASE WHEN lo_r = '' THEN 0 WHEN regexp_full_match(lo_r, '-?[0-9]+') THEN TRY_CAST(lo_r AS BIGINT) END AS lo,
+    CASE WHEN regexp_full_match(hi_r, '-?[0-9]+') THEN TRY_CAST(hi_r AS BIGINT) END AS hi_v,
+    CASE WHEN page_r = '' THEN 0 WHEN regexp_full_match(page_r, '-?[0-9]+') THEN TRY_CAST(page_r AS INTEGER) END AS page
+  FROM r)
+SELECT page_key, marketplace, category, lo,
+  CASE WHEN hi_v = 0 AND lo > 0 THEN NULL ELSE hi_v END AS hi, page
+FROM n
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from catalog_spark import jobs
-from catalog_spark.operators import frontier, lookups, reports
+from catalog_spark.operators import bands, frontier, listings, lookups, reports
 from catalog_spark.sources import feeds, queue, seeds
 from tests import compare
 
@@ -24,6 +24,8 @@ STATEMENTS = {
     "top_shops_by_products": reports.TOP_SHOPS_BY_PRODUCTS_SQL,
     "load_category_seeds": seeds.LOAD_CATEGORY_SEEDS_SQL,
     "feed_reject_lines": feeds.FEED_REJECT_LINES_SQL,
+    "decode_listing_requests": listings.DECODE_LISTING_REQUESTS_SQL,
+    "seed_listing_requests": bands.SEED_LISTING_REQUESTS_SQL,
 }
 TABLES = ["captures", "queue_entries", "category_pages", "category_seeds", "feed_lines"]
 

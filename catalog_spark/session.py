@@ -37,9 +37,11 @@ def work_dir(spark: SparkSession) -> str:
     registered as its checkpoint folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -471,3 +471,13 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 def shop_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per marketplace and shop, the size, price range and stock of its captured catalogue."""
     return R.shop_catalog_summary(CAT.union_products(T.captures(spark, folder)))
+
+
+def band_plan_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, bounded bands where the captured walk and the plan from the run's listed
+    prices disagree: pages not captured, or counts the site reported differently."""
+    caps, entries = T.captures(spark, folder), T.queue_entries(spark, folder)
+    walked = D.walk_bands(caps, entries, PASARNUSA).unionByName(D.walk_bands(caps, entries, BELANJAKU))
+    planned = B.plan_price_bands(LS.listing_items(caps, ("run_id",)),
+                                 group=("run_id", "marketplace", "category")).drop("overflow")
+    return R.band_plan_drift(walked, planned)

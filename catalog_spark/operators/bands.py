@@ -178,13 +178,16 @@ def paginate(bands: DataFrame) -> DataFrame:
     )
 
 
-def lowest_price_items(items: DataFrame) -> DataFrame:
-    """One item per (marketplace, category, item_id), at its lowest price."""
-    return items.groupBy("marketplace", "category", "item_id").agg(F.min("price").alias("price"))
+GROUP = ("marketplace", "category")
+
+
+def lowest_price_items(items: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
+    """One item per (``group``, item_id), at its lowest price."""
+    return items.groupBy(*group, "item_id").agg(F.min("price").alias("price"))
 
 
 def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price,
-                     caps: dict[str, int] | None = None) -> DataFrame:
+                     caps: dict[str, int] | None = None, group: tuple[str, ...] = GROUP) -> DataFrame:
     """Bands that repeated halving of ``[0, max_price]`` settles on, from prices alone.
 
     Items are counted per (marketplace, category, price) first, so the explode over each
@@ -194,32 +197,31 @@ def plan_price_bands(items: DataFrame, max_price: int = PASARNUSA.max_price,
     """
     cap = cap_of(F.col("marketplace"), caps)
     priced = (
-        lowest_price_items(items)
+        lowest_price_items(items, group)
         .where((F.col("price") >= 0) & (F.col("price") <= max_price))
-        .groupBy("marketplace", "category", "price").agg(F.count(F.lit(1)).alias("c"))
+        .groupBy(*group, "price").agg(F.count(F.lit(1)).alias("c"))
     )
-    totals = priced.groupBy("marketplace", "category").agg(F.sum("c").alias("n"))
+    totals = priced.groupBy(*group).agg(F.sum("c").alias("n"))
     root_fits = (F.col("n") <= cap) | F.lit(max_price == 0)
     roots = totals.where(root_fits).select(
-        "marketplace", "category", F.lit(0).cast("bigint").alias("lo"),
+        *group, F.lit(0).cast("bigint").alias("lo"),
         F.lit(max_price).cast("bigint").alias("hi"), F.col("n").cast("bigint").alias("n"),
         (F.col("n") > cap).alias("overflow"))
-    wide = priced.join(totals.where(~root_fits).select("marketplace", "category"),
-                       ["marketplace", "category"], "left_semi")
+    wide = priced.join(totals.where(~root_fits).select(*group), list(group), "left_semi")
     per_band = (
-        wide.select("marketplace", "category", "c",
+        wide.select(*group, "c",
                     F.explode(halving_path(F.col("price"), max_price)).alias("b"))
-        .groupBy("marketplace", "category", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"),
+        .groupBy(*group, F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"),
                  F.col("b.plo").alias("plo"), F.col("b.phi").alias("phi"))
         .agg(F.sum("c").alias("n"))
     )
-    parents = per_band.select("marketplace", "category", F.col("lo").alias("plo"),
+    parents = per_band.select(*group, F.col("lo").alias("plo"),
                               F.col("hi").alias("phi"), F.col("n").alias("pn"))
     fits = per_band.where((F.col("n") <= cap) | (F.col("lo") == F.col("hi")))
     split = (
-        fits.join(parents, ["marketplace", "category", "plo", "phi"], "left")
+        fits.join(parents, [*group, "plo", "phi"], "left")
         .where(F.col("plo").isNull() | (F.col("pn") > cap))
-        .select("marketplace", "category", "lo", "hi", F.col("n").cast("bigint").alias("n"),
+        .select(*group, "lo", "hi", F.col("n").cast("bigint").alias("n"),
                 (F.col("n") > cap).alias("overflow"))
     )
     return roots.unionByName(split)

@@ -210,13 +210,14 @@ def listed_count_json(body: Column | str = "body") -> Column:
     return F.when(d.isNotNull() & d["_bad"].isNull(), F.coalesce(F.size(d["data"]["products"]), F.lit(0))).otherwise(F.lit(0))
 
 
-def listing_items(captures: DataFrame) -> DataFrame:
+def listing_items(captures: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Priced listed items ``(marketplace, category, item_id, price)`` of every status-200
     discovery capture: pasarnusa state entries by ``url`` with their ``Rp`` price text,
-    belanjaku products by ``formattedId`` with ``price.minPrice``."""
-    pages = discovery_captures(captures, (200,)).select("page_key", "marketplace", "url", "body")
-    pages = pages.select("page_key", "marketplace", "body", band_of_url()[0])
-    keep = ("marketplace", "category")
+    belanjaku products by ``formattedId`` with ``price.minPrice``. ``extra`` capture
+    columns, such as ``run_id``, are kept."""
+    pages = discovery_captures(captures, (200,)).select("page_key", *extra, "marketplace", "url", "body")
+    pages = pages.select("page_key", *extra, "marketplace", "body", band_of_url()[0])
+    keep = (*extra, "marketplace", "category")
     pn = (
         listed_entities(pages.where(F.col("marketplace") == PASARNUSA.marketplace), keep)
         .select(*keep, F.col("url").alias("item_id"), price_text("price_text").alias("price"))

@@ -246,3 +246,16 @@ def shop_catalog_summary(products: DataFrame) -> DataFrame:
              F.min("price").alias("min_price"), F.max("price").alias("max_price"),
              F.avg("price").alias("mean_price"), F.sum("stock").alias("total_stock"))
     )
+
+
+def band_plan_drift(walked: DataFrame, planned: DataFrame) -> DataFrame:
+    """Bands where a run's walk and the plan from its listed prices disagree.
+
+    ``walked`` and ``planned`` carry ``run_id, marketplace, category, lo, hi, n``. Rows are
+    ``walk_only``, ``plan_only`` or ``count_differs``, with both counts.
+    """
+    keys = ["run_id", "marketplace", "category", "lo", "hi"]
+    both = walked.withColumnRenamed("n", "walk_n").join(planned.withColumnRenamed("n", "plan_n"), keys, "full")
+    status = (F.when(F.col("plan_n").isNull(), F.lit("walk_only")).when(F.col("walk_n").isNull(), F.lit("plan_only"))
+              .when(F.col("walk_n") != F.col("plan_n"), F.lit("count_differs")))
+    return both.select(*keys, "walk_n", "plan_n", status.alias("status")).where(F.col("status").isNotNull())

@@ -193,3 +193,14 @@ def band_pages(first_pages: DataFrame) -> DataFrame:
         .withColumn("url", listing_url(F.col("marketplace"), F.col("category"), F.col("lo"),
                                        F.col("hi"), F.col("page")))
     )
+
+
+def walk_bands(captures: DataFrame, entries: DataFrame, profile: Profile) -> DataFrame:
+    """Final bounded bands of each run's walk: reached, not halved, with items:
+    ``(run_id, marketplace, category, lo, hi, n)``."""
+    pages = materialize(latest_pages(captures, profile))
+    counts = materialize(first_page_counts(captures, pages, profile))
+    reached = reachable_bands(counts, seeded_categories(entries, profile), profile)
+    halved = (F.col("n") > cap_of(F.col("marketplace"))) & (F.col("lo") < F.col("hi"))
+    return reached.where(F.col("hi").isNotNull() & (F.col("n") > 0) & ~halved).select(
+        "run_id", "marketplace", "category", "lo", "hi", "n")

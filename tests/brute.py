@@ -1431,3 +1431,106 @@ def shop_catalog_summary(folder):
 
 def write_stage_table(folder):
     return [(q.split(":")[0], run, seq, d) for seq, q, run, d in decode_queue_entries(folder) if d is not None]
+
+
+def walk_final_bands(folder, mp):
+    """Final bounded bands of each run's walk, with their page-1 counts."""
+    statuses = {200} if mp == PN else {200, 422}
+    latest = {}
+    for r in captures(folder):
+        if r["marketplace"] == mp and r["stage"] == "discovery" and r["status"] in statuses:
+            k = (r["run_id"], r["url"])
+            if k not in latest or r["seq"] > latest[k]["seq"]:
+                latest[k] = r
+    firsts = defaultdict(list)
+    for (run, url), r in latest.items():
+        cat, lo, hi, page = band(mp, url)
+        if page == 1:
+            firsts[(run, cat, lo, hi)].append(r)
+    counts = {pk: n for pk, n, _ in listing_counts(folder)}
+    seeds = set()
+    for r in rows(folder, "queue_entries"):
+        if mp == PN and r["queue"] == "pasarnusa_discovery:start_urls":
+            v = decode(r["value"], ("category_slug",))
+        elif mp == BL and r["queue"] == "belanjaku_discovery:start_urls":
+            v = decode(r["value"], ("url",))
+            v = v.split("/")[-1] if v is not None else None
+        else:
+            continue
+        if v is not None:
+            seeds.add((r["run_id"], v))
+    out = []
+
+    def visit(run, cat, lo, hi, depth=0):
+        fs = firsts.get((run, cat, lo, hi))
+        if not fs or depth > 80:
+            return
+        n = counts.get(max(fs, key=lambda r: r["seq"])["page_key"])
+        if n is None:
+            return
+        if n > CAP[mp] and hi is not None and lo < hi:
+            mid = (lo + hi) // 2
+            visit(run, cat, lo, mid, depth + 1)
+            visit(run, cat, mid + 1, hi, depth + 1)
+            return
+        if n > CAP[mp] and hi is None and mp == BL:
+            visit(run, cat, 2 * lo, None, depth + 1)
+        if hi is not None and n > 0:
+            out.append((run, mp, cat, lo, hi, n))
+
+    for run, cat in seeds:
+        visit(run, cat, 0, M)
+        visit(run, cat, M, None)
+    return out
+
+
+def band_plan_drift(folder):
+    walked = {}
+    for mp in (PN, BL):
+        for run, m, cat, lo, hi, n in walk_final_bands(folder, mp):
+            walked[(run, m, cat, lo, hi)] = n
+    per_run = defaultdict(dict)
+    for r in captures(folder):
+        if r["stage"] != "discovery" or r["status"] != 200:
+            continue
+        cat = band(r["marketplace"], r["url"])[0]
+        if r["marketplace"] == PN:
+            got = [(u, price_text(p)) for _, u, p in state_urls(r["body"]) or []]
+        else:
+            got = [(fid, trunc_of(mp)) for _, _, fid, mp in json_urls(r["body"]) or []]
+        for iid, price in got:
+            if iid is None or price is None:
+                continue
+            k = (r["run_id"], r["marketplace"], cat, iid)
+            if k not in per_run or price < per_run[k]:
+                per_run[k] = price
+    prices = defaultdict(list)
+    for (run, m, cat, _), p in per_run.items():
+        if 0 <= p <= M:
+            prices[(run, m, cat)].append(p)
+    planned = {}
+
+    def go(key, ps, lo, hi):
+        n = sum(1 for p in ps if lo <= p <= hi)
+        if n == 0:
+            return
+        if n <= CAP[key[1]] or lo == hi:
+            planned[(*key, lo, hi)] = n
+            return
+        mid = (lo + hi) // 2
+        sub = [p for p in ps if lo <= p <= hi]
+        go(key, sub, lo, mid)
+        go(key, sub, mid + 1, hi)
+
+    for key, ps in prices.items():
+        go(key, ps, 0, M)
+    out = []
+    for k in set(walked) | set(planned):
+        w, p = walked.get(k), planned.get(k)
+        if w is None:
+            out.append((*k, None, p, "plan_only"))
+        elif p is None:
+            out.append((*k, w, None, "walk_only"))
+        elif w != p:
+            out.append((*k, w, p, "count_differs"))
+    return out

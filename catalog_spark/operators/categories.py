@@ -30,7 +30,7 @@ from catalog_spark.schemas import STATE_IDS
 cloudpickle.register_pickle_by_value(sys.modules[html_readers.__name__])
 
 _WALK = """
-WITH RECURSIVE walk(page_key, id, path_ids, path_pos) AS (
+WITH RECURSIVE walk(page_key, id, path_ids, path_pos) MAX RECURSION LEVEL 100000 AS (
   SELECT page_key, id, array(id), array(rpos) FROM {roots}
   UNION ALL
   SELECT w.page_key, e.child_id, concat(w.path_ids, array(e.child_id)),
@@ -88,7 +88,8 @@ def walk_tree(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every path from a root: ``(page_key, id, path_ids, path_pos)``.
 
     A child already on the path is not followed. Dangling ids appear as reached rows and
-    end there, because no edge leaves them.
+    end there, because no edge leaves them. Since a path never repeats a node, the walk is
+    at most as deep as a page has nodes; the level limit is set far above that.
     """
     spark = roots.sparkSession
     return spark.sql(_WALK, roots=roots, edges=edges)

@@ -346,3 +346,13 @@ def test_state_with_repeated_inner_keys_still_lists_members(spark):
     got = [(r.pos, r.key, r.value) for r in PS.extract_page_state(pages).orderBy("pos").collect()]
     assert [(p, k) for p, k, _ in got] == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
     assert [json.loads(v) for _, _, v in got][1:] == ["text", 12, {"y": {}}]
+
+
+def test_deep_category_chain(spark):
+    depth = 110
+    state = {ROOTS: {"categories": [{"id": "n0"}]}}
+    for i in range(depth):
+        state[f"n{i}"] = {"url": P + f"c{i}", "child": [{"id": f"n{i + 1}"}]}
+    state[f"n{depth}"] = {"url": P + "bottom"}
+    got = [(r.depth, r.category_slug) for r in C.leaf_categories(_tree_pages(spark, [state])).collect()]
+    assert got == [(depth, "bottom")]

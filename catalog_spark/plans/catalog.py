@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from catalog_spark.operators import frontier as FR
 from catalog_spark.operators import layout as L
@@ -62,19 +63,53 @@ def union_products(captures: DataFrame) -> DataFrame:
     return pn.unionByName(bl)
 
 
+def leaf_seed_entries(captures: DataFrame, category_pages: DataFrame) -> DataFrame:
+    """Discovery queue entries built from category trees: for each run with pasarnusa
+    discovery captures, the leaf slugs of the latest category page fetched before the
+    run's first capture, as ``(seq, queue, run_id, value)``."""
+    from catalog_spark.operators.categories import category_state, leaf_categories
+
+    pages = category_pages.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("status") == 200)
+                                 & F.col("html").isNotNull())
+    leaves = leaf_categories(category_state(pages.select("page_key", F.col("html").alias("page"))))
+    stamped = leaves.join(pages.select("page_key", "fetched_at").dropDuplicates(["page_key"]), "page_key")
+    # As-of lookup on one timeline of tree fetches and run starts: each run takes the last
+    # tree seen at or before its start. The timeline has one row per category page and per
+    # run, so the window's single ordered group stays as small as those two lists.
+    trees = stamped.select(F.col("fetched_at").alias("t"), F.lit(0).alias("kind"), "page_key",
+                           F.lit(None).cast("string").alias("run_id")).distinct()
+    starts = (captures.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("stage") == "discovery"))
+              .groupBy("run_id").agg(F.min("fetched_at").alias("t"))
+              .select("t", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("page_key"), "run_id"))
+    w = Window.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chosen = (
+        trees.unionByName(starts)
+        .withColumn("tree", F.last("page_key", ignorenulls=True).over(w))
+        .where((F.col("kind") == 1) & F.col("tree").isNotNull())
+        .select("run_id", F.col("tree").alias("page_key"))
+    )
+    return chosen.join(stamped, "page_key").select(
+        (F.col("page_key") * F.lit(1 << 20) + F.col("ord")).alias("seq"),
+        F.lit(Q.PASARNUSA_DISCOVERY).alias("queue"), "run_id", F.col("category_slug").alias("value"))
+
+
 def pasarnusa_catalog(captures: DataFrame, entries: DataFrame, category_pages: DataFrame,
-                      dry_run: bool = False) -> DataFrame:
+                      dry_run: bool = False, seeds: str = "queue") -> DataFrame:
     """Product rows a pasarnusa run produces: ``run_id`` and the 19 fields.
 
-    The run's discovery queue seeds the walk (only its last two categories on a dry run);
-    discovered URLs become lookup keys; a layout document belongs to the lookup at the
+    ``seeds="queue"`` replays the run's captured discovery queue; ``seeds="leaves"`` seeds
+    the walk with the leaf categories of the latest category tree captured before the run,
+    as the batch job's first stage would. On a dry run only the last two categories count.
+    Discovered URLs become lookup keys; a layout document belongs to the lookup at the
     same position of its request body, and the latest capture of a key in the run counts.
     """
-    del category_pages
+    if seeds == "leaves":
+        entries = entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY).select(
+            "seq", "queue", "run_id", "value").unionByName(leaf_seed_entries(captures, category_pages))
     if dry_run:
         cats = Q.discovery_categories(entries, Q.PASARNUSA_DISCOVERY, ("category_slug",))
         keep = R.last_entries(cats, "run_id", "seq", 2).select("seq")
-        entries = entries.join(keep, "seq", "left_semi").unionByName(
+        entries = entries.where(F.col("queue") == Q.PASARNUSA_DISCOVERY).join(keep, "seq", "left_semi").unionByName(
             entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY))
     urls = D.discovery(captures, entries, PASARNUSA)
     wanted = LK.product_keys(urls).where(F.col("shop_domain").isNotNull()).select(

@@ -178,3 +178,20 @@ def test_stream_products_picks_up_only_new_files(spark, data_dir):
     batch = jobs.union_products(spark, folder)
     assert 0 < first <= rows.count()
     assert compare.diff(compare.spark_rows(rows), compare.spark_rows(batch)) == ""
+
+
+def test_catalogue_run_from_leaf_categories_and_dry_run(spark, data_dir):
+    from catalog_spark.plans import catalog as CAT
+
+    folder = os.path.join(data_dir, "sf0.01")
+    caps, entries, pages = jobs.T.captures(spark, folder), jobs.T.queue_entries(spark, folder), jobs.T.category_pages(spark, folder)
+    seeds = CAT.leaf_seed_entries(caps, pages)
+    runs = {r.run_id for r in caps.where("marketplace = 'pasarnusa' AND stage = 'discovery'").select("run_id").distinct().collect()}
+    assert {r.run_id for r in seeds.select("run_id").distinct().collect()} <= runs
+    from_leaves = CAT.pasarnusa_catalog(caps, entries, pages, seeds="leaves")
+    every = compare.multiset(compare.spark_rows(jobs.union_products(spark, folder)))
+    rows = compare.multiset(compare.spark_rows(from_leaves.select(*PRODUCT_COLUMNS)))
+    assert not (rows - every)
+    dry = CAT.pasarnusa_catalog(caps, entries, pages, dry_run=True)
+    full = jobs.pasarnusa_catalog_run(spark, folder)
+    assert 0 < dry.count() <= full.count()

@@ -426,10 +426,13 @@ def stream_listing_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_feed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines loaded incrementally into typed product rows."""
+    """Feed lines loaded incrementally into typed product rows; unreadable lines go to a
+    quarantine table beside them."""
     from catalog_spark.streaming import streams as SS
 
-    return _stream_run(spark, f"{folder}/feed_lines.parquet", SS.feed_load_stream, "stream-feeds")
+    out = new_output_dir(spark, "stream-feeds")
+    return SS.feed_load_with_quarantine(spark, f"{folder}/feed_lines.parquet", f"{out}/products",
+                                        f"{out}/rejects", f"{out}/checkpoint")
 
 
 # Rejects and logs ------------------------------------------------------------------------

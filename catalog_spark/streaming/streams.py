@@ -148,3 +148,37 @@ def stream_products(spark: SparkSession, src: str, dst: str, checkpoint: str, ma
 def stream_dedupe_urls(stream: DataFrame) -> DataFrame:
     """Queue entries as a stream, each exact product URL passed once per queue."""
     return dedupe_urls_stream(stream)
+
+
+def feed_load_with_quarantine(spark: SparkSession, src: str, products_out: str, rejects_out: str,
+                              checkpoint: str, max_files: int = 1) -> DataFrame:
+    """Load feed lines landing in ``src`` into typed rows at ``products_out`` and
+    unreadable lines into ``rejects_out``, until the input has run dry.
+
+    Each micro-batch writes both tables into a folder named after its batch id, replacing
+    that folder, so a batch replayed after a failure rewrites the same files and a restart
+    adds no line twice. Returns the stored product rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            FD.parse_feed_lines(batch).write.mode("overwrite").parquet(f"{products_out}/batch={batch_id}")
+            FD.feed_rejects(batch).write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    q = (
+        read_stream(spark, src, max_files).writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return read_batches(spark, products_out)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by :func:`feed_load_with_quarantine`, without the batch folder column."""
+    import os
+
+    if "://" not in path and not os.path.isdir(path):
+        return spark.createDataFrame([], "path string")
+    return spark.read.parquet(path).drop("batch")

@@ -195,3 +195,22 @@ def test_catalogue_run_from_leaf_categories_and_dry_run(spark, data_dir):
     dry = CAT.pasarnusa_catalog(caps, entries, pages, dry_run=True)
     full = jobs.pasarnusa_catalog_run(spark, folder)
     assert 0 < dry.count() <= full.count()
+
+
+def test_feed_stream_quarantines_and_restarts(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    work = tempfile.mkdtemp(prefix="stream-")
+    src, land = os.path.join(work, "all"), os.path.join(work, "landing")
+    _split_table(os.path.join(folder, "feed_lines.parquet"), src, 3)
+    os.makedirs(land)
+    files = sorted(os.listdir(src))
+    args = (os.path.join(work, "products"), os.path.join(work, "rejects"), os.path.join(work, "ckpt"))
+    for f in files[:2]:
+        os.link(os.path.join(src, f), os.path.join(land, f))
+    SS.feed_load_with_quarantine(spark, land, *args)
+    SS.feed_load_with_quarantine(spark, land, *args)
+    os.link(os.path.join(src, files[2]), os.path.join(land, files[2]))
+    rows = SS.feed_load_with_quarantine(spark, land, *args)
+    assert compare.diff(compare.spark_rows(rows), brute.load_product_feed(folder)) == ""
+    rejects = SS.read_batches(spark, args[1]).select("path", "line_no", "reason")
+    assert compare.diff(compare.spark_rows(rejects), brute.feed_reject_lines(folder)) == ""

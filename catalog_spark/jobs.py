@@ -484,3 +484,8 @@ def band_plan_drift(spark: SparkSession, folder: str) -> DataFrame:
     planned = B.plan_price_bands(LS.listing_items(caps, ("run_id",)),
                                  group=("run_id", "marketplace", "category")).drop("overflow")
     return R.band_plan_drift(walked, planned)
+
+
+def sibling_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, sibling variants the first-hop summaries imply versus those captured."""
+    return R.sibling_coverage(T.captures(spark, folder))

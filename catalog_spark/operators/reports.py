@@ -259,3 +259,25 @@ def band_plan_drift(walked: DataFrame, planned: DataFrame) -> DataFrame:
     status = (F.when(F.col("plan_n").isNull(), F.lit("walk_only")).when(F.col("walk_n").isNull(), F.lit("plan_only"))
               .when(F.col("walk_n") != F.col("plan_n"), F.lit("count_differs")))
     return both.select(*keys, "walk_n", "plan_n", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def sibling_coverage(captures: DataFrame) -> DataFrame:
+    """Per run: distinct sibling summary URLs that first-hop summaries ask for, and how many
+    of them the run captured successfully, captured only with errors, or never requested."""
+    from catalog_spark.operators.frontier import match_requests
+    from catalog_spark.operators.summary import sibling_variant_requests
+
+    gets = captures.where((F.col("marketplace") == "belanjaku") & (F.col("stage") == "products"))
+    heads = gets.select("page_key", "run_id").dropDuplicates(["page_key"])
+    wanted = (
+        sibling_variant_requests(gets).join(heads, "page_key")
+        .groupBy("run_id", "url").agg(F.min("page_key").alias("seq"))
+    )
+    matched = match_requests(wanted, gets)
+    ok = (F.col("status") >= 200) & (F.col("status") <= 299)
+    return matched.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_siblings"),
+        F.count_if(ok).alias("n_captured"),
+        F.count_if(F.col("status").isNotNull() & ~ok).alias("n_failed"),
+        F.count_if(F.col("status").isNull()).alias("n_missing"),
+    )

@@ -23,7 +23,7 @@ EXACT = [
     "weight_grams", "parse_price_text", "summary_rows", "selected_options",
     "sibling_variant_requests", "load_product_feed", "feed_reject_lines", "latest_product_per_url",
     "stream_dedupe_urls", "stream_capture_outcomes", "stream_listing_urls", "stream_feed_load",
-    "product_price_history", "union_products", "shop_catalog_summary", "write_stage_table", "band_plan_drift",
+    "product_price_history", "union_products", "shop_catalog_summary", "write_stage_table", "band_plan_drift", "sibling_coverage",
 ]
 
 

@@ -71,3 +71,13 @@ def test_jobs_do_not_depend_on_shuffle_partitions(spark, folder):
         assert compare.diff(compare.spark_rows(jobs.pasarnusa_discovery(spark, folder)), b) == ""
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_hot_groups_are_reduced_before_the_shuffle(spark, folder):
+    plan = plan_of(jobs.dry_run_categories(spark, folder))
+    before_exchange = plan.split("Exchange")[-1]
+    assert "WindowGroupLimit" in before_exchange
+    plan = plan_of(jobs.shop_product_counts(spark, folder))
+    assert "partial_count" in plan
+    plan = plan_of(jobs.latest_capture_per_request(spark, folder))
+    assert "partial_max" in plan and "Window" not in plan

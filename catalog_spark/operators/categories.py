@@ -164,9 +164,11 @@ def category_links(pages: DataFrame) -> DataFrame:
     def run(batches):
         return html_readers.links_batches(batches, container, link)
 
+    # A page whose text never contains the link class has no such link, so it is not sent
+    # to Python at all.
     src = (
         pages.where((F.col("marketplace") == BELANJAKU.marketplace) & (F.col("status") == 200)
-                    & F.col("html").isNotNull())
+                    & F.col("html").isNotNull() & F.col("html").contains(link))
         .select("page_key", "url", "html")
         .dropDuplicates(["page_key"])
     )

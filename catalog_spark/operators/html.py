@@ -177,8 +177,11 @@ def links_batches(batches, container_class: str, link_class: str):
 
 
 def count_batches(batches, count_class: str):
-    """``mapInPandas`` body: ``(page_key, body)`` to ``(page_key, n)``."""
+    """``mapInPandas`` body: ``(page_key, body)`` to ``(page_key, n)``.
+
+    A NULL body stands for a page known not to contain ``count_class``: its count is 0.
+    """
     for pdf in batches:
-        ns = [None if b is None else listing_count(b, count_class) for b in pdf["body"]]
+        ns = [0 if b is None else listing_count(b, count_class) for b in pdf["body"]]
         yield pd.DataFrame({"page_key": pdf["page_key"].astype("int64"),
                             "n": pd.Series(ns, dtype="Int64")})

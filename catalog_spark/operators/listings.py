@@ -82,7 +82,10 @@ def pasarnusa_counts(pages: DataFrame) -> DataFrame:
     def run(batches):
         return html_readers.count_batches(batches, cls)
 
-    return pages.select("page_key", "body").mapInPandas(run, "page_key bigint, n bigint")
+    # A page whose text never contains the class name has no such element, so its body is
+    # not shipped: the reader counts a masked (NULL) body as 0.
+    masked = F.when(F.col("body").contains(cls), F.col("body"))
+    return pages.select("page_key", masked.alias("body")).mapInPandas(run, "page_key bigint, n bigint")
 
 
 def listing_doc(body: Column | str = "body") -> Column:

@@ -28,9 +28,9 @@ from catalog_spark.llm.words import shingle_sets, text_slices, words_of
 from catalog_spark.session import materialize
 
 #: Shingles that one task handles at a time when shingles or candidate groups are gathered.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Shingles that a scanning task holds before it hands them on.
-HELD = 400_000
+HELD = 250_000
 #: A shingle in this share of the sets that a task holds may be a very common one.
 COMMON = 0.02
 
@@ -191,7 +191,7 @@ class Lists:
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         values, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
         order = np.argsort(self.flat, kind="stable")
-        self.owners = owner[order]
+        self.owners = owner[order].astype(np.int32)
         self.starts = np.searchsorted(self.flat[order], np.arange(len(values) + 1))
         self.cuts = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
         self.sizes = sizes
@@ -209,9 +209,14 @@ class Lists:
         n_long = min(len(lists), overlap - 1, int(overlap / (0.05 * math.log2(longest) + 1)))
         short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
         merged = np.concatenate([self.owners[self.starts[x]:self.starts[x + 1]] for x in short.tolist()] or [lists[:0]])
-        found, counts = _repeated(np.sort(merged))
-        keep = counts >= overlap - n_long
-        found, counts = found[keep], counts[keep]
+        if len(merged) * 8 > len(self.sizes):
+            counts = np.bincount(merged, minlength=len(self.sizes))
+            found = np.flatnonzero(counts >= max(1, overlap - n_long))
+            counts = counts[found]
+        else:
+            found, counts = _repeated(np.sort(merged))
+            keep = counts >= overlap - n_long
+            found, counts = found[keep], counts[keep]
         for x in long.tolist():
             own = self.owners[self.starts[x]:self.starts[x + 1]]
             counts = counts + (own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found)
@@ -228,10 +233,10 @@ def linked(sets: list[np.ndarray], sizes: np.ndarray, threshold: float) -> np.nd
     reach = 1 - threshold
     lengths = np.diff(lists.starts)
     centre = np.array([lengths[lists.lists_of(q)].sum() / sizes[q] for q in range(n)])
-    for q in np.argsort(-centre, kind="stable").tolist():
+    for rank, q in enumerate(np.argsort(-centre, kind="stable").tolist()):
         if not open_[q]:
             continue
-        wide = threshold - reach * 0.8 if centre[q] > 50 else threshold
+        wide = threshold - reach * 0.8 if rank < 16 and centre[q] > 50 else threshold  # may close many at once
         found, alike = lists.search(q, wide)
         near = found[alike >= threshold - 1e-12]
         joined = np.unique(label[near])

@@ -33,6 +33,8 @@ LEAST_WORDS = 8
 SAMPLED = 3
 #: Bytes of benchmark text that travel to the documents at a time.
 BLOCK_BYTES = 1 << 23
+#: Windows that are walked at a time.
+HELD = 20_000
 _LETTERS = np.array([x >= 128 or chr(x).isalnum() for x in range(256)])
 
 
@@ -52,38 +54,47 @@ class Items(NamedTuple):
     groups: list[Group]
 
 
-def walked_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, repetition: int) -> np.ndarray:
+def padded(texts: list[np.ndarray], width: int) -> np.ndarray:
+    """A row of ``width`` words for each text, cut or filled up with zeros."""
+    out = np.zeros((len(texts), width), np.uint64)
+    for row, words in zip(out, texts):
+        row[:len(words)] = words[:width]
+    return out
+
+
+def walked_keys(windows: np.ndarray, size: int, repetition: int) -> np.ndarray:
     """The key of each window: words that a walk from its start writes at a few steps."""
     random = np.random.Generator(np.random.PCG64([size, repetition]))
-    steps = int(1.6 * size)
+    steps = _steps(size)
     sampled = set(random.choice(steps, SAMPLED, replace=False).tolist())
     salts = random.integers(0, 1 << 63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    at, key = starts.copy(), np.zeros(len(starts), np.uint64)
+    words, at = windows.ravel(), np.arange(len(windows), dtype=np.uint64) * np.uint64(windows.shape[1])
+    key = np.zeros(len(windows), np.uint64)
     for step in range(max(sampled) + 1):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], 0)
+        word = words[at.view(np.int64)]
         if step in sampled:
             key = mixed(key * np.uint64(31) + word)
-        at += ((word * salts[step]) >> np.uint64(63)).astype(np.int64)
+        at += (word * salts[step]) >> np.uint64(63)
     return key
 
 
+def _steps(size: int) -> int:
+    """Steps from which words are sampled; a walk gets about half as many words far."""
+    return int(1.6 * size)
+
+
 def _repetitions(items: list[np.ndarray], size: int) -> int:
     """Repetitions that find the wanted share of items after as many edits as allowed, by trial."""
     random = np.random.Generator(np.random.PCG64(size))
-    edited = []
-    for words in (items * (1 + 200 // len(items)))[:200]:
+    plain, edited = (items * (1 + 200 // len(items)))[:200], []
+    for words in plain:
         words = words.tolist()
         for _ in range(int(EDITS * len(words))):
             i, kind = int(random.integers(len(words))), random.integers(4)
             words[i:i + (kind != 1)] = [] if kind == 2 else [int(random.integers(1 << 62))]  # mostly replaced
         edited.append(np.array(words, np.uint64))
-    same = np.zeros((len(edited), 64), bool)
-    ends = np.cumsum([len(x) for x in edited])
-    plain = (items * (1 + 200 // len(items)))[:200]
-    plain_ends = np.cumsum([len(x) for x in plain])
-    for r in range(64):
-        same[:, r] = (walked_keys(np.concatenate(edited), np.append(0, ends[:-1]), ends, size, r)
-                      == walked_keys(np.concatenate(plain), np.append(0, plain_ends[:-1]), plain_ends, size, r))
+    plain, edited = padded(plain, _steps(size)), padded(edited, _steps(size))
+    same = np.stack([walked_keys(plain, size, r) == walked_keys(edited, size, r) for r in range(64)], 1)
     found = np.logical_or.accumulate(same, 1).mean(0) >= RECALL
     if found.any():
         return int(found.argmax()) + 1
@@ -92,79 +103,103 @@ def _repetitions(items: list[np.ndarray], size: int) -> int:
 
 def prepared(ids: list, texts: list[str]) -> Items:
     """Index benchmark items for the search."""
-    words = [words_of(np.frombuffer((x or "").encode(), np.uint8), np.array([0, len((x or "").encode())]), _LETTERS).hashes
-             for x in texts]
-    ids, words = zip(*[(i, w) for i, w in zip(ids, words) if len(w) >= LEAST_WORDS]) if any(
-        len(w) >= LEAST_WORDS for w in words) else ((), ())
-    groups, sizes = [], np.array([len(w) for w in words])
+    words = [words_of(np.frombuffer(x, np.uint8), np.array([0, len(x)]), _LETTERS).hashes
+             for x in ((text or "").encode() for text in texts)]
+    ids = [i for i, w in zip(ids, words) if len(w) >= LEAST_WORDS]
+    words = [w for w in words if len(w) >= LEAST_WORDS]
+    groups, sizes = [], np.array([len(w) for w in words], int)
     size = LEAST_WORDS
-    while len(sizes) and size <= sizes.max():
+    while size <= sizes.max(initial=0):
         longer = max(size + 1, int(size * 1.2))
         own = np.flatnonzero((sizes >= size) & (sizes < longer))
         if len(own):
             mine = [words[i] for i in own]
-            ends = np.cumsum([len(w) for w in mine])
             keys = []
             for r in range(_repetitions(mine, size)):
-                key = walked_keys(np.concatenate(mine), np.append(0, ends[:-1]), ends, size, r)
+                key = walked_keys(padded(mine, _steps(size)), size, r)
                 order = np.argsort(key)
                 keys.append((key[order], own[order]))
             needed = min(n - 1 - 2 * int(EDITS * n) for n in range(size, longer))
             groups.append(Group(size, longer - 1 + int(EDITS * (longer - 1)), needed, keys))
         size = longer
     pairs = np.unique(np.concatenate([run_hashes(w, 2) for w in words])) if words else np.zeros(0, np.uint64)
-    return Items(list(ids), list(words), pairs, groups)
+    return Items(ids, words, pairs, groups)
+
 
+def edit_distances(item: np.ndarray, windows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest word edits from ``item`` to the beginning of each window, and the words it takes.
 
-def edit_distances(item: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest word edits from ``item`` to a passage from each start, and the passage's length."""
-    width = int(len(item) * (1 + EDITS)) + 1
-    at = starts[:, None] + np.arange(width)
-    passage = np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], 0)
-    across = np.arange(width + 1)
-    row = np.broadcast_to(across, (len(starts), width + 1)).copy()
+    ``windows`` has a row of words for each window, of which the first ``sizes`` count.
+    """
+    passage = windows[:, :int(len(item) * (1 + EDITS)) + 1]
+    across = np.arange(passage.shape[1] + 1)
+    row = np.broadcast_to(across, (len(windows), len(across))).copy()
     for i, word in enumerate(item, 1):
         new = np.full_like(row, i)
         new[:, 1:] = np.minimum(row[:, :-1] + (passage != word), row[:, 1:] + 1)
         row = np.minimum.accumulate(new - across, 1) + across
-    row[across > (ends - starts)[:, None]] = len(item) + width
+    row[across > sizes[:, None]] = len(item) + len(across)
     length = row.argmin(1)
     return row[np.arange(len(row)), length], length
 
 
-def search(items: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield (text, item, first word, words, edits) of the best passage for each text and item."""
+def _windows(items: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Per group of items, the windows that may match: (text, first word, size, words)."""
     if not len(words) or not items.groups:
         return
     pairs = run_hashes(words, 2)
     hits = items.pairs[np.minimum(np.searchsorted(items.pairs, pairs), len(items.pairs) - 1)] == pairs
     hits = np.concatenate(([0], np.cumsum(hits)))
-    ends = np.repeat(bounds[1:], np.diff(bounds))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    ends = bounds[text + 1]
+    for i, group in enumerate(items.groups):
+        stop = np.minimum(np.arange(len(words)) + group.longest, ends)
+        starts = np.flatnonzero(hits[stop - 1] - hits >= group.pairs_needed)
+        if len(starts):
+            at = starts[:, None] + np.arange(group.longest)
+            inside = at < stop[starts][:, None]
+            yield i, (text[starts], starts - bounds[text[starts]], inside.sum(1),
+                      np.where(inside, words[np.minimum(at, len(words) - 1)], 0))
+
+
+def _same(items: Items, group: Group, windows: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(window, item, words, edits) of the windows that begin with an item."""
+    found = []
+    wide = np.pad(windows, ((0, 0), (0, max(0, _steps(group.size) - windows.shape[1]))))
+    for r, (keys, own) in enumerate(group.keys):
+        key = walked_keys(wide, group.size, r)
+        lo, n = np.searchsorted(keys, key), np.searchsorted(keys, key, "right") - np.searchsorted(keys, key)
+        at = np.repeat(np.arange(len(key)), n)
+        found.append(own[np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + lo[at]] * len(windows) + at)
+    which, window = np.divmod(np.unique(np.concatenate(found)), len(windows))
+    for item in np.unique(which).tolist():
+        mine = window[which == item]
+        edits, length = edit_distances(items.words[item], windows[mine], sizes[mine])
+        near = edits <= EDITS * len(items.words[item])
+        yield mine[near], np.full(near.sum(), item), length[near], edits[near]
+
+
+def search(items: Items, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    """(text, item, first word, words, edits) of the best passage for each text and item in it."""
+    held: dict[int, list] = {}
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for group in items.groups:
-        last = np.minimum(np.arange(len(words)) + group.longest, ends) - 1
-        starts = np.flatnonzero(hits[last] - hits >= group.pairs_needed)
-        if not len(starts):
-            continue
-        found = []
-        for r, (keys, own) in enumerate(group.keys):
-            key = walked_keys(words, starts, ends[starts], group.size, r)
-            lo, hi = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
-            n = hi - lo
-            at = np.repeat(np.arange(len(key)), n)
-            found.append(own[np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + lo[at]] * (1 << 40) + starts[at])
-        found = np.unique(np.concatenate(found))
-        which, start = found >> 40, found & ((1 << 40) - 1)
-        for item in np.unique(which).tolist():
-            mine = start[which == item]
-            for part in np.array_split(mine, 1 + len(mine) // 4096):
-                edits, length = edit_distances(items.words[item], words, part, ends[part])
-                for i in np.flatnonzero(edits <= EDITS * len(items.words[item])).tolist():
-                    text = int(np.searchsorted(bounds, part[i], "right")) - 1
-                    new = (int(edits[i]), int(part[i] - bounds[text]), int(length[i]))
-                    best[text, item] = min(best.get((text, item), new), new)
-    for (text, item), (edits, first, length) in sorted(best.items()):
-        yield text, item, first, length, edits
+
+    def compare(i):
+        text, first, sizes, windows = (np.concatenate(x) for x in zip(*held.pop(i)))
+        for window, item, length, edits in _same(items, items.groups[i], windows, sizes):
+            for key, new in zip(zip(text[window].tolist(), item.tolist()),
+                                zip(edits.tolist(), first[window].tolist(), length.tolist())):
+                best[key] = min(best.get(key, new), new)
+
+    for row, data, offsets in text_slices(texts):
+        words = words_of(data, offsets, _LETTERS)
+        for i, (text, *rest) in _windows(items, words.hashes, words.bounds):
+            held.setdefault(i, []).append((text + row, *rest))
+            if sum(len(x[0]) for x in held[i]) > HELD:
+                compare(i)
+    for i in list(held):
+        compare(i)
+    return [(*key, first, length, edits) for key, (edits, first, length) in sorted(best.items())]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -175,13 +210,6 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield prepared([r.item_id for r in rows], [r.text for r in rows])
 
 
-def _matches(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-    for row, data, offsets in text_slices(column):
-        words = words_of(data, offsets, _LETTERS)
-        for text, *match in search(items, words.hashes, words.bounds):
-            yield row + text, *match
-
-
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return (doc_id, item_id, first_word, n_words, edits) for each benchmark item in a document.
 
@@ -194,7 +222,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def run(items):
         def scan(batches):
             for batch in batches:
-                rows = list(_matches(items, batch.column("text")))
+                rows = search(items, batch.column("text"))
                 if rows:
                     at, item, *rest = (np.array(x, np.int64) for x in zip(*rows))
                     yield pa.RecordBatch.from_arrays(
@@ -212,7 +240,7 @@ def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def scan(batches):
             for batch in batches:
                 keep = np.ones(len(batch), bool)
-                keep[[x[0] for x in _matches(items, batch.column(text))]] = False
+                keep[[x[0] for x in search(items, batch.column(text))]] = False
                 yield batch.filter(pa.array(keep))
         return scan
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_spark.llm.words import mixed, prefix_sums, span_hashes, text_slices
+from catalog_spark.session import materialize
 
 _PRIME = np.uint64(0x100000001B3)
 
@@ -29,9 +30,9 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     text = np.searchsorted(offsets, starts, "right") - 1
     feed = (ends > starts) & (data[ends - 1] == 10) if len(ends) else np.zeros(0, bool)
     lines = span_hashes(*prefix_sums(data), starts, ends - feed)
-    rolled = mixed(lines * _PRIME + np.concatenate(([0], lines[:-1])).astype(np.uint64))
     first = np.ones(len(text) + 1, bool)
     first[1:-1] = text[1:] != text[:-1]
+    rolled = mixed(lines * _PRIME + np.where(first[:-1], np.uint64(0), np.roll(lines, 1)))
     low = np.zeros(len(text), bool)  # the chunk ends after this line
     low[1:-1] = (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])
     low &= ~first[:-1]
@@ -74,30 +75,28 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     short = rows.select(F.col("_row").alias("row"), F.col(key).cast("long").alias("row_key"), F.col(text).alias("text"))
     first = _chunks(short, False).groupBy("hash").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "row", "place")).alias("first")).where("n > 1").drop("n")
-    repeated = _chunks(short, True).join(first, "hash").withColumn("is_first", (F.col("row") == F.col("first.row"))
-                                                                   & (F.col("place") == F.col("first.place")))
-    kept = repeated.where("is_first").select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
-    removed = (repeated.where("not is_first").select("hash", "row", "place", "chunk").join(kept, "hash")
-               .where("chunk = kept").groupBy("row").agg(F.collect_set("place").alias("_places")))
+    first = materialize(first.select("hash", "first.row", "first.place"))
+    kept = _chunks(short, True).join(first, ["hash", "row", "place"]).select("hash", "chunk").dropDuplicates(["hash"])
+    others = _chunks(short, False).join(first, ["hash", "row", "place"], "left_anti")
+    removed = others.join(kept, "hash").groupBy("row").agg(F.collect_set(F.struct("place", "chunk")).alias("_places"))
     marked = rows.join(removed.withColumnRenamed("row", "_row"), "_row", "left").select(*columns, "_places")
     at = columns.index(text)
 
     def cut(batches):
         for batch in batches:
             places = batch.column(len(columns))
-            counts = pa.compute.fill_null(pa.compute.list_value_length(places), 0)
-            changed = np.flatnonzero(counts.to_numpy() > 0)
-            texts = batch.column(at)
-            if len(changed):
-                new = texts.to_pylist()
-                for i in changed.tolist():
-                    data = np.frombuffer(new[i].encode(), np.uint8)
-                    bounds = chunk_bounds(data, np.array([0, len(data)]))[0].tolist()
-                    gone = set(places[i].as_py())
-                    new[i] = b"".join(data[lo:hi].tobytes() for j, (lo, hi) in enumerate(zip(bounds, bounds[1:]))
-                                      if j not in gone).decode()
-                texts = pa.array(new, texts.type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1:-1], counts.cast(pa.int64())],
+            changed = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            counts, texts = np.zeros(len(batch), np.int64), batch.column(at)
+            new = texts.to_pylist() if changed else []
+            for i in changed:
+                data = new[i].encode()
+                bounds = chunk_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0].tolist()
+                known = {x["place"]: x["chunk"] for x in places[i].as_py()}
+                chunks = [data[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
+                stay = [x for j, x in enumerate(chunks) if known.get(j) != x]
+                new[i], counts[i] = b"".join(stay).decode(), len(chunks) - len(stay)
+            texts = pa.array(new, texts.type) if changed else texts
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1:-1], pa.array(counts)],
                                              [*columns, "removed_chunks"])
 
     return marked.mapInArrow(cut, T.StructType([*marked.drop("_places").schema, T.StructField("removed_chunks", T.LongType())]))

@@ -16,7 +16,10 @@ _SPAN = r"(?:[^\s]++[ \t]*+){1,8}+"
 
 
 def tree(text: Column) -> Column:
-    """The fingerprint tree (root, sections (digest, paragraphs), spans) of a text; null is empty."""
+    """The fingerprint tree (root, sections (digest, paragraphs), spans) of a text; null is empty.
+
+    ``root`` covers the digests of all sections; ``spans`` are short hashes for ``likeness``.
+    """
     text = F.coalesce(text, F.lit(""))
 
     def section(part):
@@ -24,20 +27,19 @@ def tree(text: Column) -> Column:
         return F.struct(F.sha2(F.array_join(paragraphs, ""), 256).alias("digest"), paragraphs.alias("paragraphs"))
 
     sections = F.transform(F.split(text, r"(?<=\n\n)"), section)
-    spans = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_SPAN), F.lit(0)), lambda s: F.xxhash64(F.rtrim(s))))
-    return F.struct(sections.alias("sections"), spans.alias("spans"))
-
-
-def root(tree_: Column) -> Column:
-    """The digest of the whole text."""
-    return F.sha2(F.array_join(tree_["sections"]["digest"], ""), 256)
+    spans = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_SPAN), F.lit(0)), lambda s: F.hash(F.rtrim(s))))
+    root = F.sha2(F.array_join(F.transform(sections, lambda s: s["digest"]), ""), 256)
+    return F.struct(root.alias("root"), sections.alias("sections"), spans.alias("spans"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the spans of two trees that both have, from 0 to 1; 1 for equal texts."""
+    """Share of the spans of two trees that both have, from 0 to 1; 1 for equal texts.
+
+    Only the fields root and spans are needed.
+    """
     shared = F.size(F.array_intersect(a["spans"], b["spans"]))
     total = F.size(a["spans"]) + F.size(b["spans"])
-    return F.when(root(a) == root(b), 1.0).when(total == 0, 0.0).otherwise(2.0 * shared / total)
+    return F.when(a["root"] == b["root"], 1.0).when(total == 0, 0.0).otherwise(2.0 * shared / total)
 
 
 def edited_paragraphs(new: Column, old: Column) -> Column:

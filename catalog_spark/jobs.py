@@ -24,7 +24,7 @@ from catalog_spark.operators import summary as S
 from catalog_spark.plans import discovery as D
 from catalog_spark.plans import catalog as CAT
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, PROFILES
-from catalog_spark.session import new_output_dir
+from catalog_spark.session import materialize, new_output_dir
 from catalog_spark.sources import feeds as FD
 from catalog_spark.sources import queue as Q
 from catalog_spark.sources import seeds as SD
@@ -40,14 +40,10 @@ def decode_queue_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_stage_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Store decoded entries as stage tables partitioned by stage and run, then read back.
-
-    The table is written twice; dynamic partition overwrite leaves one copy of each run.
-    """
+    """Store decoded entries as stage tables partitioned by stage and run, then read back."""
     rows = ST.stage_rows(Q.decode_queue_entries(T.queue_entries(spark, folder)))
     path = new_output_dir(spark, "stage")
     ST.write_stage(rows, path)
-    ST.write_stage(rows, path)
     return ST.read_stage(spark, path)
 
 
@@ -344,14 +340,24 @@ def belanjaku_product_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pasarnusa_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Product rows of each pasarnusa run: queue seeds, band walk, distinct URLs, matched layout lookups."""
-    return CAT.pasarnusa_catalog(T.captures(spark, folder), T.queue_entries(spark, folder),
-                                 T.category_pages(spark, folder))
+    """Product rows of each pasarnusa run: queued and leaf categories, band walk, distinct URLs,
+    matched layout lookups. The rows are also written as a feed and to the product table."""
+    return _published(spark, CAT.pasarnusa_catalog(
+        T.captures(spark, folder), T.queue_entries(spark, folder), T.category_pages(spark, folder), seeds="all"))
 
 
 def belanjaku_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Product rows of each belanjaku run: band walk, summaries and one hop of siblings, distinct by URL."""
-    return CAT.belanjaku_catalog(T.captures(spark, folder), T.queue_entries(spark, folder))
+    """Product rows of each belanjaku run: band walk, summaries and one hop of siblings, distinct by
+    URL. The rows are also written as a feed and to the product table."""
+    return _published(spark, CAT.belanjaku_catalog(T.captures(spark, folder), T.queue_entries(spark, folder)))
+
+
+def _published(spark: SparkSession, products: DataFrame) -> DataFrame:
+    """Store product rows once, and write the feed and the product table from there."""
+    products = materialize(products)
+    out = new_output_dir(spark, "catalog")
+    CAT.publish_run(products, out, f"{out}/products", FD.run_stamp())
+    return products
 
 
 # Feeds ---------------------------------------------------------------------------------------
@@ -371,7 +377,7 @@ def latest_product_per_url(spark: SparkSession, folder: str) -> DataFrame:
     return FD.latest_per_url(FD.parse_feed_lines(T.feed_lines(spark, folder)))
 
 
-def export_product_feed(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
+def export_product_feed(spark: SparkSession, folder: str, shards: int | None = None) -> DataFrame:
     """Write loaded rows as sharded JSON-lines feeds, one per marketplace, and read the
     written files back."""
     rows = FD.parse_feed_lines(T.feed_lines(spark, folder))
@@ -387,7 +393,7 @@ def export_product_feed(spark: SparkSession, folder: str, shards: int = 4) -> Da
 # Streams ----------------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, table_path: str, build, name: str, complete: bool = False,
-                max_files: int = 1) -> DataFrame:
+                max_files: int = 1000) -> DataFrame:
     from catalog_spark.streaming import streams as SS
 
     SS.use_disk_state(spark)

@@ -92,6 +92,7 @@ def walk_tree(roots: DataFrame, edges: DataFrame) -> DataFrame:
     at most as deep as a page has nodes; the level limit is set far above that.
     """
     spark = roots.sparkSession
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")  # paths of all pages count together
     return spark.sql(_WALK, roots=roots, edges=edges)
 
 

@@ -103,7 +103,7 @@ def resolved_options(variants: Column, option_ids: Column) -> Column:
     picked = F.transform(
         variants,
         lambda ax: F.transform(
-            F.filter(ax["option"], lambda o: F.coalesce(
+            F.filter(F.coalesce(ax["option"], F.array()), lambda o: F.coalesce(
                 F.array_contains(ids, json_int(o["productVariantOptionID"])), F.lit(False))),
             lambda o: F.struct(ax["name"].alias("key"), o["value"].alias("value"))),
     )

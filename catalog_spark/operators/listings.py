@@ -104,7 +104,7 @@ def listing_counts(captures: DataFrame, marketplaces: tuple[str, ...] = ("pasarn
     disc = discovery_captures(captures)
     pn = disc.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("status") == 200)
                     & F.col("body").isNotNull())
-    pn_counts = pasarnusa_counts(pn.select("page_key", "body").dropDuplicates(["page_key"])).select(
+    pn_counts = pasarnusa_counts(pn.select("page_key", "body")).select(
         "page_key", "n", F.ceil(F.col("n") / F.lit(PASARNUSA.page_size)).cast("bigint").alias("page_count"))
     pn_empty = disc.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("status") == 200)
                           & F.col("body").isNull()).select(

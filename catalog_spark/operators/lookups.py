@@ -77,15 +77,13 @@ def batch_lookups(keys: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     is still numbered by many tasks.
     """
     indexed = index_within(keys.select("run_id", "seq", "shop_domain", "product_key"), "run_id", "seq")
-    lookup = F.struct(F.col("seq").alias("seq"),
-                      lookup_variables(F.col("shop_domain"), F.col("product_key")).alias("op"))
     return (
         indexed.withColumn("batch_id", (F.floor(F.col("idx") / size) + 1).cast("bigint"))
         .groupBy("run_id", "batch_id")
         .agg(F.count(F.lit(1)).cast("int").alias("n"), F.min("seq").alias("first_seq"),
-             F.array_sort(F.collect_list(lookup)).alias("ops"))
-        .select("run_id", "batch_id", "n", "first_seq",
-                F.to_json(F.transform("ops", lambda o: o["op"])).alias("body"))
+             F.array_sort(F.collect_list(F.struct("seq", "shop_domain", "product_key"))).alias("keys"))
+        .select("run_id", "batch_id", "n", "first_seq", F.to_json(F.transform(
+            "keys", lambda k: lookup_variables(k["shop_domain"], k["product_key"]))).alias("body"))
     )
 
 
@@ -101,14 +99,21 @@ def batch_elements(body: Column | str, element_type: str = "string") -> Column:
     skips edge white space itself, so long bodies are not copied to strip it."""
     t = F.col(body) if isinstance(body, str) else body
     head = first_char(t)
-    lone = F.when(F.from_json(t, "map<string,string>").isNotNull(), F.array(strip_ws(t)))
-    whole = F.from_json(t, f"array<{element_type}>")
+    # The parser stops after the first value; as the only element of a list it must be alone.
+    only = F.concat(F.lit("["), t, F.lit("]"))
+
+    def alone(kind: str) -> Column:
+        values = F.from_json(only, f"array<{kind}>")
+        return F.when(F.size(values) == 1, values[0])
+
+    is_object = alone("map<string,string>").isNotNull()
+    lone = F.when(is_object, F.array(strip_ws(t)))
+    whole = alone(f"array<{element_type}>")
     if element_type != "string":
-        lone = F.when(F.from_json(t, "map<string,string>").isNotNull(),
-                      F.array(F.from_json(t, element_type)))
+        lone = F.when(is_object, F.array(F.from_json(t, element_type)))
         # One element of the wrong shape fails the typed parse of the whole array; then
         # parse element by element, so only that element is lost.
-        whole = F.coalesce(whole, F.transform(F.from_json(t, "array<string>"),
+        whole = F.coalesce(whole, F.transform(alone("array<string>"),
                                               lambda e: F.from_json(e, element_type)))
     return F.when(head == "[", whole).when(head == "{", lone)
 
@@ -125,11 +130,13 @@ def unbatch_responses(captures: DataFrame) -> DataFrame:
     ``doc`` is the element's JSON text. Unreadable bodies give no rows here; see
     :func:`unbatch_rejects`.
     """
-    docs = batch_elements("body", "variant")
+    # Objects keep their text, also with repeated members, which a variant can't hold.
+    docs = F.zip_with(batch_elements("body"), batch_elements("body", "variant"),
+                      lambda text, v: F.when(text.startswith("{"), text).otherwise(F.coalesce(F.to_json(v), text)))
     return (
         product_captures(captures)
-        .select("page_key", F.posexplode(docs).alias("p0", "v"))
-        .select("page_key", (F.col("p0") + 1).cast("int").alias("pos"), F.to_json("v").alias("doc"))
+        .select("page_key", F.posexplode(docs).alias("p0", "doc"))
+        .select("page_key", (F.col("p0") + 1).cast("int").alias("pos"), "doc")
         .dropDuplicates(["page_key", "pos"])
     )
 

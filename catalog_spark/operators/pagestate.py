@@ -89,14 +89,20 @@ def extract_page_state(pages: DataFrame) -> DataFrame:
     """
     text = state_text("page")
     exact = F.when(text.startswith("{"), F.from_json(text, "map<string,variant>"))
-    # A variant rejects duplicate keys inside a member; such a state falls back to the raw
-    # member texts, quoting those that are not JSON literals.
+    # Objects and arrays keep their own text, in member order. Other values are told apart by
+    # a variant: the text alone doesn't say whether 1 was quoted. A variant rejects duplicate
+    # keys inside a member; such a state falls back to quoting what is no JSON literal.
     raw = F.from_json(text, "map<string,string>")
     loose = F.transform_values(raw, lambda _k, v: F.when(v.isNull(), F.lit("null")).when(
-        v.rlike(r"^(\{|\[|-?[0-9]|true$|false$|null$)"), v).otherwise(
+        v.rlike(r"^([\{\[].*|-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|true|false|null)$"), v).otherwise(
         F.regexp_extract(F.to_json(F.array(v)), r"^\[(.*)\]$", 1)))
-    exact_rows = F.transform(F.map_entries(exact), lambda e: F.struct(
-        e["key"].alias("key"), F.to_json(e["value"]).alias("value")))
+
+    def value(own, typed):
+        written = F.to_json(typed)
+        return F.when(written.rlike(r"^[\{\[]"), own).otherwise(F.coalesce(written, F.lit("null")))
+
+    exact_rows = F.zip_with(F.map_entries(raw), F.map_entries(exact), lambda r, e: F.struct(
+        e["key"].alias("key"), value(r["value"], e["value"]).alias("value")))
     loose_rows = F.transform(F.map_entries(loose), lambda e: F.struct(
         e["key"].alias("key"), e["value"].alias("value")))
     members = F.when(text.startswith("{"), F.coalesce(exact_rows, loose_rows))

@@ -273,8 +273,10 @@ def sibling_coverage(captures: DataFrame) -> DataFrame:
         sibling_variant_requests(gets).join(heads, "page_key")
         .groupBy("run_id", "url").agg(F.min("page_key").alias("seq"))
     )
-    matched = match_requests(wanted, gets)
-    ok = (F.col("status") >= 200) & (F.col("status") <= 299)
+    good = match_requests(wanted, gets.where("status between 200 and 299")).where("page_key is not null")
+    matched = match_requests(wanted, gets).join(
+        good.select("run_id", "url", F.lit(True).alias("good")), ["run_id", "url"], "left")
+    ok = F.coalesce("good", F.lit(False))
     return matched.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_siblings"),
         F.count_if(ok).alias("n_captured"),

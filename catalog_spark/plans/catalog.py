@@ -19,7 +19,7 @@ from catalog_spark.operators import lookups as LK
 from catalog_spark.operators import reports as R
 from catalog_spark.operators import summary as S
 from catalog_spark.plans import discovery as D
-from catalog_spark.profiles import BELANJAKU, PASARNUSA
+from catalog_spark.profiles import BELANJAKU, PASARNUSA, PROFILES
 from catalog_spark.schemas import PRODUCT_COLUMNS
 from catalog_spark.session import materialize
 from catalog_spark.sources import feeds as FD
@@ -89,7 +89,7 @@ def leaf_seed_entries(captures: DataFrame, category_pages: DataFrame) -> DataFra
         .select("run_id", F.col("tree").alias("page_key"))
     )
     return chosen.join(stamped, "page_key").select(
-        (F.col("page_key") * F.lit(1 << 20) + F.col("ord")).alias("seq"),
+        F.row_number().over(Window.partitionBy("run_id").orderBy("page_key", "ord")).cast("bigint").alias("seq"),
         F.lit(Q.PASARNUSA_DISCOVERY).alias("queue"), "run_id", F.col("category_slug").alias("value"))
 
 
@@ -99,17 +99,17 @@ def pasarnusa_catalog(captures: DataFrame, entries: DataFrame, category_pages: D
 
     ``seeds="queue"`` replays the run's captured discovery queue; ``seeds="leaves"`` seeds
     the walk with the leaf categories of the latest category tree captured before the run,
-    as the batch job's first stage would. On a dry run only the last two categories count.
+    as the batch job's first stage would; ``seeds="all"`` takes both. On a dry run only the last two categories count.
     Discovered URLs become lookup keys; a layout document belongs to the lookup at the
     same position of its request body, and the latest capture of a key in the run counts.
     """
-    if seeds == "leaves":
-        entries = entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY).select(
-            "seq", "queue", "run_id", "value").unionByName(leaf_seed_entries(captures, category_pages))
+    if seeds != "queue":
+        kept = entries if seeds == "all" else entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY)
+        entries = kept.select("seq", "queue", "run_id", "value").unionByName(leaf_seed_entries(captures, category_pages))
     if dry_run:
         cats = Q.discovery_categories(entries, Q.PASARNUSA_DISCOVERY, ("category_slug",))
-        keep = R.last_entries(cats, "run_id", "seq", 2).select("seq")
-        entries = entries.where(F.col("queue") == Q.PASARNUSA_DISCOVERY).join(keep, "seq", "left_semi").unionByName(
+        keep = R.last_entries(cats, "run_id", "seq", 2).select("run_id", "seq")
+        entries = entries.where(F.col("queue") == Q.PASARNUSA_DISCOVERY).join(keep, ["run_id", "seq"], "left_semi").unionByName(
             entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY))
     urls = D.discovery(captures, entries, PASARNUSA)
     wanted = LK.product_keys(urls).where(F.col("shop_domain").isNotNull()).select(
@@ -132,11 +132,13 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Product rows a belanjaku run produces, distinct by product URL: ``run_id`` and the
     19 fields.
 
-    Discovered summary URLs are paired with their latest capture in the run; first-hop
-    summaries add requests for unselected siblings, which are paired the same way.
+    Discovered summary URLs are paired with their latest successful capture in the run, so a
+    failed refetch loses nothing; first-hop summaries add requests for unselected siblings,
+    which are paired the same way.
     """
     urls = D.discovery(captures, entries, BELANJAKU).select("run_id", "url", F.col("seq").alias("qseq"))
-    gets = captures.where((F.col("marketplace") == BELANJAKU.marketplace) & (F.col("stage") == "products"))
+    gets = captures.where((F.col("marketplace") == BELANJAKU.marketplace) & (F.col("stage") == "products")
+                          & (F.col("status") == 200))
     first = materialize(
         FR.match_requests(urls.withColumnRenamed("qseq", "seq"), gets).where(F.col("page_key").isNotNull()))
     siblings = (
@@ -151,10 +153,10 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return _first_per_url(picked).select("run_id", *PRODUCT_COLUMNS)
 
 
-def publish_run(products: DataFrame, feed_root: str, table_path: str, stamp: str, shards: int) -> list[str]:
+def publish_run(products: DataFrame, feed_root: str, table_path: str, stamp: str, shards: int | None = None) -> list[str]:
     """Write a run's product rows as one feed per marketplace and append them to the
     product table; a rerun of the stamp replaces only its partitions."""
-    markets = [r[0] for r in products.select("marketplace").distinct().collect() if r[0] is not None]
+    markets = [m for m in PROFILES if not products.where(F.col("marketplace") == m).isEmpty()]
     paths = FD.export_product_feeds(products, feed_root, stamp, shards, markets)
     FD.append_run(products, table_path, stamp)
     return paths

@@ -6,7 +6,7 @@ A stage table holds ``(stage, run_id, seq, value)``, partitioned by stage and ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_spark.profiles import BELANJAKU, PASARNUSA
@@ -29,14 +29,14 @@ def stage_input(df: DataFrame, stage: str, value: str, run_id: str | None = None
 def leaves_to_discovery(leaves: DataFrame, run_id: str) -> DataFrame:
     """Leaf slugs of a run's category pages as pasarnusa discovery input, in page and
     emission order."""
-    ordered = leaves.withColumn("_o", F.col("page_key") * F.lit(1 << 20) + F.col("ord"))
+    ordered = leaves.withColumn("_o", F.row_number().over(Window.orderBy("page_key", "ord")))  # few pages
     return stage_input(ordered, f"{PASARNUSA.marketplace}_discovery", "category_slug", run_id, "_o")
 
 
 def links_to_discovery(links: DataFrame, run_id: str) -> DataFrame:
     """Category links (or cleaned seeds) as belanjaku discovery input."""
     if "pos" in links.columns and "page_key" in links.columns:
-        links = links.withColumn("_o", F.col("page_key") * F.lit(1 << 20) + F.col("pos"))
+        links = links.withColumn("_o", F.row_number().over(Window.orderBy("page_key", "pos")))  # few pages
         return stage_input(links, f"{BELANJAKU.marketplace}_discovery", "url", run_id, "_o")
     return stage_input(links, f"{BELANJAKU.marketplace}_discovery", "url", run_id)
 

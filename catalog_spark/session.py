@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,15 +53,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A path under the shared folder that no earlier run of this process used."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new path under the shared folder; Spark's writers create it wherever that is."""
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
 def materialize(df):

@@ -20,8 +20,13 @@ _TEXT_FIELDS = ("name", "description", "url", "marketplace", "category_breadcrum
 
 
 def _members(line):
+    """Members of a line that is one JSON object and nothing else.
+
+    The parser stops after the first object, so the line is read as the only element of a list.
+    """
     text = strip_ws(line)
-    return F.when(text.startswith("{"), F.from_json(text, "map<string,string>"))
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.when(text.startswith("{") & (F.size(objects) == 1), objects[0])
 
 
 def _options(raw):
@@ -87,13 +92,13 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%d-%H%M%S")
 
 
-def write_feed(df: DataFrame, root: str, name: str, stamp: str, shards: int) -> str:
-    """Write product rows as UTF-8 JSON lines in ``shards`` files under
-    ``<root>/feeds/<name>/<stamp>/``; NULL members are written, not dropped."""
+def write_feed(df: DataFrame, root: str, name: str, stamp: str, shards: int | None = None) -> str:
+    """Write product rows as UTF-8 JSON lines under ``<root>/feeds/<name>/<stamp>/``, in
+    ``shards`` files or one per task; NULL members are written, not dropped."""
     path = f"{root.rstrip('/')}/feeds/{name}/{stamp}"
+    rows = df.select(*PRODUCT_COLUMNS)
     (
-        df.select(*PRODUCT_COLUMNS)
-        .repartition(shards)
+        (rows.repartition(shards) if shards else rows)
         .write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
@@ -102,7 +107,7 @@ def write_feed(df: DataFrame, root: str, name: str, stamp: str, shards: int) ->
     return path
 
 
-def export_product_feeds(df: DataFrame, root: str, stamp: str, shards: int,
+def export_product_feeds(df: DataFrame, root: str, stamp: str, shards: int | None,
                          marketplaces: list[str]) -> list[str]:
     """One feed folder per marketplace, ``<marketplace>_products/<stamp>``."""
     return [

@@ -19,10 +19,13 @@ from catalog_spark.operators import frontier as FR
 from catalog_spark.operators import layout as L
 from catalog_spark.operators import summary as S
 from catalog_spark.operators.listings import listed_urls
-from catalog_spark.schemas import PRODUCT_COLUMNS
+from catalog_spark.schemas import PRODUCT_COLUMNS, PRODUCT_DDL
+from catalog_spark.session import path_kind
 from catalog_spark.sources import feeds as FD
 from catalog_spark.sources.queue import PRODUCT_QUEUES
 
+#: Files of a micro-batch; one at a time would spend a large table's load on scheduling.
+MAX_FILES = 1000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,18 +41,16 @@ def use_disk_state(spark: SparkSession) -> None:
             pass
 
 
-def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> DataFrame:
     """A Parquet table or landing folder as a stream, with the schema of what is there.
 
     A path to a single table file streams that file out of its folder, through a glob
     filter on its name.
     """
-    import os
-
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path_kind(spark, path) == "file":
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -136,7 +137,7 @@ def stream_to_table(spark: SparkSession, stream: DataFrame, out: str, checkpoint
     return spark.read.parquet(out)
 
 
-def stream_products(spark: SparkSession, src: str, dst: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def stream_products(spark: SparkSession, src: str, dst: str, checkpoint: str, max_files: int = MAX_FILES) -> DataFrame:
     """Consume captures landing in ``src`` in batches of ``max_files`` files, append their
     19-field product rows to ``dst``, stop once the input has run dry, and return the
     stored rows. Rerunning with the same checkpoint adds only rows of new files."""
@@ -151,7 +152,7 @@ def stream_dedupe_urls(stream: DataFrame) -> DataFrame:
 
 
 def feed_load_with_quarantine(spark: SparkSession, src: str, products_out: str, rejects_out: str,
-                              checkpoint: str, max_files: int = 1) -> DataFrame:
+                              checkpoint: str, max_files: int = MAX_FILES) -> DataFrame:
     """Load feed lines landing in ``src`` into typed rows at ``products_out`` and
     unreadable lines into ``rejects_out``, until the input has run dry.
 
@@ -176,9 +177,10 @@ def feed_load_with_quarantine(spark: SparkSession, src: str, products_out: str,
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by :func:`feed_load_with_quarantine`, without the batch folder column."""
-    import os
+    """Rows written by :func:`feed_load_with_quarantine`, without the batch folder column.
 
-    if "://" not in path and not os.path.isdir(path):
-        return spark.createDataFrame([], "path string")
+    Before the first batch there are no rows, in the columns of loaded products.
+    """
+    if path_kind(spark, path) is None:
+        return spark.createDataFrame([], f"path string, line_no bigint, {PRODUCT_DDL}")
     return spark.read.parquet(path).drop("batch")

@@ -1540,20 +1540,18 @@ def sibling_coverage(folder):
     caps = captures(folder)
     run_of = {r["page_key"]: r["run_id"] for r in caps}
     wanted = {(run_of[pk], url) for pk, _, url in sibling_variant_requests(folder)}
-    latest = {}
+    statuses = defaultdict(set)
     for r in caps:
         if r["method"] == "GET" and r["marketplace"] == BL and r["stage"] == "products":
-            k = (r["run_id"], r["url"])
-            if k not in latest or r["seq"] > latest[k]["seq"]:
-                latest[k] = r
+            statuses[r["run_id"], r["url"]].add(r["status"])
     per = defaultdict(lambda: [0, 0, 0, 0])
     for run, url in wanted:
-        c = latest.get((run, url))
+        c = statuses.get((run, url))
         d = per[run]
         d[0] += 1
         if c is None:
             d[3] += 1
-        elif 200 <= c["status"] <= 299:
+        elif any(200 <= status <= 299 for status in c):
             d[1] += 1
         else:
             d[2] += 1

@@ -26,7 +26,7 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     Chunks have two lines at least, but for texts with one. A line includes its line feed.
     """
     ends = np.union1d(np.flatnonzero(data == 10) + 1, offsets[1:][np.diff(offsets) > 0])
-    starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
+    starts = np.concatenate(([0], ends))[:len(ends)].astype(np.int64)
     text = np.searchsorted(offsets, starts, "right") - 1
     feed = (ends > starts) & (data[ends - 1] == 10) if len(ends) else np.zeros(0, bool)
     lines = span_hashes(*prefix_sums(data), starts, ends - feed)

@@ -67,8 +67,9 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as planned, with its own columns."""
-    planned = plan_copies(docs, **options).where("copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("whole"))  # columns may share names with the plan's
+    planned = plan_copies(whole, **options).where("copies > 0")
+    return planned.select("whole", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("whole.*")
 
 
 def document_mix(spark, folder: str) -> DataFrame:

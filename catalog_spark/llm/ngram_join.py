@@ -72,6 +72,8 @@ _PARCEL = "part int, hot boolean, sets binary, sizes binary, counts binary, shin
 
 def _parcels(part: np.ndarray, hot: bool, sets, sizes, shingles, spread=None) -> Iterator[pa.RecordBatch]:
     """Pack one row per part from arrays with an element per shingle, grouped by set."""
+    if not len(part):
+        return
     order = np.argsort(part, kind="stable")
     part, sets, sizes, shingles = part[order], sets[order], sizes[order], shingles[order]
     spread = spread[order] if spread is not None else None

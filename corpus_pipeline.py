@@ -19,7 +19,10 @@ SURE = 0.6
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in one of the labelled languages, and fill in the language where it is missing."""
-    told = language.identify(docs, language.fit(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE))
+    model = language.fit(docs)
+    if not model.languages:  # without a single label there is nothing to go by
+        return docs
+    told = language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE))
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

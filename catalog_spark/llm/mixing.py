@@ -57,12 +57,13 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     have one of the added names are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
+    drawn = docs.withColumn("_draw", draw)  # before the join, which then needs no text of its own
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("copies", copies)
+    copies = F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("long")
+    return drawn.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies).drop("_source", "_draw")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

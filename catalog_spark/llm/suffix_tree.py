@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_spark.llm.word_counts import (FREQUENT, WordCounts, count_words, cover, cuts, looked_up, part_of,
-                                           text_tokens)
+from catalog_spark.llm.word_counts import (FREQUENT, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
+                                           packed_sums, part_of, text_sums, text_tokens)
 from catalog_spark.llm.words import mixed, text_slices
 
 #: Longest context in words.
@@ -113,19 +113,19 @@ def context_gains(contexts: list[np.ndarray], words: np.ndarray, chances: np.nda
     return np.log(ratio)
 
 
-def _gains(positions: DataFrame) -> DataFrame:
-    """Per text and part, the sum of the gains in log10 probability over the root."""
+def _gains(positions: DataFrame, parts: int) -> DataFrame:
+    """Packed sums, for each text and part, of the gains in log10 probability over the root."""
     def run(table: pa.Table) -> pa.Table:
         x = {n: np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in _FIELDS}
         owner = np.repeat(np.arange(len(x["rows"])), x["sizes"])
         contexts = [x["heads"], *(mixed(x["heads"]) + x[n] for n in ("longer", "longest"))]
         gains = context_gains(contexts[:DEPTH], x["words"].astype(np.uint64), x["chances"].astype(float),
                               x["learns"][owner].astype(float))
-        score = np.bincount(owner, gains, len(x["rows"])) / math.log(10)
-        some = score != 0
-        return pa.table({"row": x["rows"][some], "score": score[some]})
+        sums = np.zeros(len(x["rows"]), SUMS)
+        sums["row"], sums["gain"] = x["rows"], np.bincount(owner, gains, len(sums)) / math.log(10)
+        return packed_sums(parts, sums=sums[sums["gain"] != 0])
 
-    return positions.groupBy("part").applyInArrow(run, "row long, score double")
+    return positions.groupBy("part").applyInArrow(run, PACKED)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,15 +142,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = count_words(rows.where("learns"), 1 + size // PART_BYTES)
     whole = math.log10(counts.tokens + counts.distinct + 1)
-    gains = _gains(_positions(rows, counts))
-    sums = cover(rows, counts).unionByName(gains, allowMissingColumns=True)
-    each = sums.groupBy("row").agg(F.max("row_key").alias(key), F.sum("copies").alias("copies"), *(
-        F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_sum", "score")))
-    base = F.col("log_sum") / F.col("copies") - F.col("n_tokens") / F.col("copies") * whole
-    return each.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        key, *((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
-        F.lit(counts.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.coalesce("score", F.lit(0.0)) / F.col("copies")).alias("score"))
+    each = text_sums(cover(rows, counts).unionByName(_gains(_positions(rows, counts), counts.parts)))
+    base = F.col("log_sum") - F.col("n_tokens") * whole
+    return each.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        F.col("row_key").alias(key), "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
 
 def text_scores(spark, folder: str) -> DataFrame:

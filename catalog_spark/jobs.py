@@ -18,11 +18,13 @@ from catalog_spark.operators import frontier as FR
 from catalog_spark.operators import layout as L
 from catalog_spark.operators import listings as LS
 from catalog_spark.operators import lookups as LK
+from catalog_spark.operators import market as M
 from catalog_spark.operators import pagestate as PS
 from catalog_spark.operators import reports as R
 from catalog_spark.operators import summary as S
 from catalog_spark.plans import discovery as D
 from catalog_spark.plans import catalog as CAT
+from catalog_spark.plans import crawls as CR
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, PROFILES
 from catalog_spark.session import materialize, new_output_dir
 from catalog_spark.sources import feeds as FD
@@ -495,3 +497,38 @@ def band_plan_drift(spark: SparkSession, folder: str) -> DataFrame:
 def sibling_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, sibling variants the first-hop summaries imply versus those captured."""
     return R.sibling_coverage(T.captures(spark, folder))
+
+
+def feed_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and product field, how many lines fill it and how many values the load loses."""
+    return FD.field_coverage(T.feed_lines(spark, folder))
+
+
+def category_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, shops, median price and sales at every level of the category paths."""
+    return M.category_market_report(T.captures(spark, folder))
+
+
+def match_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each listed pasarnusa product, the most similarly named belanjaku product and the price gap."""
+    return M.match_offers(T.captures(spark, folder))
+
+
+# Crawl runs -------------------------------------------------------------------------------
+
+def seed_crawl_run(spark: SparkSession, folder: str, run_id: str = "next", stage_root: str | None = None,
+                   seeds_csv: str | None = None) -> DataFrame:
+    """Fill the discovery queues of a new run from category pages and seeds; ``seeds_csv`` names
+    a one-column list with a header line that takes the place of the seed table."""
+    seeds = SD.read_seeds(spark, seeds_csv) if seeds_csv else T.category_seeds(spark, folder)
+    return CR.seed_crawl_run(T.category_pages(spark, folder), seeds, run_id, stage_root or new_output_dir(spark, "stages"))
+
+
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that appeared in or vanished from a category between successive complete crawls."""
+    return CR.listing_changes(T.captures(spark, folder))
+
+
+def trace_discovered_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each discovered product with its number of lookups and the step at which it was lost."""
+    return CR.trace_discovered_products(T.captures(spark, folder), T.queue_entries(spark, folder))

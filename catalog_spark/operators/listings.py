@@ -140,7 +140,7 @@ def listed_entities(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)) ->
     """One row per listed product of pasarnusa listing pages, in page order.
 
     Each ``products[].id`` is looked up inside the same row's state map, so no join is
-    needed. Returns ``keep`` plus ``pos`` (1-based), ``url`` and ``price_text``; ids without
+    needed. Returns ``keep`` plus ``pos`` (1-based), ``url``, ``name`` and ``price_text``; ids without
     an entry give NULL ``url``.
     """
     m = state_map("body")
@@ -150,7 +150,7 @@ def listed_entities(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)) ->
     rows = staged.select(*keep, "m", F.posexplode(search_products(F.col("m"))).alias("p0", "ref"))
     ents = rows.select(*keep, "p0", entity(F.col("m"), F.col("ref.id")).alias("ent"))
     return ents.select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
-                       F.col("ent.url").alias("url"), F.col("ent.price").alias("price_text"))
+                       F.col("ent.url").alias("url"), F.col("ent.name").alias("name"), F.col("ent.price").alias("price_text"))
 
 
 def listed_count_from_state(body: Column | str = "body") -> Column:
@@ -176,14 +176,14 @@ def summary_url(formatted_id: Column, item_sku: Column) -> Column:
 
 def listed_json_products(pages: DataFrame, keep: tuple[str, ...] = ("page_key",)) -> DataFrame:
     """One row per ``data.products[]`` element of belanjaku listings that are valid JSON:
-    ``keep`` plus ``pos``, ``url``, ``formatted_id`` and ``min_price``."""
+    ``keep`` plus ``pos``, ``url``, ``formatted_id``, ``name`` and ``min_price``."""
     d = listing_doc()
     products = F.when(d["_bad"].isNull(), d["data"]["products"])
     return (
         pages.select(*keep, F.posexplode(products).alias("p0", "p"))
         .select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
                 summary_url(F.col("p.formattedId"), F.col("p.itemSku")).alias("url"),
-                F.col("p.formattedId").alias("formatted_id"),
+                F.col("p.formattedId").alias("formatted_id"), F.col("p.name").alias("name"),
                 F.col("p.price.minPrice").alias("min_price"))
     )
 

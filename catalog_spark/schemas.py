@@ -76,14 +76,14 @@ SUMMARY_DOC = (
 # One belanjaku search listing page.
 LISTING_DOC = (
     "data struct<paging:struct<total_item:string,total_page:string>,"
-    "products:array<struct<formattedId:string,itemSku:string,"
+    "products:array<struct<formattedId:string,itemSku:string,name:string,"
     "price:struct<minPrice:string>>>>"
 )
 
 # Entities of a pasarnusa page state that the walks read.
 STATE_IDS = "array<struct<id:string>>"
 STATE_ENTITY = (
-    "url string, price string, child array<struct<id:string>>, "
+    "url string, name string, price string, child array<struct<id:string>>, "
     "categories array<struct<id:string>>, products array<struct<id:string>>"
 )
 

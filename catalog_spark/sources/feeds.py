@@ -50,7 +50,11 @@ def parse_feed_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no
     member of the same name. Integers come from JSON integers or text holding one, rating
     from any number; other values are NULL. Text stays exactly as written.
     """
-    m = F.col("_m")
+    return present(lines, keep, _members("line"), "_m").select(*keep, *_product_columns(F.col("_m")))
+
+
+def _product_columns(m):
+    """The 19 typed product columns from the members of a line."""
     cols = []
     for name in PRODUCT_COLUMNS:
         raw = m[name]
@@ -65,7 +69,35 @@ def parse_feed_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no
         else:
             c = raw
         cols.append(c.cast(PRODUCT_SCHEMA[name].dataType).alias(name))
-    return present(lines, keep, _members("line"), "_m").select(*keep, *cols)
+    return cols
+
+
+def field_coverage(lines: DataFrame) -> DataFrame:
+    """Per feed and product field: ``(marketplace, stamp, field, n_lines, n_filled, n_lost)``.
+
+    A value is filled unless it is NULL, an empty list or blank text. It is lost if the line
+    has a member for a number column that the load can't read. Every field has a row in every
+    feed with a readable line, so a field that a site stopped filling shows up as 0.
+    """
+    def filled(name):
+        kind = PRODUCT_SCHEMA[name].dataType.typeName()
+        has = {"array": F.size(name) > 0, "string": F.col(name).rlike(r"(?U)\S")}.get(kind, F.lit(True))
+        return F.count_if(F.col(name).isNotNull() & has)
+
+    def lost(name):
+        number = name in _INT_FIELDS or name == "rating"
+        return F.count_if(F.col("_m")[name].isNotNull() & F.col(name).isNull()) if number else F.lit(0).cast("bigint")
+
+    rows = present(lines, ("path",), _members("line"), "_m").select("path", "_m", *_product_columns(F.col("_m")))
+    feed = F.regexp_replace(F.element_at(F.split("path", "/"), 2), "_products$", "")
+    return (
+        rows.groupBy(feed.alias("feed"), feed_stamp(F.col("path")).alias("stamp"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.array(*(
+            F.struct(F.lit(c).alias("field"), filled(c).alias("n_filled"), lost(c).alias("n_lost"))
+            for c in PRODUCT_COLUMNS)).alias("fields"))
+        .select(F.col("feed").alias("marketplace"), "stamp", "n_lines", F.explode("fields").alias("f"))
+        .select("marketplace", "stamp", "f.field", "n_lines", "f.n_filled", "f.n_lost")
+    )
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:

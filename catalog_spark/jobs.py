@@ -349,9 +349,12 @@ def pasarnusa_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def belanjaku_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Product rows of each belanjaku run: band walk, summaries and one hop of siblings, distinct by
-    URL. The rows are also written as a feed and to the product table."""
-    return _published(spark, CAT.belanjaku_catalog(T.captures(spark, folder), T.queue_entries(spark, folder)))
+    """Product rows of each belanjaku run: queued, seeded and linked categories, band walk, summaries
+    and one hop of siblings, distinct by URL. The rows are also written as a feed and to the product table."""
+    caps = T.captures(spark, folder)
+    entries = T.queue_entries(spark, folder).select("seq", "queue", "run_id", "value").unionByName(
+        CAT.category_entries(caps, T.category_pages(spark, folder), T.category_seeds(spark, folder)))
+    return _published(spark, CAT.belanjaku_catalog(caps, entries))
 
 
 def _published(spark: SparkSession, products: DataFrame) -> DataFrame:
@@ -365,8 +368,14 @@ def _published(spark: SparkSession, products: DataFrame) -> DataFrame:
 # Feeds ---------------------------------------------------------------------------------------
 
 def load_product_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed 19-field product rows of every feed line that is one JSON object."""
-    return FD.parse_feed_lines(T.feed_lines(spark, folder))
+    """Typed 19-field product rows of every feed line that is one JSON object. They are also stored
+    as the product table, with the lines that can't be read in a table of rejects beside it."""
+    lines = T.feed_lines(spark, folder)
+    rows = materialize(FD.parse_feed_lines(lines))
+    out = new_output_dir(spark, "feed-load")
+    FD.append_products(rows, f"{out}/products")
+    FD.feed_rejects(lines).write.parquet(f"{out}/rejects")
+    return rows
 
 
 def feed_reject_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,9 +383,18 @@ def feed_reject_lines(spark: SparkSession, folder: str) -> DataFrame:
     return FD.feed_rejects(T.feed_lines(spark, folder))
 
 
-def latest_product_per_url(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalogue: per marketplace and product URL, the row of the newest feed."""
-    return FD.latest_per_url(FD.parse_feed_lines(T.feed_lines(spark, folder)))
+def latest_product_per_url(spark: SparkSession, folder: str, earlier: str | None = None) -> DataFrame:
+    """The current catalogue: per marketplace and product URL, the row of the newest feed.
+
+    It is stored as a table of its own and read back; ``earlier`` names the table of a former
+    load, whose rows stay unless a newer one replaces them.
+    """
+    latest = FD.latest_per_url(FD.parse_feed_lines(T.feed_lines(spark, folder)))
+    if earlier:
+        latest = FD.merge_current(spark.read.parquet(earlier), latest)
+    path = new_output_dir(spark, "current-products")
+    latest.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def export_product_feed(spark: SparkSession, folder: str, shards: int | None = None) -> DataFrame:
@@ -481,7 +499,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per marketplace and shop, the size, price range and stock of its captured catalogue."""
-    return R.shop_catalog_summary(CAT.union_products(T.captures(spark, folder)))
+    return R.shop_catalog_summary(CAT.latest_rows(T.captures(spark, folder), ("shop_domain", "price", "stock")))
 
 
 def band_plan_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,12 +237,12 @@ def product_price_history(rows: DataFrame) -> DataFrame:
 
 
 def shop_catalog_summary(products: DataFrame) -> DataFrame:
-    """Per (marketplace, shop_domain): product rows, distinct product URLs, price range and
-    mean, and total stock. A dominant shop is combined on the map side before the shuffle."""
+    """Per (marketplace, shop_domain): products, price range and mean, and total stock, from one
+    row per product URL. A dominant shop is combined on the map side before the shuffle."""
     return (
         products.where(F.col("shop_domain").isNotNull())
         .groupBy("marketplace", "shop_domain")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("url").alias("n_products"),
+        .agg(F.count(F.lit(1)).alias("n_products"),
              F.min("price").alias("min_price"), F.max("price").alias("max_price"),
              F.avg("price").alias("mean_price"), F.sum("stock").alias("total_stock"))
     )

@@ -63,6 +63,33 @@ def union_products(captures: DataFrame) -> DataFrame:
     return pn.unionByName(bl)
 
 
+def latest_rows(captures: DataFrame, fields: tuple[str, ...] = tuple(PRODUCT_COLUMNS)) -> DataFrame:
+    """``marketplace``, ``url`` and ``fields`` of the latest captured row of each product URL."""
+    order = ("seq", "page_key", "pos", "child_pos")
+    pn = L.layout_product_rows(L.layout_documents(captures), order[:3])
+    bl = S.summary_product_rows(captures, order[:2]).withColumns({"pos": F.lit(1), "child_pos": F.lit(1)})
+    return (
+        pn.unionByName(bl).where(F.col("url").isNotNull())
+        .groupBy("marketplace", "url").agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("r"))
+        .select("marketplace", "url", *(F.col("r")[f].alias(f) for f in fields if f not in ("marketplace", "url")))
+    )
+
+
+def category_entries(captures: DataFrame, category_pages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Discovery queue entries of belanjaku runs from the seed list and the links of category
+    pages: ``(seq, queue, run_id, value)``. A run gets those whose listings it has asked for."""
+    from catalog_spark.operators.categories import category_keys, category_links
+    from catalog_spark.operators.listings import band_of_url, discovery_captures
+    from catalog_spark.sources.seeds import load_category_seeds
+
+    urls = category_links(category_pages).select("url").unionByName(load_category_seeds(seeds).select("url"))
+    asked = discovery_captures(captures).where(F.col("marketplace") == BELANJAKU.marketplace).select(
+        "run_id", band_of_url()[0]).distinct()
+    return category_keys(urls.distinct(), BELANJAKU.marketplace).join(asked, "category").select(
+        F.monotonically_increasing_id().alias("seq"), F.lit(Q.BELANJAKU_DISCOVERY).alias("queue"), "run_id",
+        F.col("url").alias("value"))
+
+
 def leaf_seed_entries(captures: DataFrame, category_pages: DataFrame) -> DataFrame:
     """Discovery queue entries built from category trees: for each run with pasarnusa
     discovery captures, the leaf slugs of the latest category page fetched before the

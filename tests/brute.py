@@ -1371,7 +1371,9 @@ def product_price_history(folder):
     return out
 
 
-def union_products(folder):
+def ordered_products(folder):
+    """Product rows, each after what tells the latest row of a URL."""
+    seqs = {r["page_key"]: r["seq"] for r in captures(folder)}
     out = []
     for r, i, lay in layouts(folder):
         p = parent(lay)
@@ -1383,15 +1385,15 @@ def union_products(folder):
             var = comp(lay, "new_variant_options")
             if not isinstance(var, _Obj):
                 continue
-            for ch in var.get("children") or []:
+            for j, ch in enumerate(var.get("children") or [], 1):
                 if ch.get("productURL") is None:
                     continue
                 pic, st = ch.get("picture"), ch.get("stock")
-                out.append(dict(base, name=ch.get("productName"), url=ch.get("productURL"),
+                out.append(((r["seq"], r["page_key"], i, j), dict(base, name=ch.get("productName"), url=ch.get("productURL"),
                                 price=trunc_of(ch.get("price")), strike_price=price_text(ch.get("slashPriceFmt")),
                                 stock=trunc_of(st.get("stock")) if isinstance(st, _Obj) else None,
                                 image_urls=[pic.get("urlOriginal")] if isinstance(pic, _Obj) else None,
-                                options=options_of(var, ch.get("optionID"))))
+                                options=options_of(var, ch.get("optionID")))))
         else:
             url = (lay.get("basicInfo") or _Obj()).get("url")
             if url is None:
@@ -1399,9 +1401,9 @@ def union_products(folder):
             c = comp(lay, "product_content") or _Obj()
             pr = c.get("price") if isinstance(c.get("price"), _Obj) else _Obj()
             st = c.get("stock") if isinstance(c.get("stock"), _Obj) else _Obj()
-            out.append(dict(base, name=c.get("name"), url=url, price=trunc_of(pr.get("value")),
+            out.append(((r["seq"], r["page_key"], i, 1), dict(base, name=c.get("name"), url=url, price=trunc_of(pr.get("value")),
                             strike_price=price_text(pr.get("slashPriceFmt")), stock=trunc_of(st.get("value")),
-                            image_urls=p["image_urls"], options=[]))
+                            image_urls=p["image_urls"], options=[])))
     sel = {pk: o for pk, o in selected_options(folder)}
     names = ["page_key", "name", "url", "brand", "price", "strike_price", "stock", "weight", "shop_name",
              "shop_domain", "category_breadcrumb", "categories", "image_urls", "rating", "review_count",
@@ -1409,21 +1411,27 @@ def union_products(folder):
     for row in summary_rows(folder):
         d = dict(zip(names, row))
         d.update(description=None, marketplace=BL, options=sel[d["page_key"]])
-        out.append(d)
-    return [tuple(d[f] for f in PRODUCT_FIELDS) for d in out]
+        out.append(((seqs[d["page_key"]], d["page_key"], 1, 1), d))
+    return out
+
+
+def union_products(folder):
+    return [tuple(d[f] for f in PRODUCT_FIELDS) for _, d in ordered_products(folder)]
 
 
 def shop_catalog_summary(folder):
-    g = defaultdict(list)
-    for row in union_products(folder):
-        d = dict(zip(PRODUCT_FIELDS, row))
+    g, latest = defaultdict(list), {}
+    for _, d in sorted(ordered_products(folder), key=lambda x: x[0]):
+        if d["url"] is not None:
+            latest[(d["marketplace"], d["url"])] = d
+    for d in latest.values():
         if d["shop_domain"] is not None:
             g[(d["marketplace"], d["shop_domain"])].append(d)
     out = []
     for k, ds in g.items():
         prices = [d["price"] for d in ds if d["price"] is not None]
         stocks = [d["stock"] for d in ds if d["stock"] is not None]
-        out.append((*k, len(ds), len({d["url"] for d in ds if d["url"] is not None}),
+        out.append((*k, len(ds),
                     min(prices) if prices else None, max(prices) if prices else None,
                     sum(prices) / len(prices) if prices else None, sum(stocks) if stocks else None))
     return out

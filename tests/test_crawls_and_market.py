@@ -48,3 +48,13 @@ def test_field_coverage_counts_blank_and_unreadable_values(spark):
     got = {r.field: (r.marketplace, r.n_lines, r.n_filled, r.n_lost) for r in feeds.field_coverage(df).collect()}
     assert len(got) == 19 and got["name"] == got["name"][:2] + (1, 0) and got["price"] == ("shop", 2, 2, 0)
     assert got["stock"] == ("shop", 2, 0, 1) and got["image_urls"] == ("shop", 2, 0, 0)
+
+
+def test_earlier_products_stay_until_a_newer_row_replaces_them(spark, data_dir, tmp_path):
+    folder, earlier = os.path.join(data_dir, "sf0.001"), str(tmp_path / "earlier")
+    now = jobs.latest_product_per_url(spark, folder)
+    one = now.limit(1).collect()[0]
+    made_up = [("m", "gone", "20000101-000000", "p", 1, "n", 1, 1), (one.marketplace, one.url, "20000101-000000", "p", 1, "old", 1, 1)]
+    spark.createDataFrame(made_up, now.schema).write.parquet(earlier)
+    merged = {tuple(r) for r in jobs.latest_product_per_url(spark, folder, earlier).collect()}
+    assert merged == {tuple(r) for r in now.collect()} | {made_up[0]}

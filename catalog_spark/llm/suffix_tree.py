@@ -8,28 +8,30 @@ frequencies at the root.
 
 Each subtree lives where the words before it are gathered: all positions that follow a word
 travel to that word's part in packed arrays, in training and in scoring alike, so the tree has
-no bound and is never sent around. The subtrees of words that make up a fixed share of the
-corpus would be both the largest and the least telling; words after those are scored at the
-root.
+no bound and is never sent around. Words with more followers than one part should take are
+spread by the last two words instead. How often each word follows them is counted first, and
+every part is told the counts that its positions need, as it is told those of infrequent words.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_spark.llm.word_counts import (FREQUENT, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
-                                           packed_sums, part_of, text_sums, text_tokens)
+from catalog_spark.llm.word_counts import (END, FREQUENT, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
+                                           packed_sums, part_of, summed, text_sums, text_tokens)
 from catalog_spark.llm.words import mixed, text_slices
+from catalog_spark.session import materialize
 
 #: Longest context in words.
 DEPTH = 3
-#: Words with fewer occurrences than this, or than the frequent share, head a subtree.
-RARE = 100
+#: Words with at least this many followers are spread over parts.
+GATHERED = 500_000
 #: Gain in natural log-likelihood that a kept context needs.
 GAIN = 3.0
 #: Weight of the shorter context's distribution, in observations.
@@ -37,28 +39,78 @@ PRIOR = 50.0
 #: Positions that a task holds before it hands them on.
 HELD = 500_000
 #: Bytes of text for each part.
-PART_BYTES = 1 << 25
-_FIELDS = (("heads", np.uint64), ("longer", np.uint32), ("longest", np.uint32), ("words", np.uint32),
-           ("chances", np.float32), ("rows", np.int64), ("sizes", np.uint32), ("learns", np.uint8))
+PART_BYTES = 1 << 23
+#: Positions by last word and word. A word is its place among the frequent ones, or else the next of ``others``; the two
+#: before the last are such places or hashes; ``texts`` are places in ``rows``.
+_FIELDS = (("heads", np.uint64), ("older", np.uint32), ("oldest", np.uint32), ("words", np.uint32), ("others", np.uint64),
+           ("texts", np.uint32), ("rows", np.int64), ("learns", np.uint8))
+_WANTED = (("heads", np.uint64), ("words", np.uint64), ("askers", np.int32), ("times", np.int64))
+_TOLD = (("keys", np.uint64), ("times", np.int64), ("counts", np.int64))
 
 
-def _positions(docs: DataFrame, counts: WordCounts) -> DataFrame:
-    """Every position after a word that heads a subtree, packed by the part of that word."""
-    parts, table, table_counts = counts.parts, counts.frequent, counts.frequent_counts
-    rare = max(RARE, FREQUENT * counts.tokens)
-    whole = counts.tokens + counts.distinct + 1
-    unknown = (FREQUENT * counts.tokens + 1) / whole  # no less than the chance of any word that isn't frequent
+class Spread(NamedTuple):
+    """Words whose followers are spread over parts, in order, and their training counts."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def _binary(fields) -> str:
+    return "part int, " + ", ".join(f"{n} binary" for n, _ in fields)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The length and the compressed bytes of an array, first bytes of all values first."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind) -> np.ndarray:
+    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).reshape(-1).view(kind)
+
+
+def _joined(table: pa.Table, fields) -> dict[str, np.ndarray]:
+    return {n: np.concatenate([np.zeros(0, t), *(_unpacked(x.as_py(), t) for x in table.column(n))]) for n, t in fields}
+
+
+def _followers(column: pa.Array, parts: int, spread: Spread):
+    """Yield the text, part, last three words, latest first, and word of every position after a word."""
+    for at, data, offsets in text_slices(column):
+        tokens, bounds = text_tokens(data, offsets)
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        before = np.flatnonzero(owner[1:] == owner[:-1])
+        padded = np.concatenate((np.full(2, END), tokens))
+        heads, older = tokens[before], padded[before + 1]  # the end of the text before stands for the start
+        oldest = np.where(before == bounds[owner[before]], 0, padded[before])
+        wide = looked_up(heads, *spread) > 0
+        part = part_of(np.where(wide, mixed(heads + mixed(older)), heads), parts)
+        yield owner[before] + at, part, heads, older, oldest, tokens[before + 1]
+
+
+def _positions(docs: DataFrame, parts: int, frequent: np.ndarray, spread: Spread) -> DataFrame:
+    """Every position after a word, packed by part."""
+    places = np.arange(1, len(frequent) + 1)
+
+    def coded(words):
+        place = looked_up(words, frequent, places)
+        return np.where(place > 0, place, words | np.uint64(1 << 31)).astype(np.uint32)
 
     def sent(held):
-        part, *columns = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(part, kind="stable")
-        part, rows, learns = part[order], columns[5][order], columns[6][order]
-        columns = [x[order] for x in columns[:5]]
+        part, heads, older, oldest, words, rows, learns = (np.concatenate(x) for x in zip(*held))
+        first = np.ones(len(rows), bool)
+        first[1:] = (rows[1:] != rows[:-1]) | (learns[1:] != learns[:-1])
+        text, rows, learns = np.cumsum(first) - 1, rows[first], learns[first]
+        order = np.lexsort((words, heads, part))
+        part, heads, older, oldest, words, text = (x[order] for x in (part, heads, coded(older), coded(oldest), words, text))
+        place = looked_up(words, frequent, places).astype(np.uint32)
         out = []
         for lo, hi in cuts(part):
-            starts = np.array([x for x, _ in cuts(rows[lo:hi])])
-            out.append((int(part[lo]), *(x[lo:hi].tobytes() for x in columns), rows[lo:hi][starts].tobytes(),
-                        np.diff(np.append(starts, hi - lo)).astype(np.uint32).tobytes(), learns[lo:hi][starts].tobytes()))
+            own, at = np.unique(text[lo:hi], return_inverse=True)
+            columns = (heads[lo:hi], older[lo:hi], oldest[lo:hi], place[lo:hi], words[lo:hi][place[lo:hi] == 0],
+                       at.astype(np.uint32), rows[own], learns[own])
+            out.append((int(part[lo]), *map(_packed, columns)))
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 8)],
                                           ["part", *(n for n, _ in _FIELDS)])
 
@@ -66,75 +118,153 @@ def _positions(docs: DataFrame, counts: WordCounts) -> DataFrame:
         held, n = [], 0
         for batch in batches:
             ids, learns = batch.column("row").to_numpy(), batch.column("learns").to_numpy(zero_copy_only=False)
-            for at, data, offsets in text_slices(batch.column("text")):
-                tokens, bounds = text_tokens(data, offsets)
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) + at
-                found = looked_up(tokens, table, table_counts)
-                before = np.flatnonzero((found[:-1] < rare) & (owner[1:] == owner[:-1]))
-                if len(before):
-                    older = np.concatenate((np.zeros(2, np.uint64), tokens))[before + 1]  # may end the text before
-                    oldest = np.concatenate((np.zeros(2, np.uint64), tokens))[before]
-                    first = before == bounds[owner[before] - at]
-                    oldest = np.where(first, 0, oldest)
-                    after = before + 1
-                    chance = np.where(found[after] > 0, (found[after] + 1) / whole, unknown)
-                    longer = mixed(older)
-                    held.append((part_of(tokens[before], parts), tokens[before], longer.astype(np.uint32),
-                                 mixed(longer + oldest).astype(np.uint32), tokens[after].astype(np.uint32),
-                                 chance.astype(np.float32), ids[owner[before]], learns[owner[before]].astype(np.uint8)))
-                    n += len(before)
+            for owner, part, *columns in _followers(batch.column("text"), parts, spread):
+                if len(owner):
+                    held.append((part, *columns, ids[owner], learns[owner].astype(np.uint8)))
+                    n += len(owner)
                 if n >= HELD:
                     yield sent(held)
                     held, n = [], 0
         if held:
             yield sent(held)
 
-    return docs.select("row", "text", "learns").mapInArrow(
-        scan, "part int, " + ", ".join(f"{n} binary" for n, _ in _FIELDS))
+    return docs.select("row", "text", "learns").mapInArrow(scan, _binary(_FIELDS))
+
+
+def _refined(times, total, chances, ratio, left_out, learns) -> tuple[np.ndarray, np.ndarray]:
+    """Likelihood ratios to the root in a context, from those in the shorter one: with all words, and with each left out."""
+    return ((times / chances + PRIOR * ratio) / (total + PRIOR),
+            np.where(learns > 0, (np.maximum(times - 1, 0) / chances + PRIOR * left_out) / (np.maximum(total - 1, 0) + PRIOR), 1))
 
 
-def context_gains(contexts: list[np.ndarray], words: np.ndarray, chances: np.ndarray, learns: np.ndarray) -> np.ndarray:
+def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
+    """What each part has to know: counts of infrequent words, and how often a word follows a spread one.
+
+    The rows of part -1 have the gains of the spread words as contexts, to be added up.
+    """
+    parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
+    whole = counts.tokens + counts.distinct + 1
+    common = FREQUENT * counts.tokens  # no less than the count of any word that is not frequent
+
+    def sent(held):
+        heads, words, askers, times = (np.concatenate(x) for x in zip(*held))
+        _, first, which = np.unique(mixed(mixed(heads) + words) + askers.astype(np.uint64), return_index=True, return_inverse=True)
+        heads, words, askers, times = heads[first], words[first], askers[first], np.bincount(which, times).astype(np.int64)
+        part = part_of(np.where(looked_up(words, frequent, frequent_counts) > 0, mixed(heads + words), words), parts)
+        order = np.argsort(part, kind="stable")
+        part, columns = part[order], [x[order] for x in (heads, words, askers, times)]
+        out = [(int(part[lo]), *(_packed(x[lo:hi]) for x in columns)) for lo, hi in cuts(part)]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 4)],
+                                          ["part", *(n for n, _ in _WANTED)])
+
+    def scan(batches):
+        held, n = [], 0
+        for batch in batches:
+            learns = batch.column("learns").to_numpy(zero_copy_only=False)
+            for owner, part, heads, _, _, words in _followers(batch.column("text"), parts, spread):
+                wide = looked_up(heads, *spread) > 0
+                some = np.flatnonzero(wide | (looked_up(words, frequent, frequent_counts) == 0))
+                if len(some):
+                    held.append((np.where(wide, heads, 0)[some], words[some], part[some], learns[owner[some]].astype(np.int64)))
+                    n += len(some)
+                if n >= HELD:
+                    yield sent(held)
+                    held, n = [], 0
+        if held:
+            yield sent(held)
+
+    def answer(wanted: pa.Table, table: pa.Table) -> pa.Table:
+        x = _joined(wanted, _WANTED)
+        keys, first, which = np.unique(mixed(x["heads"]) + x["words"], return_index=True, return_inverse=True)
+        heads, times = x["heads"][first], np.bincount(which, x["times"], len(keys)).astype(np.int64)
+        found = looked_up(x["words"][first], frequent, frequent_counts)
+        found = np.where(found > 0, found, common)
+        left_out = _refined(times, looked_up(heads, *spread), (found + 1) / whole, 1, 1, times)[1]
+        wide = heads > 0
+        contexts, gains = summed(heads[wide], (times * np.log(left_out))[wide])
+        order = np.lexsort((which, x["askers"]))
+        askers, which = x["askers"][order], which[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (askers[1:] != askers[:-1]) | (which[1:] != which[:-1])
+        askers, which = askers[new], which[new]
+        out = [(-1, b"", b"", b"", contexts.view(np.int64), gains)]
+        out += [(int(askers[lo]), *(_packed(c[which[lo:hi]]) for c in (keys, times, found.astype(np.int64))), [], []) for lo, hi in cuts(askers)]
+        kinds = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.float64())]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", *(n for n, _ in _TOLD), "contexts", "gains"])
+
+    wanted = docs.select("text", "learns").mapInArrow(scan, _binary(_WANTED))
+    return materialize(wanted.groupBy("part").cogroup(counts.table.groupBy("part")).applyInArrow(
+        answer, _binary(_TOLD) + ", contexts array<long>, gains array<double>"))
+
+
+def context_gains(contexts: list[np.ndarray], words: np.ndarray, chances: np.ndarray, learns: np.ndarray,
+                  settled: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Natural log of how much likelier each word is in its longest kept context than at the root.
 
     ``contexts`` has the contexts of every position, shorter ones first; ``chances`` the
-    probabilities of the words at the root; ``learns`` is 1 for training positions.
+    probabilities of the words at the root; ``learns`` is 1 for training positions. ``settled``
+    tells at which positions the first context is reckoned already, and both ratios there.
     """
     ratio = left_out = np.ones(len(words))
-    for context in contexts:
+    for level, context in enumerate(contexts):
         _, state = np.unique(context, return_inverse=True)
         _, pair = np.unique(mixed(context) + words, return_inverse=True)
         total, times = np.bincount(state, learns)[state], np.bincount(pair, learns)[pair]
-        new = (times / chances + PRIOR * ratio) / (total + PRIOR)
-        new_left_out = np.where(learns > 0, (np.maximum(times - 1, 0) / chances + PRIOR * left_out)
-                                / (np.maximum(total - 1, 0) + PRIOR), 1)
+        new, new_left_out = _refined(times, total, chances, ratio, left_out, learns)
         gain = np.bincount(state, np.where(learns > 0, np.log(new_left_out / left_out), 0))
         kept = gain[state] >= GAIN
         ratio, left_out = np.where(kept, new, ratio), np.where(kept, new_left_out, left_out)
+        if settled and not level:
+            ratio, left_out = np.where(settled[0], settled[1], ratio), np.where(settled[0], settled[2], left_out)
     return np.log(ratio)
 
 
-def _gains(positions: DataFrame, parts: int) -> DataFrame:
+def _gains(docs: DataFrame, counts: WordCounts, gathered: int) -> DataFrame:
     """Packed sums, for each text and part, of the gains in log10 probability over the root."""
-    def run(table: pa.Table) -> pa.Table:
-        x = {n: np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in _FIELDS}
-        owner = np.repeat(np.arange(len(x["rows"])), x["sizes"])
-        contexts = [x["heads"], *(mixed(x["heads"]) + x[n] for n in ("longer", "longest"))]
-        gains = context_gains(contexts[:DEPTH], x["words"].astype(np.uint64), x["chances"].astype(float),
-                              x["learns"][owner].astype(float))
+    parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
+    whole = counts.tokens + counts.distinct + 1
+    common = FREQUENT * counts.tokens  # no less than the count of any word that is not frequent
+    wide = (frequent_counts >= gathered) & (frequent != END)
+    spread = Spread(frequent[wide], frequent_counts[wide])
+    told = _told(docs, counts, spread)
+    gains = told.where("part < 0").select(F.explode(F.arrays_zip("contexts", "gains")).alias("x")).groupBy("x.contexts").agg(
+        F.sum("x.gains").alias("gain")).where(F.col("gain") >= GAIN).select("contexts").toPandas()
+    kept = np.sort(gains["contexts"].to_numpy(np.int64).view(np.uint64))
+
+    def run(table: pa.Table, told: pa.Table) -> pa.Table:
+        x, known = _joined(table, _FIELDS), _joined(told, _TOLD)
+        order = np.argsort(known["keys"])
+        keys, times, found = (known[n][order] for n, _ in _TOLD)
+        texts, sizes = (np.array([int.from_bytes(p.as_py()[:8], "little") for p in table.column(n)], int) for n in ("rows", "heads"))
+        owner = np.repeat(np.cumsum(texts) - texts, sizes) + x["texts"]
+        words, count = np.append(np.uint64(0), frequent)[x["words"]], np.append(0, frequent_counts)[x["words"]]
+        words[x["words"] == 0] = x["others"]
+        learns = x["learns"][owner].astype(float)
+        total = looked_up(x["heads"], *spread)
+        key = mixed(np.where(total > 0, x["heads"], 0)) + words
+        chances = (np.where(count > 0, count, common) + 1) / whole
+        first = _refined(looked_up(key, keys, times), total, chances, 1, 1, learns)
+        tells = looked_up(x["heads"], kept, np.ones(len(kept), np.int64)) > 0
+        longer = mixed(mixed(x["heads"]) + x["older"])
+        contexts = [x["heads"], longer, mixed(longer + x["oldest"])]
+        gains = context_gains(contexts[:DEPTH], words, chances, learns, (total > 0, *(np.where(tells, r, 1) for r in first)))
         sums = np.zeros(len(x["rows"]), SUMS)
         sums["row"], sums["gain"] = x["rows"], np.bincount(owner, gains, len(sums)) / math.log(10)
         return packed_sums(parts, sums=sums[sums["gain"] != 0])
 
-    return positions.groupBy("part").applyInArrow(run, PACKED)
+    return _positions(docs, parts, frequent, spread).groupBy("part").cogroup(
+        told.where("part >= 0").drop("contexts", "gains").groupBy("part")).applyInArrow(run, PACKED)
 
 
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+                gathered: int = GATHERED) -> DataFrame:
     """Score every row of ``docs`` with a tree learned from the rows where ``training`` is true.
 
     Returns ``key`` (an integer), n_tokens (words and the end), n_known (those that the training
     texts have), train_tokens, base_score (log10 probability under add-one word frequencies)
     and score (that of the suffix tree). A null or blank text is an end only. Repeated rows get
-    a row each; a null ``training`` counts as false; other columns are ignored.
+    a row each; a null ``training`` counts as false; other columns are ignored. Words with at
+    least ``gathered`` followers are spread over parts, which doesn't change the scores.
     """
     rows = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).cast("string").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("learns"))
@@ -142,7 +272,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = count_words(rows.where("learns"), 1 + size // PART_BYTES)
     whole = math.log10(counts.tokens + counts.distinct + 1)
-    each = text_sums(cover(rows, counts).unionByName(_gains(_positions(rows, counts), counts.parts)))
+    each = text_sums(cover(rows, counts).unionByName(_gains(rows, counts, gathered)))
     base = F.col("log_sum") - F.col("n_tokens") * whole
     return each.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         F.col("row_key").alias(key), "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"),

@@ -101,6 +101,14 @@ def test_word_statistics_and_held_out_scores(docs, empty):
     assert suffix_tree.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_words_after_common_words_gain_from_their_contexts(spark):
+    texts = [" ".join(f"{a} of {a}{a}" for a in random.Random(i).choices("abcdefgh", k=30)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for gathered in (suffix_tree.GATHERED, 60):  # the second spreads the followers of "of"
+        scores = suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, gathered=gathered).where("doc_id % 4 = 0").collect()
+        assert all(r.score > r.base_score + 35 for r in scores)
+
+
 def test_context_probabilities_sum_to_at_most_one():
     random_ = np.random.default_rng(1)
     words = random_.integers(0, 6, 400).astype(np.uint64)

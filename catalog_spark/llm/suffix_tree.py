@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_spark.llm.word_counts import (END, FREQUENT, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
+from catalog_spark.llm.word_counts import (END, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
                                            packed_sums, part_of, summed, text_sums, text_tokens)
 from catalog_spark.llm.words import mixed, text_slices
 from catalog_spark.session import materialize
@@ -144,7 +144,6 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
     """
     parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
     whole = counts.tokens + counts.distinct + 1
-    common = FREQUENT * counts.tokens  # no less than the count of any word that is not frequent
 
     def sent(held):
         heads, words, askers, times = (np.concatenate(x) for x in zip(*held))
@@ -175,10 +174,11 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
 
     def answer(wanted: pa.Table, table: pa.Table) -> pa.Table:
         x = _joined(wanted, _WANTED)
+        words, numbers = (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in (("words", np.uint64), ("counts", np.int64)))
         keys, first, which = np.unique(mixed(x["heads"]) + x["words"], return_index=True, return_inverse=True)
         heads, times = x["heads"][first], np.bincount(which, x["times"], len(keys)).astype(np.int64)
         found = looked_up(x["words"][first], frequent, frequent_counts)
-        found = np.where(found > 0, found, common)
+        found = np.where(found > 0, found, looked_up(x["words"][first], words, numbers))
         left_out = _refined(times, looked_up(heads, *spread), (found + 1) / whole, 1, 1, times)[1]
         wide = heads > 0
         contexts, gains = summed(heads[wide], (times * np.log(left_out))[wide])
@@ -188,7 +188,7 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         new[1:] = (askers[1:] != askers[:-1]) | (which[1:] != which[:-1])
         askers, which = askers[new], which[new]
         out = [(-1, b"", b"", b"", contexts.view(np.int64), gains)]
-        out += [(int(askers[lo]), *(_packed(c[which[lo:hi]]) for c in (keys, times, found.astype(np.int64))), [], []) for lo, hi in cuts(askers)]
+        out += [(int(askers[lo]), *(_packed(c[which[lo:hi]]) for c in (keys, times, found)), [], []) for lo, hi in cuts(askers)]
         kinds = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.float64())]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", *(n for n, _ in _TOLD), "contexts", "gains"])
 
@@ -223,7 +223,6 @@ def _gains(docs: DataFrame, counts: WordCounts, gathered: int) -> DataFrame:
     """Packed sums, for each text and part, of the gains in log10 probability over the root."""
     parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
     whole = counts.tokens + counts.distinct + 1
-    common = FREQUENT * counts.tokens  # no less than the count of any word that is not frequent
     wide = (frequent_counts >= gathered) & (frequent != END)
     spread = Spread(frequent[wide], frequent_counts[wide])
     told = _told(docs, counts, spread)
@@ -242,7 +241,7 @@ def _gains(docs: DataFrame, counts: WordCounts, gathered: int) -> DataFrame:
         learns = x["learns"][owner].astype(float)
         total = looked_up(x["heads"], *spread)
         key = mixed(np.where(total > 0, x["heads"], 0)) + words
-        chances = (np.where(count > 0, count, common) + 1) / whole
+        chances = (np.where(count > 0, count, looked_up(key, keys, found)) + 1) / whole
         first = _refined(looked_up(key, keys, times), total, chances, 1, 1, learns)
         tells = looked_up(x["heads"], kept, np.ones(len(kept), np.int64)) > 0
         longer = mixed(mixed(x["heads"]) + x["older"])

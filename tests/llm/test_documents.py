@@ -109,6 +109,32 @@ def test_words_after_common_words_gain_from_their_contexts(spark):
         assert all(r.score > r.base_score + 35 for r in scores)
 
 
+@pytest.mark.parametrize("gathered", [suffix_tree.GATHERED, 60])  # the second spreads the followers of common words
+def test_scores_use_contexts_of_common_words_and_true_word_counts(spark, gathered):
+    random_ = random.Random(8)
+    texts = []
+    for i in range(60):  # "of" and "the" are common; what follows them depends on the words before
+        texts.append(" ".join(f"{a} of the {a}{a} x{random_.randrange(500)}" for a in random_.choices("abcdefgh", k=30)))
+    numbers = collections.defaultdict(lambda: len(numbers) + 1)
+    counts = collections.Counter(w for i, t in enumerate(texts) if i % 4 for w in [*t.split(), None])
+    whole = sum(counts.values()) + len(counts) + 1
+    contexts, words, owner = [[], [], []], [], []
+    for i, text in enumerate(texts):
+        tokens = [*text.split(), None]
+        for at in range(1, len(tokens)):
+            for n in range(3):
+                contexts[n].append(numbers[n, at - n - 1 < -1, tuple(tokens[max(0, at - n - 1):at])])
+            words.append(tokens[at])
+            owner.append(i)
+    gains = suffix_tree.context_gains(
+        [np.array(c, np.uint64) for c in contexts], np.array([numbers[w] for w in words], np.uint64),
+        np.array([(counts[w] + 1) / whole for w in words]), (np.array(owner) % 4 > 0).astype(float))
+    expected = np.bincount(owner, gains) / math.log(10)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score - r.base_score for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, gathered=gathered).collect()}
+    assert [got[i] for i in range(60)] == pytest.approx(expected.tolist(), abs=1e-3) and min(expected) > 60
+
+
 def test_context_probabilities_sum_to_at_most_one():
     random_ = np.random.default_rng(1)
     words = random_.integers(0, 6, 400).astype(np.uint64)

@@ -1,84 +1,83 @@
-"""Removal of passages of several lines that other documents have too.
+"""Removal of passages that other documents have too: runs of lines, or one long line.
 
-Lines are grouped into chunks whose boundaries depend on the lines around them alone: a rolling
-hash runs over the hashes of neighbouring lines, and a chunk ends where it is lowest. A
-passage is therefore cut alike wherever it stands. Of the chunks with equal hashes and equal
-bytes the first stays and the others are removed.
+Every two neighbouring lines are looked up, and every long line on its own. A line goes if it
+stands in one of these that occurs earlier, so a passage is cut from its first line to its
+last, wherever it stands. Since each removed line has an equal one before it, one copy always
+stays. Blank lines don't count; they go with the line before them.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalog_spark.llm.words import mixed, prefix_sums, span_hashes, text_slices
 from catalog_spark.session import materialize
 
-_PRIME = np.uint64(0x100000001B3)
+#: A line with more words than this is a passage on its own.
+LONG = 50
 
 
-def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte bounds of the chunks of some texts, the text of each, and how many lines it has.
+def text_lines(text: bytes) -> list[bytes]:
+    """The lines of a text that aren't blank, without their line feeds."""
+    return [x for x in text.split(b"\n") if x and not x.isspace()]
 
-    Chunks have two lines at least, but for texts with one. A line includes its line feed.
-    """
-    ends = np.union1d(np.flatnonzero(data == 10) + 1, offsets[1:][np.diff(offsets) > 0])
-    starts = np.concatenate(([0], ends))[:len(ends)].astype(np.int64)
-    text = np.searchsorted(offsets, starts, "right") - 1
-    feed = (ends > starts) & (data[ends - 1] == 10) if len(ends) else np.zeros(0, bool)
-    lines = span_hashes(*prefix_sums(data), starts, ends - feed)
-    first = np.ones(len(text) + 1, bool)
-    first[1:-1] = text[1:] != text[:-1]
-    rolled = mixed(lines * _PRIME + np.where(first[:-1], np.uint64(0), np.roll(lines, 1)))
-    low = np.zeros(len(text), bool)  # the chunk ends after this line
-    low[1:-1] = (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] <= rolled[2:])
-    low &= ~first[:-1]
-    last = np.flatnonzero(first[1:])
-    low[last[last > 0] - 1] = False  # no line is left alone at the end
-    low[last] = True
-    close = np.flatnonzero(low)
-    return np.concatenate(([0], ends[close])), text[close], np.diff(np.concatenate(([-1], close)))
-
-
-def _chunks(docs: DataFrame, texts: bool) -> DataFrame:
-    """Chunks of two lines or more: the row, place and hash of each, and its text if asked for."""
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """Every two neighbouring lines, at twice the number of the first, and every long line, at one more."""
     def run(batches):
         for batch in batches:
-            ids, keys = batch.column("row"), batch.column("row_key")
-            for row, data, offsets in text_slices(batch.column("text")):
-                bounds, text, lines = chunk_bounds(data, offsets)
-                hashes = span_hashes(*prefix_sums(data), bounds[:-1], bounds[1:])
-                place = np.arange(len(text)) - np.searchsorted(text, text)
-                some = np.flatnonzero(lines > 1)
-                out = [ids.take(pa.array(text[some] + row)), keys.take(pa.array(text[some] + row)), pa.array(place[some]),
-                       pa.array(hashes[some].view(np.int64))]
-                if texts:
-                    out.append(pa.array([data[bounds[i]:bounds[i + 1]].tobytes() for i in some.tolist()], pa.binary()))
-                yield pa.RecordBatch.from_arrays(out, ["row", "row_key", "place", "hash", "chunk"][:len(out)])
-
-    return docs.select("row", "row_key", "text").mapInArrow(
-        run, "row long, row_key long, place long, hash long" + ", chunk binary" * texts)
+            owner, places, digests = [], [], []
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                lines = text_lines(text or b"")
+                found = [(2 * j, a + b"\n" + b) for j, (a, b) in enumerate(zip(lines, lines[1:]))]
+                found += [(2 * j + 1, x) for j, x in enumerate(lines) if len(x) > 2 * LONG and len(x.split()) > LONG]
+                owner += [i] * len(found)
+                places += [j for j, _ in found]
+                digests += [blake2b(x, digest_size=16).digest() for _, x in found]
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            at = pa.array(owner, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(at), batch.column("row_key").take(at), pa.array(places, pa.int32()),
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], ["row", "row_key", "place", "hash", "check"])
+
+    return docs.select("row", "row_key", "text").mapInArrow(run, "row long, row_key long, place int, hash long, check long")
+
+
+def without_lines(text: bytes, places: list[int]) -> tuple[bytes, int]:
+    """The text without the lines of the passages at these places, and the number of gaps that leaves."""
+    gone = {p // 2 for p in places} | {p // 2 + 1 for p in places if p % 2 == 0}
+    stay, number, gaps, cut = [], -1, 0, False
+    for line in text.split(b"\n"):
+        if line and not line.isspace():
+            number += 1
+            gaps += number in gone and not cut
+            cut = number in gone
+        if not cut:
+            stay.append(line)
+    return b"\n".join(stay), gaps
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and their number as removed_chunks.
+    """``docs`` with repeated passages cut out of ``text``, and their number as removed_chunks.
 
     The copy in the row with the smallest ``key`` (an integer; null first) stays, and in that
     row the first. Rows with equal key and text count as one, and all of them are kept and cut
-    alike. A row whose text is gone entirely keeps an empty text. Null texts stay null.
+    alike. A text of a single line stays as it is. A row whose text is gone entirely keeps an
+    empty text. Null texts stay null.
     """
     columns = [c for c in docs.columns if c != "removed_chunks"]
     rows = docs.select(*columns, F.xxhash64(F.col(key), F.col(text)).alias("_row"))
     short = rows.select(F.col("_row").alias("row"), F.col(key).cast("long").alias("row_key"), F.col(text).alias("text"))
-    first = _chunks(short, False).groupBy("hash").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "row", "place")).alias("first")).where("n > 1").drop("n")
-    first = materialize(first.select("hash", "first.row", "first.place"))
-    kept = _chunks(short, True).join(first, ["hash", "row", "place"]).select("hash", "chunk").dropDuplicates(["hash"])
-    others = _chunks(short, False).join(first, ["hash", "row", "place"], "left_anti")
-    removed = others.join(kept, "hash").groupBy("row").agg(F.collect_set(F.struct("place", "chunk")).alias("_places"))
+    first = _passages(short).groupBy("hash", "check").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "row", "place")).alias("first")).where("n > 1")
+    first = materialize(first.select("hash", "check", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
+    removed = _passages(short).drop("row_key").join(first, ["hash", "check"]).where(
+        "row <> first_row or place <> first_place").groupBy("row").agg(F.collect_set("place").alias("_places"))
     marked = rows.join(removed.withColumnRenamed("row", "_row"), "_row", "left").select(*columns, "_places")
     at = columns.index(text)
 
@@ -90,11 +89,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             new = texts.to_pylist() if changed else []
             for i in changed:
                 data = new[i].encode()
-                bounds = chunk_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0].tolist()
-                known = {x["place"]: x["chunk"] for x in places[i].as_py()}
-                chunks = [data[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
-                stay = [x for j, x in enumerate(chunks) if known.get(j) != x]
-                new[i], counts[i] = b"".join(stay).decode(), len(chunks) - len(stay)
+                if len(text_lines(data)) > 1:
+                    data, counts[i] = without_lines(data, places[i].as_py())
+                    new[i] = data.decode()
             texts = pa.array(new, texts.type) if changed else texts
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1:-1], pa.array(counts)],
                                              [*columns, "removed_chunks"])

@@ -224,6 +224,14 @@ def test_shared_passage_stays_once(docs, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_short_passages_go_from_end_to_end(spark):
+    long, two = prose(70, 60), f"{prose(71, 8)}\n\n{prose(72, 8)}"
+    texts = [f"a\n{long}\nb\n{two}\nc\nsame\n", f"d\n{long}\ne\nsame\nf", f"g\n{two}\nh\n", f"i\n{two}", f"{long}\nj", long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_chunks) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("d\ne\nsame\nf", 1), 2: ("g\nh\n", 1), 3: ("i", 1), 4: ("j", 1), 5: (long, 0)}
+
+
 def test_fingerprints_tell_equal_and_edited_texts(spark):
     old = "a b c\nd e f\n\ng h i\nj k l\n\nm n o\n"
     rows = [(old, old), (old, old.replace("j k l", "j k X")), (old, old + "\n"), (None, ""), ("a\n", "a"), ("", "x")]

@@ -41,3 +41,9 @@ def test_derived_records_refer_to_their_response(spark):
     record = warc.serialized(warc.derive_records(table.limit(1)).where("warc_type = 'conversion'")).first().record
     assert record.startswith("WARC/1.1\r\nWARC-Type: conversion\r\n") and "WARC-Refers-To: <urn:1>\r\n" in record
     assert record.endswith("\r\n\r\n" + text.block + "\r\n\r\n")
+
+
+def test_a_head_without_its_end_hides_the_head_only():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><script>'<p>no'</script>"
+    for rest in ("<p>a<p>b", "<body><p>a</p>b", "</head><body>a<br>b</body>"):
+        assert warc.visible_text(head + rest) == "a\nb"

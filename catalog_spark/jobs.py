@@ -25,8 +25,10 @@ from catalog_spark.operators import summary as S
 from catalog_spark.plans import discovery as D
 from catalog_spark.plans import catalog as CAT
 from catalog_spark.plans import crawls as CR
+from catalog_spark.plans import fetches as FT
+from catalog_spark.plans import product_table as PT
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, PROFILES
-from catalog_spark.session import materialize, new_output_dir
+from catalog_spark.session import lasting_dir, materialize, new_output_dir
 from catalog_spark.sources import feeds as FD
 from catalog_spark.sources import queue as Q
 from catalog_spark.sources import seeds as SD
@@ -550,3 +552,48 @@ def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
 def trace_discovered_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each discovered product with its number of lookups and the step at which it was lost."""
     return CR.trace_discovered_products(T.captures(spark, folder), T.queue_entries(spark, folder))
+
+
+def resume_discovery(spark: SparkSession, folder: str, requests: str | None = None) -> DataFrame:
+    """The listing pages that each run must request next. They are added to the stored listing requests of
+    the runs, at ``requests`` if given, and none is added twice."""
+    due = materialize(D.next_requests(T.captures(spark, folder), T.queue_entries(spark, folder)))
+    stage = F.concat("marketplace", F.lit("_listings"))
+    ST.extend_stage(due.select(stage.alias("stage"), "run_id", F.monotonically_increasing_id().alias("seq"), F.col("url").alias("value")),
+                    requests or lasting_dir(spark, folder, "listing-requests"))
+    return due
+
+
+def plan_new_fetches(spark: SparkSession, folder: str, issued: str | None = None) -> DataFrame:
+    """The product requests that each run is the first to make. The set of requests made so far is kept
+    at ``issued``, or in a table that belongs to the folder, for later runs and separate calls."""
+    return FT.plan_new_fetches(T.queue_entries(spark, folder), T.captures(spark, folder), issued or lasting_dir(spark, folder, "issued-requests"))
+
+
+def build_product_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load every run of the folder into the lasting product table and read the table back.
+
+    The table lies at ``table``, or belongs to the folder; ``<table>-loads`` tells how many rows it has of each
+    run and marketplace."""
+    path = table or lasting_dir(spark, folder, "product-table")
+    PT.store_runs(PT.run_products(T.captures(spark, folder)), path)
+    products = PT.read_products(spark, path)
+    PT.stored_counts(products).write.mode("overwrite").parquet(f"{path}-loads")
+    return products
+
+
+def stream_lookup_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """pasarnusa lookups packed into requests of three while queue entries stream in."""
+    from catalog_spark.streaming import lookups as SL
+
+    return SL.stream_lookup_batches(spark, f"{folder}/queue_entries.parquet", out or new_output_dir(spark, "stream-lookups"))
+
+
+def refresh_product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched products with the price of their newest listing or document."""
+    return M.refresh_product_prices(T.captures(spark, folder))
+
+
+def map_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The belanjaku category that sells the same products as each pasarnusa category."""
+    return M.map_categories(T.captures(spark, folder))

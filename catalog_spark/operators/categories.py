@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_spark.functions.columns import present
+from catalog_spark.operators import category_graphs
 from catalog_spark.operators import html as html_readers
 from catalog_spark.operators.pagestate import first_key, state_map
 from catalog_spark.profiles import (
@@ -26,8 +27,10 @@ from catalog_spark.profiles import (
     PASARNUSA_ROOTS_KEY,
 )
 from catalog_spark.schemas import STATE_IDS
+from catalog_spark.session import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[html_readers.__name__])
+for _reader in (html_readers, category_graphs):
+    cloudpickle.register_pickle_by_value(sys.modules[_reader.__name__])
 
 _WALK = """
 WITH RECURSIVE walk(page_key, id, path_ids, path_pos) MAX RECURSION LEVEL 100000 AS (
@@ -115,19 +118,30 @@ def leaf_categories(state: DataFrame) -> DataFrame:
     )
 
 
+FINDINGS = "array<struct<kind:string,node_id:string>>"
+
+
 def tree_anomalies(state: DataFrame) -> DataFrame:
     """Problems of each page's tree: ``(page_key, kind, node_id)``.
 
     ``dangling``: a followed child id that is not a state key. ``cycle``: a child id that is
     already on the current path. ``empty``: a reached node with ``child: []``. ``shared``: a
-    node reached by two or more paths. The walk runs once; each reached row states its own
-    findings, and one aggregation counts paths per node.
+    node reached by two or more paths. A page without cycles is settled by counting paths; only
+    those of the others are walked one by one.
     """
     roots, nodes, edges = tree_tables(state)
-    walked = walk_tree(roots, edges)
-    reached = walked.join(nodes, ["page_key", "id"], "left")
-    is_node = F.col("has_child").isNotNull()
-    finding = "struct<kind:string,node_id:string>"
+    keys = state.select("page_key", F.map_keys("m").alias("keys"))
+    graphs = keys.join(roots.groupBy("page_key").agg(F.collect_list("id").alias("roots")), "page_key").join(
+        nodes.groupBy("page_key").agg(F.collect_list(F.struct("id", "child_ids", "n_child")).alias("nodes")), "page_key")
+    read = F.udf(category_graphs.graph_findings, FINDINGS, useArrow=False)
+    settled = materialize(graphs.select("page_key", read("roots", "keys", "nodes").alias("found")))
+    cyclic = settled.where(F.col("found").isNull()).select("page_key")
+    counted = settled.select("page_key", F.explode("found").alias("f")).select("page_key", "f.*").distinct()
+
+    walked = walk_tree(materialize(roots.join(cyclic, "page_key", "left_semi")), edges)
+    reached = walked.join(nodes, ["page_key", "id"], "left").join(keys, "page_key").where(
+        F.array_contains("keys", F.col("id")) | (F.size("path_ids") > 1))
+    is_node, is_key = F.col("has_child").isNotNull(), F.array_contains("keys", F.col("id"))
     cycles = F.transform(
         F.filter(F.coalesce(F.col("child_ids"), F.array().cast("array<string>")),
                  lambda c: F.array_contains(F.col("path_ids"), c)),
@@ -135,22 +149,12 @@ def tree_anomalies(state: DataFrame) -> DataFrame:
 
     def one(kind, cond):
         hit = F.array(F.struct(F.lit(kind).alias("kind"), F.col("id").alias("node_id")))
-        return F.when(cond, hit).otherwise(F.array().cast(f"array<{finding}>"))
+        return F.when(cond, hit).otherwise(F.array().cast(FINDINGS))
 
-    findings = F.concat(
-        cycles,
-        one("dangling", ~is_node & (F.size("path_ids") > 1)),
-        one("empty", is_node & (F.col("n_child") == 0)),
-        one("reached", is_node),
-    )
-    return (
-        reached.select("page_key", F.explode(findings).alias("f"))
-        .groupBy("page_key", F.col("f.kind").alias("kind"), F.col("f.node_id").alias("node_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("kind") != "reached") | (F.col("n") >= 2))
-        .select("page_key", F.when(F.col("kind") == "reached", F.lit("shared")).otherwise(F.col("kind")).alias("kind"),
-                "node_id")
-    )
+    findings = F.concat(cycles, one("dangling", ~is_key), one("empty", is_node & (F.col("n_child") == 0)), one("shared", is_node))
+    followed = reached.select("page_key", F.explode(findings).alias("f")).groupBy("page_key", "f.kind", "f.node_id").agg(
+        F.count(F.lit(1)).alias("n")).where((F.col("kind") != "shared") | (F.col("n") >= 2)).drop("n")
+    return counted.unionByName(followed)
 
 
 def category_links(pages: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ KILOGRAM = "KILOGRAM"
 _LAYOUT_STRUCT = f"struct<{LAYOUT_DOC.replace('data struct<', 'data:struct<', 1)}>"
 
 
-def layout_documents(captures: DataFrame) -> DataFrame:
-    """``(page_key, pos, layout)`` for every document of status-200 layout responses.
+def layout_documents(captures: DataFrame, keep: tuple[str, ...] = ("page_key", "run_id", "seq")) -> DataFrame:
+    """``keep``, ``pos`` and ``layout`` for every document of status-200 layout responses.
 
     The body is split and parsed in one ``from_json`` into the layout struct; ``layout``
     is ``data.pdpGetLayout`` and may be NULL.
@@ -35,8 +35,8 @@ def layout_documents(captures: DataFrame) -> DataFrame:
     docs = batch_elements("body", _LAYOUT_STRUCT)
     return (
         product_captures(captures)
-        .select("page_key", "run_id", "seq", F.posexplode(docs).alias("p0", "d"))
-        .select("page_key", "run_id", "seq", (F.col("p0") + 1).cast("int").alias("pos"),
+        .select(*keep, F.posexplode(docs).alias("p0", "d"))
+        .select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
                 F.col("d.data.pdpGetLayout").alias("layout"))
     )
 

@@ -68,6 +68,11 @@ def lookup_variables(shop: Column, product: Column) -> Column:
     )
 
 
+def request_body(keys: Column) -> Column:
+    """The JSON body that asks for an array of lookups with ``shop_domain`` and ``product_key``."""
+    return F.to_json(F.transform(keys, lambda k: lookup_variables(k["shop_domain"], k["product_key"])))
+
+
 def batch_lookups(keys: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Pack lookups, in ``seq`` order per run, into request bodies of ``size`` lookups.
 
@@ -82,8 +87,7 @@ def batch_lookups(keys: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         .groupBy("run_id", "batch_id")
         .agg(F.count(F.lit(1)).cast("int").alias("n"), F.min("seq").alias("first_seq"),
              F.array_sort(F.collect_list(F.struct("seq", "shop_domain", "product_key"))).alias("keys"))
-        .select("run_id", "batch_id", "n", "first_seq", F.to_json(F.transform(
-            "keys", lambda k: lookup_variables(k["shop_domain"], k["product_key"]))).alias("body"))
+        .select("run_id", "batch_id", "n", "first_seq", request_body(F.col("keys")).alias("body"))
     )
 
 
@@ -151,12 +155,12 @@ def unbatch_rejects(captures: DataFrame) -> DataFrame:
     )
 
 
-def request_keys(captures: DataFrame) -> DataFrame:
-    """``(page_key, pos, shop_domain, product_key)`` of each lookup in POST bodies."""
+def request_keys(captures: DataFrame, keep: tuple[str, ...] = ("page_key",)) -> DataFrame:
+    """``keep`` plus ``pos, shop_domain, product_key`` of each lookup in POST bodies."""
     lookups = F.from_json("request_body", "array<struct<variables:struct<shopDomain:string,productKey:string>>>")
     return (
-        captures.select("page_key", F.posexplode(lookups).alias("p0", "l"))
-        .select("page_key", (F.col("p0") + 1).cast("int").alias("pos"),
+        captures.select(*keep, F.posexplode(lookups).alias("p0", "l"))
+        .select(*keep, (F.col("p0") + 1).cast("int").alias("pos"),
                 F.col("l.variables.shopDomain").alias("shop_domain"),
                 F.col("l.variables.productKey").alias("product_key"))
     )

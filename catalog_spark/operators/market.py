@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from catalog_spark.functions.columns import json_truncated, price_text
 from catalog_spark.operators import layout as L
-from catalog_spark.operators.listings import discovery_captures, listed_entities, listed_json_products
-from catalog_spark.operators.summary import FIRST_HOP_MARK, summary_documents, summary_fields
+from catalog_spark.operators.listings import band_of_url, discovery_captures, listed_entities, listed_json_products
+from catalog_spark.operators.summary import FIRST_HOP_MARK, summary_documents, summary_fields, summary_product_rows
 from catalog_spark.profiles import BELANJAKU, PASARNUSA
 from catalog_spark.session import materialize
 
@@ -117,3 +117,50 @@ def match_offers(captures: DataFrame) -> DataFrame:
     return mine.join(best, "words").select(
         F.col("id").alias("url"), "price", F.col("b.offer.id").alias("other_id"), F.col("b.offer.price").alias("other_price"),
         (-F.col("b.unlike")).alias("similarity"), (F.col("b.offer.price") - F.col("price")).alias("price_gap"))
+
+
+def map_categories(captures: DataFrame) -> DataFrame:
+    """The belanjaku category that sells the same products as each pasarnusa category: ``(category, n_pairs,
+    other_category, n_agree, share)``.
+
+    A pair of like offers speaks for every category that lists its belanjaku product; the category with
+    the most pairs is taken, the first by name of equal ones. Listings without a category don't count.
+    """
+    pages = discovery_captures(captures, (200,)).select("marketplace", band_of_url()[0], "body").where(F.col("category").isNotNull())
+    mine = listed_entities(pages.where(F.col("marketplace") == PASARNUSA.marketplace), ("category",)).select("category", "url").distinct()
+    theirs = listed_json_products(pages.where(F.col("marketplace") == BELANJAKU.marketplace), ("category",)).select(
+        F.col("category").alias("other_category"), F.col("formatted_id").alias("other_id")).distinct()
+    pairs = materialize(match_offers(captures).select("url", "other_id").join(mine, "url"))
+    votes = pairs.join(theirs, "other_id").groupBy("category", "other_category").agg(F.count(F.lit(1)).alias("n_agree"))
+    best = votes.groupBy("category").agg(F.min(F.struct((-F.col("n_agree")).alias("votes"), "other_category")).alias("b"))
+    agree = F.coalesce(-F.col("b.votes"), F.lit(0))
+    return pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n_pairs")).join(best, "category", "left").select(
+        "category", "n_pairs", "b.other_category", agree.alias("n_agree"), (agree / F.col("n_pairs")).alias("share"))
+
+
+def refresh_product_prices(captures: DataFrame) -> DataFrame:
+    """Fetched products at their newest price: ``(marketplace, url, fetched_price, price, seen_at)``.
+
+    A product's page is fetched once, but every later crawl lists it. If its newest priced listing is later than
+    its newest document, that price counts. Newest goes by time of receipt, since captures arrive late.
+    """
+    keep = ("page_key", "fetched_at")
+    pasarnusa, belanjaku = F.lit(PASARNUSA.marketplace).alias("marketplace"), F.lit(BELANJAKU.marketplace).alias("marketplace")
+    when = F.struct("fetched_at", "page_key", (-F.col("pos")).alias("place"))
+    documents = L.layout_documents(captures, keep).withColumn("own_url", F.col("layout.basicInfo.url")).where(F.col("own_url").isNotNull())
+    rows = L.layout_product_rows(documents, (*keep, "pos", "own_url")).select(pasarnusa, F.col("own_url").alias("url"), when.alias("at"), "price")
+    summaries = summary_product_rows(captures.withColumn("asked", F.col("url")), (*keep, "asked")).where(F.col("asked").contains(FIRST_HOP_MARK))
+    rows = rows.unionByName(summaries.withColumn("pos", F.lit(1)).select(belanjaku, F.col("asked").alias("url"), when.alias("at"), "price"))
+    fetched = rows.groupBy("marketplace", "url", "at").agg(F.min("price").alias("price")).withColumn("fetched", F.lit(True))
+    pages = discovery_captures(captures, (200,)).select("marketplace", *keep, "body")
+    listed = listed_entities(pages.where(F.col("marketplace") == PASARNUSA.marketplace), keep).select(
+        pasarnusa, "url", when.alias("at"), price_text("price_text").alias("price")).unionByName(
+        listed_json_products(pages.where(F.col("marketplace") == BELANJAKU.marketplace), keep).select(
+            belanjaku, "url", when.alias("at"), json_truncated("min_price").alias("price")))
+    priced = listed.where(F.col("url").isNotNull() & F.col("price").isNotNull()).withColumn("fetched", F.lit(False))
+    newest = {name: F.max(F.when(own, F.struct("at", "price"))).alias(name) for name, own in (("document", F.col("fetched")), ("listing", ~F.col("fetched")))}
+    both = fetched.unionByName(priced).groupBy("marketplace", "url").agg(*newest.values()).where(F.col("document").isNotNull())
+    later = F.coalesce(F.col("listing.at.fetched_at") > F.col("document.at.fetched_at"), F.lit(False))
+    shown = F.when(later, F.col("listing")).otherwise(F.col("document"))
+    return both.select("marketplace", "url", F.col("document.price").alias("fetched_price"), shown["price"].alias("price"),
+                       shown["at"]["fetched_at"].alias("seen_at"))

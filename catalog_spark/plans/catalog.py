@@ -128,7 +128,7 @@ def pasarnusa_catalog(captures: DataFrame, entries: DataFrame, category_pages: D
     the walk with the leaf categories of the latest category tree captured before the run,
     as the batch job's first stage would; ``seeds="all"`` takes both. On a dry run only the last two categories count.
     Discovered URLs become lookup keys; a layout document belongs to the lookup at the
-    same position of its request body, and the latest capture of a key in the run counts.
+    same position of its request body, and the latest one of a key in the run that gives rows counts.
     """
     if seeds != "queue":
         kept = entries if seeds == "all" else entries.where(F.col("queue") != Q.PASARNUSA_DISCOVERY)
@@ -143,15 +143,15 @@ def pasarnusa_catalog(captures: DataFrame, entries: DataFrame, category_pages: D
         "run_id", "shop_domain", "product_key").distinct()
     posts = captures.where((F.col("marketplace") == PASARNUSA.marketplace) & (F.col("stage") == "products")
                            & (F.col("status") == 200))
-    keyed = LK.request_keys(posts).join(
-        posts.select("page_key", "run_id", "seq").dropDuplicates(["page_key"]), "page_key")
+    rows = materialize(pasarnusa_product_rows(captures).drop("run_id"))
+    keyed = LK.request_keys(posts, ("page_key", "run_id", "seq"))
     latest = (
-        keyed.join(wanted, ["run_id", "shop_domain", "product_key"], "left_semi")
+        keyed.join(rows.select("page_key", "pos"), ["page_key", "pos"], "left_semi")
+        .join(wanted, ["run_id", "shop_domain", "product_key"], "left_semi")
         .groupBy("run_id", "shop_domain", "product_key")
         .agg(F.max(F.struct("seq", "page_key", "pos")).alias("l"))
         .select("run_id", F.col("l.page_key").alias("page_key"), F.col("l.pos").alias("pos"))
     )
-    rows = pasarnusa_product_rows(captures).drop("run_id")
     return latest.join(rows, ["page_key", "pos"]).select("run_id", *PRODUCT_COLUMNS)
 
 
@@ -159,13 +159,15 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Product rows a belanjaku run produces, distinct by product URL: ``run_id`` and the
     19 fields.
 
-    Discovered summary URLs are paired with their latest successful capture in the run, so a
-    failed refetch loses nothing; first-hop summaries add requests for unselected siblings,
+    Discovered summary URLs are paired with their latest capture in the run that gives a row, so a
+    failed or broken refetch loses nothing; first-hop summaries add requests for unselected siblings,
     which are paired the same way.
     """
     urls = D.discovery(captures, entries, BELANJAKU).select("run_id", "url", F.col("seq").alias("qseq"))
     gets = captures.where((F.col("marketplace") == BELANJAKU.marketplace) & (F.col("stage") == "products")
                           & (F.col("status") == 200))
+    rows = materialize(S.summary_product_rows(gets, ("page_key", "seq")).where(F.col("url").isNotNull()).dropDuplicates(["page_key"]))
+    gets = gets.join(rows.select("page_key"), "page_key", "left_semi")
     first = materialize(
         FR.match_requests(urls.withColumnRenamed("qseq", "seq"), gets).where(F.col("page_key").isNotNull()))
     siblings = (
@@ -175,7 +177,6 @@ def belanjaku_catalog(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     second = FR.match_requests(siblings, gets).where(F.col("page_key").isNotNull())
     pages = first.select("run_id", "page_key").unionByName(second.select("run_id", "page_key")).distinct()
-    rows = S.summary_product_rows(gets, ("page_key", "seq")).dropDuplicates(["page_key"])
     picked = pages.join(rows, "page_key")
     return _first_per_url(picked).select("run_id", *PRODUCT_COLUMNS)
 

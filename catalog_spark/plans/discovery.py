@@ -10,18 +10,20 @@ with no recursion and no driver loop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_spark.functions.columns import decode_entry, last_segment
 from catalog_spark.operators.bands import (
-    bounded_ancestors, cap_of, listing_url, open_ancestors, page_cap_of,
+    bounded_ancestors, cap_of, listing_url, open_ancestors, page_cap_of, seed_bands,
 )
-from catalog_spark.operators.listings import band_of_url, listed_urls, listing_counts
-from catalog_spark.operators.pagestate import page_state_rejects
+from catalog_spark.operators.listings import band_of_url, discovery_captures, listed_urls, listing_counts
+from catalog_spark.operators.pagestate import page_state_rejects, state_reason
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, Profile
 from catalog_spark.session import materialize
-from catalog_spark.sources.queue import BELANJAKU_DISCOVERY, PASARNUSA_DISCOVERY
+from catalog_spark.sources.queue import BELANJAKU_DISCOVERY, PASARNUSA_DISCOVERY, discovery_categories
 
 BAND_KEYS = ["run_id", "marketplace", "category", "lo", "hi_key"]
 
@@ -204,3 +206,50 @@ def walk_bands(captures: DataFrame, entries: DataFrame, profile: Profile) -> Dat
     halved = (F.col("n") > cap_of(F.col("marketplace"))) & (F.col("lo") < F.col("hi"))
     return reached.where(F.col("hi").isNotNull() & (F.col("n") > 0) & ~halved).select(
         "run_id", "marketplace", "category", "lo", "hi", "n")
+
+
+def usable_pages(captures: DataFrame) -> DataFrame:
+    """Listing pages that a run has, with what the latest usable capture reports: ``BAND_KEYS``, ``page, hi, n,
+    page_count``. A pasarnusa page also needs its state. Bodies are parsed in place; only heads are shuffled."""
+    pages = discovery_captures(captures, (200, 422))
+    counts = listing_counts(captures).where(F.col("n").isNotNull() & F.col("page_count").isNotNull())
+    heads = pages.select("page_key", "run_id", "marketplace", "seq", *band_of_url()).dropDuplicates(["page_key"]).join(counts, "page_key")
+    stateful = pages.where((F.col("marketplace") == PASARNUSA.marketplace) & state_reason("body").isNull()).select("page_key")
+    own = F.col("marketplace") == PASARNUSA.marketplace
+    usable = heads.where(own).join(stateful, "page_key", "left_semi").unionByName(heads.where(~own))
+    return usable.withColumn("hi_key", _hi_key()).groupBy(*BAND_KEYS, "page").agg(
+        F.max(F.struct("seq", "hi", "n", "page_count")).alias("last")).select(*BAND_KEYS, "page", "last.hi", "last.n", "last.page_count")
+
+
+def next_requests(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The listing pages that each unfinished run must request next: ``run_id, marketplace, category, lo, hi, page, url``.
+
+    These are the first pages of bands that the walk has come to but not seen, either a category's first two or the
+    halves of a band over the cap, and the missing pages of bands that it settled on. Fetching them and asking
+    again ends with no rows.
+    """
+    pages = materialize(usable_pages(captures))
+    firsts = pages.where("page = 1").drop("page")
+    due = []
+    for profile, queue in ((PASARNUSA, PASARNUSA_DISCOVERY), (BELANJAKU, BELANJAKU_DISCOVERY)):
+        value = F.col("value") if profile is PASARNUSA else last_segment("value")
+        seeds = discovery_categories(entries, queue, ("category_slug", "url")).select(
+            "run_id", F.lit(profile.marketplace).alias("marketplace"), value.alias("category")).distinct()
+        reached = materialize(reachable_bands(firsts.where(F.col("marketplace") == profile.marketplace), seeds, profile))
+        down = splits(F.col("marketplace"), F.col("lo"), F.col("hi"), F.col("n"))
+        open_, middle = F.col("hi").isNull(), F.floor((F.col("lo") + F.col("hi")) / 2).cast("bigint")
+
+        def band(lo, hi):
+            return F.struct(lo.cast("bigint").alias("lo"), hi.cast("bigint").alias("hi"))
+        below = F.when(open_, F.array(band(F.col("lo") * 2, F.lit(None)))).otherwise(
+            F.array(band(F.col("lo"), middle), band(middle + 1, F.col("hi"))))
+        came_to = reached.where(down).select("run_id", "marketplace", "category", F.inline(below)).unionByName(
+            seed_bands(seeds, profile.max_price)).withColumn("page", F.lit(1))
+        last = F.least(F.col("page_count"), page_cap_of(F.col("marketplace"))).cast("int")
+        settled = reached.where((~down | open_) & (last > 1)).select(
+            "run_id", "marketplace", "category", "lo", "hi", F.explode(F.sequence(F.lit(2), last)).alias("page"))
+        due += [came_to, settled]
+    wanted = reduce(DataFrame.unionByName, due).withColumn("hi_key", _hi_key())
+    return wanted.join(pages, [*BAND_KEYS, "page"], "left_anti").select(
+        "run_id", "marketplace", "category", "lo", "hi", "page",
+        listing_url(F.col("marketplace"), F.col("category"), F.col("lo"), F.col("hi"), F.col("page")).alias("url"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,20 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, in any store that Spark reads; none if it is absent."""
+    if path_kind(spark, path) != "folder":
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in store.listStatus(target)]
+
+
+def lasting_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """A path under the shared folder that stays the same for a catalogue folder."""
+    return f"{work_dir(spark).rstrip('/')}/{name}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
+
+
 def materialize(df):
     """Write a small intermediate table to the shared checkpoint folder and continue from it.
 

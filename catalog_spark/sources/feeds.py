@@ -53,6 +53,16 @@ def parse_feed_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no
     return present(lines, keep, _members("line"), "_m").select(*keep, *_product_columns(F.col("_m")))
 
 
+def loaded_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """All lines with their typed product columns and ``loaded``, which is false for rejects; parses each line once."""
+    parsed = lines.select(*keep, "line", _members("line").alias("_m"))
+    return parsed.select(*keep, "line", F.col("_m").isNotNull().alias("loaded"), *_product_columns(F.col("_m")))
+
+
+def reject_reason(line: str):
+    return F.when(F.col(line).rlike(r"^\s*$"), F.lit("blank")).otherwise(F.lit("invalid"))
+
+
 def _product_columns(m):
     """The 19 typed product columns from the members of a line."""
     cols = []
@@ -108,9 +118,7 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.where(_members("line").isNull())
-        .select("path", "line_no",
-                F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank"))
-                .otherwise(F.lit("invalid")).alias("reason"))
+        .select("path", "line_no", reject_reason("line").alias("reason"))
     )
 
 

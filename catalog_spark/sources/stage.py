@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_spark.session import materialize, path_kind
+
 STAGE_DDL = "seq bigint, value string, stage string, run_id string"
 
 
@@ -35,5 +37,18 @@ def write_stage(df: DataFrame, path: str) -> None:
     )
 
 
+def extend_stage(df: DataFrame, path: str) -> None:
+    """Add the rows whose (stage, run, value) the stored runs lack, each value once.
+
+    What is there stays, other runs included, so a retry adds nothing twice.
+    """
+    spark = df.sparkSession
+    keys = ["stage", "run_id", "value"]
+    new = df.groupBy(*keys).agg(F.min("seq").alias("seq"))
+    if path_kind(spark, path):
+        new = new.join(read_stage(spark, path), keys, "left_anti")
+    materialize(new).select("seq", "value", "stage", "run_id").write.mode("append").partitionBy("stage", "run_id").parquet(path)
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGE_DDL).parquet(path).select("stage", "run_id", "seq", "value")

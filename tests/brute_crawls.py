@@ -153,3 +153,88 @@ def trace_discovered_products(folder):
                        else "failed" if mine else "unfetched")
             out.append((run, market, url, len({k for k, _ in mine}), outcome))
     return out
+
+
+def map_categories(folder):
+    counts, listed = defaultdict(lambda: defaultdict(set)), defaultdict(set)
+    for r in B.captures(folder):
+        category = B.band(r["marketplace"], r["url"])[0] if r["stage"] == "discovery" and r["status"] == 200 else None
+        if category is None:
+            continue
+        if r["marketplace"] == B.PN:
+            for _, url, _ in B.state_urls(r["body"]) or []:
+                listed[url].add(category)
+        else:
+            for _, _, other, _ in B.json_urls(r["body"]) or []:
+                listed[other].add(category)
+    pairs = defaultdict(set)
+    for url, _, other, *_ in match_offers(folder):
+        for category in listed[url]:
+            pairs[category].add(url)
+            for theirs in listed[other]:
+                counts[category][theirs].add(url)
+    out = []
+    for category, urls in pairs.items():
+        n, best = min(((-len(u), c) for c, u in counts[category].items()), default=(0, None))
+        out.append((category, len(urls), best, -n, -n / len(urls)))
+    return out
+
+
+def refresh_product_prices(folder):
+    times, documents, listings = {r["page_key"]: r for r in B.captures(folder)}, {}, {}
+    own = {(r["page_key"], i): (lay.get("basicInfo") or {}).get("url") for r, i, lay in B.layouts(folder)}
+    for (_, page_key, pos, _), row in B.ordered_products(folder):
+        r = times[page_key]
+        if row["marketplace"] == B.BL:
+            key = (B.BL, r["url"]) if "defaultItemSku=" in r["url"] and row["url"] is not None else None
+        else:
+            key = (B.PN, own[page_key, pos]) if own[page_key, pos] is not None and row["url"] is not None else None
+        if key:
+            documents.setdefault(key, {}).setdefault((r["fetched_at"], page_key, -pos), []).append(row["price"])
+    for r in times.values():
+        if r["stage"] == "discovery" and r["status"] == 200:
+            places = [(pos, url, B.price_text(price)) for pos, url, price in B.state_urls(r["body"]) or []] if r["marketplace"] == B.PN else [
+                (pos, url, B.trunc_of(price)) for pos, url, _, price in B.json_urls(r["body"]) or []]
+            for pos, url, price in places:
+                if url is not None and price is not None:
+                    at = (r["fetched_at"], r["page_key"], -pos)
+                    listings[r["marketplace"], url] = max(listings.get((r["marketplace"], url), (at, price)), (at, price))
+    out = []
+    for key, found in documents.items():
+        at = max(found)
+        fetched = min((p for p in found[at] if p is not None), default=None)
+        seen = listings.get(key)
+        out.append((*key, fetched, *((seen[1], seen[0][0]) if seen and seen[0][0] > at[0] else (fetched, at[0]))))
+    return [(*r[:4], r[4].replace(tzinfo=None).isoformat()) for r in out]
+
+
+def pasarnusa_queue_run(folder):
+    """Product rows of the runs whose discovery queue is as captured."""
+    wanted = {(run, *B.keys_of(url)) for run, url, _ in B.discovery(folder, B.PN)}
+    rows, latest = defaultdict(list), {}
+    for (_, page_key, pos, _), row in B.ordered_products(folder):
+        if row["marketplace"] == B.PN and row["url"] is not None:
+            rows[page_key, pos].append(row)
+    for r in B.captures(folder):
+        if r["marketplace"] == B.PN and r["stage"] == "products" and r["status"] == 200:
+            for pos, one in enumerate(json.loads(r["request_body"] or "[]"), 1):
+                key = (r["run_id"], one["variables"]["shopDomain"], one["variables"]["productKey"])
+                if key in wanted and (r["page_key"], pos) in rows:
+                    latest[key] = max(latest.get(key, (-1,)), (r["seq"], r["page_key"], pos))
+    return [(key[0], *(row[f] for f in B.PRODUCT_FIELDS)) for key, at in latest.items() for row in rows[at[1:]]]
+
+
+def belanjaku_queue_run(folder):
+    rows = {at[1]: row for at, row in B.ordered_products(folder) if row["marketplace"] == B.BL and row["url"] is not None}
+    latest, siblings = {}, defaultdict(list)
+    for r in B.captures(folder):
+        if r["page_key"] in rows:
+            latest[r["run_id"], r["url"]] = max(latest.get((r["run_id"], r["url"]), (-1,)), (r["seq"], r["page_key"]))
+    for page_key, _, url in B.sibling_variant_requests(folder):
+        siblings[page_key].append(url)
+    pages = {(run, *latest[run, url]) for run, url, _ in B.discovery(folder, B.BL) if (run, url) in latest}
+    pages |= {(run, *latest[run, url]) for run, _, page_key in list(pages) for url in siblings[page_key] if (run, url) in latest}
+    first = {}
+    for run, seq, page_key in sorted(pages):
+        first.setdefault((run, rows[page_key]["url"]), (run, *(rows[page_key][f] for f in B.PRODUCT_FIELDS)))
+    return list(first.values())

@@ -3,15 +3,17 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_spark import jobs
-from catalog_spark.operators import market
-from catalog_spark.sources import feeds
-from tests import brute_crawls, compare
+from catalog_spark.operators import categories, market
+from catalog_spark.plans import catalog
+from catalog_spark.sources import feeds, tables
+from tests import brute, brute_crawls, compare
 from tests.rows import capture, captures_df, state_page
 
 JOBS = ["feed_field_coverage", "category_market_report", "match_offers", "seed_crawl_run", "listing_changes",
-        "trace_discovered_products"]
+        "trace_discovered_products", "map_categories", "refresh_product_prices"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -58,3 +60,34 @@ def test_earlier_products_stay_until_a_newer_row_replaces_them(spark, data_dir,
     spark.createDataFrame(made_up, now.schema).write.parquet(earlier)
     merged = {tuple(r) for r in jobs.latest_product_per_url(spark, folder, earlier).collect()}
     assert merged == {tuple(r) for r in now.collect()} | {made_up[0]}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_catalogue_runs_give_exactly_the_rows_of_plain_python(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    captures, entries = tables.captures(spark, path), tables.queue_entries(spark, path)
+    for got, want in ((catalog.pasarnusa_catalog(captures, entries, tables.category_pages(spark, path)), brute_crawls.pasarnusa_queue_run(path)),
+                      (catalog.belanjaku_catalog(captures, entries), brute_crawls.belanjaku_queue_run(path))):
+        assert compare.diff(compare.spark_rows(got), [list(r) for r in want]) == ""
+
+
+def test_a_broken_refetch_hides_no_product(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.001")
+    captures, entries = tables.captures(spark, path), tables.queue_entries(spark, path)
+    cut = F.when(F.col("stage") == "products", F.expr("substr(body, 1, length(body) div 2)")).otherwise(F.col("body"))
+    again = captures.where((F.col("stage") == "products") & (F.col("status") == 200)).withColumns(
+        {"body": cut, "seq": F.col("seq") + 10**12, "page_key": -F.col("page_key")})
+    both = captures.unionByName(again)
+    assert catalog.belanjaku_catalog(both, entries).count() == len(brute_crawls.belanjaku_queue_run(path))
+    urls = {r.url for r in catalog.pasarnusa_catalog(both, entries, tables.category_pages(spark, path)).select("url").collect()}
+    assert urls == {r[1 + brute.PRODUCT_FIELDS.index("url")] for r in brute_crawls.pasarnusa_queue_run(path)}
+
+
+def test_doubly_linked_trees_end_and_null_keys_are_no_dangling_ids(spark):
+    nodes = {"none": None} | {f"n{i}": {"child": [{"id": f"n{i + 1}"}, {"id": f"n{i + 1}"}]} for i in range(40)} | {
+        "n40": {"child": [{"id": "none"}, {"id": "lost"}], "url": {}}}
+    roots = {"$ROOT_QUERY.categoryAllList({})": {"categories": [{"id": "n0"}]}}
+    loop = {"none": None, "n0": {"child": [{"id": "n1"}]}, "n1": {"child": [{"id": "n0"}, {"id": "none"}, {"id": "lost"}], "url": {}}}
+    pages = spark.createDataFrame([(1, state_page(roots | nodes)), (2, state_page(roots | loop))], "page_key long, page string")
+    got = {tuple(r) for r in categories.tree_anomalies(categories.category_state(pages)).collect()}
+    assert got == {(1, "shared", f"n{i}") for i in range(1, 41)} | {(1, "dangling", "lost"), (2, "dangling", "lost"), (2, "cycle", "n0")}

@@ -23,7 +23,12 @@ LONGEST = 5
 SUPPORT = 100
 KEPT = 2000
 #: Words that a task holds at once; a shard has about as many.
-SHARD = 8_000_000
+SHARD = 6_000_000
+BLOCK = 1 << 19
+#: Shards search at this part of their share of the support. Lower finds more, but leaves less unknown about the rest.
+LOWERED = 0.7
+#: Languages up to which their sizes are sent to every task.
+LANGUAGES = 100_000
 #: Bits that tell the counting tasks which phrases may matter. A false positive only costs work.
 BITS = 1 << 27
 _ENDS = np.zeros(256, bool)
@@ -34,45 +39,61 @@ UNKNOWN = "und"
 
 
 class Shard:
-    """Words of one language: their bytes, hashes, and the piece of text that each stands in."""
+    """Words of one language: their hashes, the piece of text that each stands in, and if wanted their bytes."""
 
-    def __init__(self):
-        self.held, self.size, self.at, self.pieces = [], 0, 0, 0
+    def __init__(self, texts: bool):
+        self.texts, self.held, self.size, self.at, self.pieces = texts, [], 0, 0, 0
 
     def add(self, data: np.ndarray, offsets: np.ndarray):
         words = words_of(data, offsets, _IN_WORD)
         ended = np.concatenate(([0], np.cumsum(_ENDS[data])))
         piece = ended[words.starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds)) + self.pieces
-        self.held.append((data, words.hashes, words.starts + self.at, words.ends + self.at, piece))
+        columns = [words.hashes, piece.astype(np.int32)]
+        if self.texts:
+            columns += [data.copy(), (words.starts + self.at).astype(np.int32), (words.ends + self.at).astype(np.int32)]
+        self.held.append(columns)
         self.size, self.at, self.pieces = self.size + len(words.hashes), self.at + len(data), self.pieces + int(ended[-1]) + len(offsets)
 
-    def whole(self):
-        return tuple(np.concatenate(x) for x in zip(*self.held))
+    def whole(self) -> list[np.ndarray]:
+        """The columns in one piece each; the parts are given up on the way."""
+        return [np.concatenate([columns.pop(0) for columns in self.held]) for _ in range(5 if self.texts else 2)]
 
 
-def _same_piece(piece: np.ndarray, size: int) -> np.ndarray:
-    return piece[:max(0, len(piece) - size + 1)] == piece[size - 1:]
+def _runs(hashes: np.ndarray, piece: np.ndarray, size: int, chosen) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs of ``size`` words within one piece that ``chosen(places, hashes)`` picks.
+
+    Long texts are done in blocks, so only what is picked takes memory.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for lo in range(0, len(hashes) - size + 1, BLOCK):
+        runs = run_hashes(hashes[lo:lo + BLOCK + size - 1], size)
+        at = np.flatnonzero(piece[lo:lo + len(runs)] == piece[lo + size - 1:lo + size - 1 + len(runs)])
+        runs, at = runs[at], at + lo
+        picked = chosen(at, runs)
+        found.append((at[picked], runs[picked]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def frequent_runs(hashes: np.ndarray, piece: np.ndarray, least: int):
     """Yield (hashes in order, counts) of the runs of each length that occur ``least`` times."""
     alive = np.ones(len(hashes) + 1, bool)
     for size in range(1, LONGEST + 1):
-        at = np.flatnonzero(_same_piece(piece, size) & alive[:-1][:max(0, len(hashes) - size + 1)] & alive[1:][:max(0, len(hashes) - size + 1)])
+        at, runs = _runs(hashes, piece, size, lambda at, runs: alive[at] & alive[at + 1])
         if not len(at):
             return
-        runs = run_hashes(hashes, size)[at]
         ordered = np.sort(runs)
         first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         counts = np.diff(np.append(first, len(ordered)))
         kept = counts >= least
         found, counts = ordered[first[kept]], counts[kept]
+        del ordered, first, kept
         yield found, counts
         alive = np.zeros(len(hashes) + 1, bool)
-        alive[at] = looked_up(runs, found, counts) > 0
+        for lo in range(0, len(at), BLOCK):
+            alive[at[lo:lo + BLOCK]] = looked_up(runs[lo:lo + BLOCK], found, counts) > 0
 
 
-def _shards(batches):
+def _shards(batches, texts: bool):
     """Yield (language, its words in the corpus, shard) so that a task never holds more than ``SHARD`` words."""
     held = {}
     for batch in batches:
@@ -86,7 +107,7 @@ def _shards(batches):
                     rows = [i for i, x in enumerate(mine) if x == lang]
                     part = np.concatenate([data[offsets[i]:offsets[i + 1]] for i in rows])
                     cut = np.concatenate(([0], np.cumsum([offsets[i + 1] - offsets[i] for i in rows])))
-                held.setdefault(lang, (sizes[row + mine.index(lang)], Shard()))[1].add(part, cut)
+                held.setdefault(lang, (sizes[row + mine.index(lang)], Shard(texts)))[1].add(part, cut)
             if sum(s.size for _, s in held.values()) >= SHARD:
                 yield from ((lang, n, s) for lang, (n, s) in held.items() if s.size)
                 held = {}
@@ -96,15 +117,15 @@ def _shards(batches):
 def _mined(texts: DataFrame, support: int) -> DataFrame:
     """Phrases that are frequent in a shard, as (lang, run, over); each shard also gives its slack with run null.
 
-    A shard with ``size`` of a language's ``n`` words searches for its share of the support, rounded up.
+    A shard with ``size`` of a language's ``n`` words searches for a part of its share of the support, rounded up.
     What it doesn't return occurs there at most ``share - 1`` times, which is the slack; ``over`` is what it
     found beyond that. So the sum of all slacks and of a phrase's ``over`` is never below its count.
     """
     def scan(batches):
         names = ["lang", "run", "over"]
-        for lang, n, shard in _shards(batches):
-            _, hashes, _, _, piece = shard.whole()
-            least = max(1, math.ceil(support * shard.size / n))
+        for lang, n, shard in _shards(batches, texts=False):
+            hashes, piece = shard.whole()
+            least = max(1, math.ceil(LOWERED * support * shard.size / n))
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([least - 1], pa.int64())], names)
             for found, counts in frequent_runs(hashes, piece, least):
                 for at in range(0, len(found), 1 << 16):
@@ -130,14 +151,15 @@ def _counted(texts: DataFrame, bitmap) -> DataFrame:
     """Occurrences, per part of the corpus, of the phrases whose bit is set: lang, phrase, size, f."""
     def scan(batches):
         bits = bitmap.value
-        for lang, _, shard in _shards(batches):
-            data, hashes, starts, ends, piece = shard.whole()
+        for lang, _, shard in _shards(batches, texts=True):
+            hashes, piece, data, starts, ends = shard.whole()
+
+            def marked(_, runs):
+                place = runs.view(np.int64) % BITS
+                return (bits[place // 32768 + 1, place % 32768 // 8] >> (place % 8).astype(np.uint8) & 1).astype(bool)
             for size in range(1, LONGEST + 1):
-                runs = run_hashes(hashes, size)
-                place = (runs.view(np.int64) % BITS).astype(np.int64)
-                hit = bits[place // 32768 + 1, place % 32768 // 8] >> (place % 8).astype(np.uint8) & 1
-                at = np.flatnonzero(_same_piece(piece, size) & (hit > 0))
-                _, first, counts = np.unique(runs[at], return_index=True, return_counts=True)
+                at, runs = _runs(hashes, piece, size, marked)
+                _, first, counts = np.unique(runs, return_index=True, return_counts=True)
                 for lo in range(0, len(first), 1 << 14):
                     some = at[first[lo:lo + (1 << 14)]]
                     phrases = [b" ".join(data[starts[i]:ends[i]].tobytes() for i in range(j, j + size)).lower().decode() for j in some.tolist()]
@@ -158,7 +180,8 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where(F.length("text") > 0)
     sizes = materialize(docs.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))).cast("long").alias("n")))
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    texts = docs.join(sizes.where("n > 0"), "lang").select("lang", "n", "text").coalesce(1 + total // SHARD * 2 + 4)
+    known = F.broadcast(sizes) if sizes.count() <= LANGUAGES else sizes
+    texts = docs.join(known.where("n > 0"), "lang").select("lang", "n", "text").coalesce(5 + 2 * (total // SHARD))
     mined = materialize(_mined(texts, support).groupBy("lang", "run").agg(F.sum("over").alias("over")))
     slack = mined.where("run is null").select("lang", F.col("over").alias("slack"))
     possible = mined.where("run is not null").join(slack, "lang").where(F.col("over") + F.col("slack") >= support)

@@ -26,6 +26,7 @@ from catalog_spark.plans import discovery as D
 from catalog_spark.plans import catalog as CAT
 from catalog_spark.plans import crawls as CR
 from catalog_spark.plans import fetches as FT
+from catalog_spark.plans import handoff as HO
 from catalog_spark.plans import product_table as PT
 from catalog_spark.profiles import BELANJAKU, PASARNUSA, PROFILES
 from catalog_spark.session import lasting_dir, materialize, new_output_dir
@@ -36,6 +37,13 @@ from catalog_spark.sources import stage as ST
 from catalog_spark.sources import tables as T
 
 
+def _handed_on(spark: SparkSession, folder: str, result: DataFrame, stage_rows) -> DataFrame:
+    """Store what the next crawl stage reads, replacing only the runs at hand, and return the result."""
+    result = materialize(result)
+    ST.write_stage(stage_rows(result), lasting_dir(spark, folder, "stage-inputs"))
+    return result
+
+
 # Queue entries -------------------------------------------------------------------------
 
 def decode_queue_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +126,10 @@ def match_product_requests(spark: SparkSession, folder: str) -> DataFrame:
 # Captures: outcomes and frontier --------------------------------------------------------
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture labelled ok, empty (belanjaku 422) or error."""
-    return FR.classify_responses(T.captures(spark, folder))
+    """Every capture labelled ok, empty (belanjaku 422) or error. Errors are also stored as rejects."""
+    captures = T.captures(spark, folder)
+    FR.error_rejects(captures).write.mode("overwrite").parquet(lasting_dir(spark, folder, "capture-rejects"))
+    return FR.classify_responses(captures)
 
 
 def capture_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,9 +160,10 @@ def _pasarnusa_category_state(spark: SparkSession, folder: str) -> DataFrame:
     return C.category_state(pages.select("page_key", F.col("html").alias("page")))
 
 
-def pasarnusa_category_leaves(spark: SparkSession, folder: str) -> DataFrame:
-    """Leaf category slugs of each captured pasarnusa category tree, in depth-first order: the discovery input."""
-    return C.leaf_categories(_pasarnusa_category_state(spark, folder))
+def pasarnusa_category_leaves(spark: SparkSession, folder: str, run_id: str = "next") -> DataFrame:
+    """Leaf category slugs of each captured pasarnusa category tree, in depth-first order. They are stored
+    as the discovery input of the run ``run_id``."""
+    return _handed_on(spark, folder, C.leaf_categories(_pasarnusa_category_state(spark, folder)), lambda df: HO.leaves_to_discovery(df, run_id))
 
 
 def category_tree_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,9 +171,10 @@ def category_tree_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return C.tree_anomalies(_pasarnusa_category_state(spark, folder))
 
 
-def belanjaku_category_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Level-4 category links of belanjaku category pages, as absolute URLs for the discovery queue."""
-    return C.category_links(T.category_pages(spark, folder))
+def belanjaku_category_links(spark: SparkSession, folder: str, run_id: str = "next") -> DataFrame:
+    """Level-4 category links of belanjaku category pages, as absolute URLs. They are stored as the
+    discovery input of the run ``run_id``."""
+    return _handed_on(spark, folder, C.category_links(T.category_pages(spark, folder)), lambda df: HO.links_to_discovery(df, run_id))
 
 
 def load_category_seeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,13 +280,15 @@ def listing_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pasarnusa_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct product URL a run's pasarnusa band walk collects, with the lowest page seq."""
-    return D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), PASARNUSA)
+    """Each distinct product URL a run's pasarnusa band walk collects, with the lowest page seq; also stored as the products input."""
+    walked = D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), PASARNUSA)
+    return _handed_on(spark, folder, walked, lambda df: HO.urls_to_products(df, PASARNUSA.marketplace))
 
 
 def belanjaku_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct product summary URL a run's belanjaku band walk collects, with the lowest page seq."""
-    return D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), BELANJAKU)
+    """Each distinct product summary URL a run's belanjaku band walk collects, with the lowest page seq; also stored as the products input."""
+    walked = D.discovery(T.captures(spark, folder), T.queue_entries(spark, folder), BELANJAKU)
+    return _handed_on(spark, folder, walked, lambda df: HO.urls_to_products(df, BELANJAKU.marketplace))
 
 
 # Product documents ------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from catalog_spark import jobs
 from catalog_spark.operators.lookups import BATCH_SIZE
 from catalog_spark.plans import discovery, fetches, product_table
+from catalog_spark.session import lasting_dir
 from catalog_spark.sources import feed_files, stage, tables
 from catalog_spark.streaming import lookups
 from tests import brute, compare
@@ -163,6 +164,19 @@ def test_extending_a_run_twice_adds_nothing(spark, tmp_path):
     same(stage.read_stage(spark, path), [("s", "r1", 1, "a"), ("s", "r2", 1, "a"), ("s", "r1", 8, "b")])
 
 
+def test_discovered_urls_are_the_stored_input_of_the_products_stage(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    walks = {m: getattr(jobs, f"{m}_discovery")(spark, folder) for m in ("pasarnusa", "belanjaku")}
+    leaves = jobs.pasarnusa_category_leaves(spark, folder, "new")
+    stored = stage.read_stage(spark, lasting_dir(spark, folder, "stage-inputs"))
+    for market, walk in walks.items():
+        same(stored.where(F.col("stage") == f"{market}_products").drop("stage"), [(r.run_id, r.seq, r.url) for r in walk.collect()])
+    slugs = [r.category_slug for r in leaves.orderBy("page_key", "ord").collect() if r.category_slug is not None]
+    assert [r.value for r in stored.where("run_id = 'new'").orderBy("seq").collect()] == slugs
+    errors = jobs.classify_responses(spark, folder).where("outcome = 'error'").count()
+    assert spark.read.parquet(lasting_dir(spark, folder, "capture-rejects")).count() == errors > 0
+
+
 # Feed files --------------------------------------------------------------------------------
 
 def test_feed_files_are_imported_once(spark, tmp_path):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalog_spark.session import materialize
+from catalog_spark.session import materialize, path_kind
 from catalog_spark.sources.feeds import loaded_lines, reject_reason
 
 LOG_DDL = "path string, n_lines bigint, n_loaded bigint, n_rejected bigint, n_options bigint, n_priced bigint, price_total bigint"
@@ -52,4 +52,6 @@ def import_feed_files(spark: SparkSession, root: str, out: str) -> DataFrame:
     lines = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root).select(
         relative.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     lines.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    if not path_kind(spark, f"{out}/log"):  # no file has ever come
+        return spark.createDataFrame([], LOG_DDL)
     return spark.read.schema(LOG_DDL).parquet(f"{out}/log").drop("batch")

@@ -19,6 +19,7 @@ from catalog_spark.sources import queue as Q
 from catalog_spark.streaming.streams import read_stream
 
 WAITING_DDL = "run_id string, seq bigint, shop_domain string, product_key string"
+LOOKUPS_DDL = "seq bigint, run_id string, shop_domain string, product_key string, request_id string, n int"
 #: Seconds without new entries after which incomplete requests are issued.
 DRY_SECONDS = 7
 
@@ -83,4 +84,6 @@ def stream_lookup_batches(spark: SparkSession, entries_path: str, out: str, dry:
         else:
             time.sleep(min(1.0, dry))
     issue_waiting(spark, out)
-    return spark.read.parquet(f"{out}/lookups").drop("part")
+    if not path_kind(spark, f"{out}/lookups"):  # no entry has ever come
+        return spark.createDataFrame([], LOOKUPS_DDL)
+    return spark.read.schema(LOOKUPS_DDL).parquet(f"{out}/lookups").drop("part")

@@ -202,6 +202,11 @@ def test_feed_files_are_imported_once(spark, tmp_path):
          [(want[0][0], 2, "blank"), (want[0][0], 4, "invalid"), (want[1][0], 1, "invalid"), (want[1][0], 2, "blank")])
 
 
+def test_an_empty_folder_imports_nothing(spark, tmp_path):
+    (tmp_path / "disk").mkdir()
+    assert feed_files.import_feed_files(spark, str(tmp_path / "disk"), str(tmp_path / "out")).count() == 0
+
+
 # Lookups from a stream ---------------------------------------------------------------------
 
 def test_lookups_wait_for_more_entries_and_survive_a_restart(spark, tmp_path):

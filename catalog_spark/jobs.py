@@ -177,9 +177,11 @@ def belanjaku_category_links(spark: SparkSession, folder: str, run_id: str = "ne
     return _handed_on(spark, folder, C.category_links(T.category_pages(spark, folder)), lambda df: HO.links_to_discovery(df, run_id))
 
 
-def load_category_seeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned belanjaku seed URLs with the category code the listing search takes."""
-    return SD.load_category_seeds(T.category_seeds(spark, folder))
+def load_category_seeds(spark: SparkSession, folder: str, run_id: str = "seeds") -> DataFrame:
+    """Cleaned belanjaku seed URLs with the category code the listing search takes. They are stored
+    as the discovery input of the run ``run_id``."""
+    return _handed_on(spark, folder, SD.load_category_seeds(T.category_seeds(spark, folder)),
+                      lambda df: HO.links_to_discovery(df, run_id))
 
 
 def unvisited_leaf_categories(spark: SparkSession, folder: str) -> DataFrame:

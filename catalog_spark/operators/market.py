@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from catalog_spark.session import materialize
 PATH_SEPARATOR = " > "
 #: Least share of common words of two like names, as a fraction.
 LIKE = (3, 5)
+#: Names of up to this many words meet on three of them, longer ones on two.
+SHORT_NAME = 12
 
 
 def latest_products(captures: DataFrame) -> DataFrame:
@@ -78,14 +82,43 @@ def listed_offers(captures: DataFrame) -> DataFrame:
     )
 
 
-def _rare_words(names: DataFrame) -> DataFrame:
-    """``(words, word)``: the rarest words of each name, one of which every like name shares."""
+def _shared_places() -> list[tuple[int, str, list[int]]]:
+    """``(n_words, sizes, places)``: which of its words, from the rarest, a short name may share with a like one.
+
+    Of the words that names of two sizes must have in common, the rarest three (or all, if fewer)
+    stand at one of these places in both.
+    """
+    part, whole = LIKE
+    rows = []
+    for n in range(1, SHORT_NAME + 1):
+        for other in range(1, SHORT_NAME + 1):
+            shared = -(-part * (n + other) // (part + whole))
+            if shared <= min(n, other):
+                taken = min(3, shared)
+                rows += [(n, f"{min(n, other)} {max(n, other)}", list(places))
+                         for places in combinations(range(n - shared + taken), taken)]
+    return rows
+
+
+def _meeting_words(names: DataFrame) -> DataFrame:
+    """``(words, meeting)``: groups of rare words of each name, one of which every like name has too.
+
+    Short names meet on up to three words, for each number of words that a like name can have. Where
+    one of two names is longer, they meet on two: both have the rarest two of their common words
+    among their own rarest.
+    """
     part, whole = LIKE
     each = names.select("words", F.explode("words").alias("word"))
     counts = names.select(F.explode("words").alias("word")).groupBy("word").count()
-    by_count = each.join(counts, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("w"))
-    enough = F.size("w") - F.ceil(F.size("w") * part / whole).cast("int") + 1
-    return by_count.select("words", F.explode(F.slice("w", F.lit(1), enough)["word"]).alias("word"))
+    rare = each.join(counts, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("count", "word"))).alias("w"))
+    rare = rare.select("words", F.col("w.word").alias("rare"), F.size("w").alias("n_words"))
+    places = names.sparkSession.createDataFrame(_shared_places(), "n_words int, sizes string, places array<int>")
+    short = rare.join(places, "n_words").select("words", F.concat(
+        F.array("sizes"), F.transform("places", lambda i: F.get("rare", i))).alias("meeting"))
+    enough = F.slice("rare", F.lit(1), F.col("n_words") - F.ceil(F.col("n_words") * part / whole).cast("int") + 2)
+    pairs = F.flatten(F.transform(enough, lambda a, i: F.transform(
+        F.slice(enough, i + 2, F.col("n_words")), lambda b: F.array(a, b))))
+    return short.unionByName(rare.where(F.col("n_words") * whole > SHORT_NAME * part).select("words", F.explode(pairs).alias("meeting")))
 
 
 def _common(a: Column, b: Column) -> Column:
@@ -96,19 +129,20 @@ def match_offers(captures: DataFrame) -> DataFrame:
     """For each pasarnusa offer the belanjaku offer with the most similar name, if one is like it:
     ``(url, price, other_id, other_price, similarity, price_gap)``.
 
-    Offers with the same words are compared once. Names meet on their rarest words only: two
-    names with enough words in common always share one of those, and common words pair nothing.
+    Offers with the same words are compared once. Names meet on groups of their rarest words, so
+    common words alone pair nothing.
     """
     part, whole = LIKE
     offers = materialize(listed_offers(captures))
     mine = offers.where(F.col("marketplace") == PASARNUSA.marketplace)
     theirs = (offers.where(F.col("marketplace") == BELANJAKU.marketplace)
               .groupBy("words").agg(F.min(F.struct("price", "id")).alias("offer")))
-    rare = materialize(_rare_words(offers.select("words").distinct()))
+    rare = materialize(_meeting_words(offers.select("words").distinct()))
     left = rare.join(mine.select("words").distinct(), "words", "left_semi")
-    right = rare.join(theirs, "words").select("word", F.col("words").alias("other_words"), "offer")
+    right = rare.join(theirs, "words").select("meeting", F.col("words").alias("other_words"), "offer")
+    near_size = F.least(F.size("words"), F.size("other_words")) * whole >= F.greatest(F.size("words"), F.size("other_words")) * part
     common = _common(F.col("words"), F.col("other_words"))
-    pairs = left.join(right, "word").select("words", "offer", common.alias("n"), (
+    pairs = left.join(right, "meeting").where(near_size).select("words", "offer", common.alias("n"), (
         F.size("words") + F.size("other_words") - common).alias("of"))
     best = (
         pairs.where(F.col("n") * whole >= F.col("of") * part)

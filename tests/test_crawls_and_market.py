@@ -1,6 +1,8 @@
 """Crawl and market jobs: against plain Python, and on small cases made up for the tests."""
 
+import collections
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,19 @@ def test_offers_match_whatever_the_case_order_and_spaces_of_names(spark):
     assert [tuple(r) for r in market.match_offers(caps).collect()] == [("u1", 1000, "m2", 900, 1.0, -100)]
 
 
+def test_like_names_always_meet(spark):
+    random_, names = random.Random(4), set()
+    for _ in range(500):
+        n = random_.choice([1, 2, 3, 4, 5, 7, 9, 11, 12, 13, 14, 18, 20])
+        names.add(tuple(sorted({f"w{random_.randrange(max(3, int(n * 1.5)))}" for _ in range(n)})))
+    groups = collections.defaultdict(set)
+    for r in market._meeting_words(spark.createDataFrame([(list(x),) for x in names], "words array<string>")).collect():
+        groups[tuple(r.meeting)].add(tuple(r.words))
+    met = {(a, b) for group in groups.values() for a in group for b in group}
+    like = {(a, b) for a in names for b in names if 5 * len({*a} & {*b}) >= 3 * len({*a} | {*b})}
+    assert len(like) > 2 * len(names) and like <= met
+
+
 def test_field_coverage_counts_blank_and_unreadable_values(spark):
     lines = ['{"name":" ","price":"12","stock":"many","image_urls":[]}', '{"name":"x","price":0}', "{broken"]
     df = spark.createDataFrame([(f"feeds/shop_products/20260101-000000/{i}.jl", i, x) for i, x in enumerate(lines)],

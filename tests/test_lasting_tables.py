@@ -168,11 +168,13 @@ def test_discovered_urls_are_the_stored_input_of_the_products_stage(spark, data_
     folder = os.path.join(data_dir, "sf0.001")
     walks = {m: getattr(jobs, f"{m}_discovery")(spark, folder) for m in ("pasarnusa", "belanjaku")}
     leaves = jobs.pasarnusa_category_leaves(spark, folder, "new")
+    seeds = jobs.load_category_seeds(spark, folder, "seeded")
     stored = stage.read_stage(spark, lasting_dir(spark, folder, "stage-inputs"))
     for market, walk in walks.items():
         same(stored.where(F.col("stage") == f"{market}_products").drop("stage"), [(r.run_id, r.seq, r.url) for r in walk.collect()])
     slugs = [r.category_slug for r in leaves.orderBy("page_key", "ord").collect() if r.category_slug is not None]
     assert [r.value for r in stored.where("run_id = 'new'").orderBy("seq").collect()] == slugs
+    same(stored.where("run_id = 'seeded'").select("stage", "value"), [("belanjaku_discovery", r.url) for r in seeds.collect()])
     errors = jobs.classify_responses(spark, folder).where("outcome = 'error'").count()
     assert spark.read.parquet(lasting_dir(spark, folder, "capture-rejects")).count() == errors > 0
 

@@ -220,7 +220,7 @@ def test_shared_passage_stays_once(docs, empty):
     assert len(cut) == len(made_up_rows()) and after[16] == before[16] and after[0] is None
     for i in (17, 18):
         assert len(after[i]) < 0.6 * len(before[i]) and f"start {i - 16}" in after[i] and f"end {i - 16}" in after[i]
-    assert all(after[i] == before[i] for i in range(16))
+    assert after[12] == "" and all(after[i] == before[i] for i in range(16) if i != 12)  # 12 is a copy of 7, a single long line
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
@@ -229,7 +229,40 @@ def test_short_passages_go_from_end_to_end(spark):
     texts = [f"a\n{long}\nb\n{two}\nc\nsame\n", f"d\n{long}\ne\nsame\nf", f"g\n{two}\nh\n", f"i\n{two}", f"{long}\nj", long]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.text, r.removed_chunks) for r in line_dedup.remove_repeated_passages(docs).collect()}
-    assert got == {0: (texts[0], 0), 1: ("d\ne\nsame\nf", 1), 2: ("g\nh\n", 1), 3: ("i", 1), 4: ("j", 1), 5: (long, 0)}
+    assert got == {0: (texts[0], 0), 1: ("d\ne\nsame\nf", 1), 2: ("g\nh\n", 1), 3: ("i", 1), 4: ("j", 1), 5: ("", 1)}
+
+
+def test_removed_lines_are_those_of_earlier_pairs_and_long_lines(spark):
+    random_ = random.Random(6)
+    stock = [prose(500 + i, 60 if i % 9 == 0 else 5) for i in range(70)]
+    texts = []
+    for i in range(150):  # own lines around copied runs of one to twelve lines
+        lines = []
+        for _ in range(random_.randrange(4)):
+            at = random_.randrange(60)
+            lines += [f"own {i} {random_.random()}"] * random_.randrange(2) + stock[at:at + random_.randrange(1, 13)]
+        texts.append("\n".join(lines) if i % 10 else None)
+    seen, expected = set(), []
+    for x in texts:
+        lines, gone = (x or "").split("\n"), set()
+        for j, line in enumerate(lines):
+            for run in (tuple(lines[j:j + 2]), (line,)):
+                if len(run) == 2 or len(line.split()) > 50:
+                    gone |= set(range(j, j + len(run))) if run in seen else set()
+                    seen.add(run)
+        expected.append("\n".join(y for j, y in enumerate(lines) if j not in gone))
+    rows = [(i, x, "rest", 1) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[9], rows[9]], "doc_id long, text string, rest string, _row int")
+    got = line_dedup.remove_repeated_passages(docs).collect()
+    assert len(got) == len(rows) + 2 and all((r.text or "") == expected[r.doc_id] for r in got)
+    assert sum(map(len, expected)) < 0.5 * sum(len(x or "") for x in texts)
+
+
+def test_chunks_of_a_passage_are_the_same_wherever_it_stands():
+    passage = [f"line {i}" for i in range(40)]
+    texts = ["\n".join([f"own {i} {j}" for j in range(i)] + passage + [f"end {i}"]) for i in range(5)]
+    chunks = [{x for j, _, x in line_dedup.text_chunks(texts) if j == i} for i in range(5)]
+    assert len(set.intersection(*chunks)) >= max(map(len, chunks)) - 4 > 4
 
 
 def test_fingerprints_tell_equal_and_edited_texts(spark):

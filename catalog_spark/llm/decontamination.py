@@ -7,7 +7,8 @@ the written words as a key, and windows of a document and items with equal keys
 candidates; as many repetitions follow as the wanted recall needs. Edit distance then decides.
 
 Each edit destroys at most two of an item's word pairs, so only windows with enough pairs of
-the benchmark are walked at all. The benchmark goes to the documents in blocks of bounded size.
+the benchmark are walked at all. Items of a few words are found by the hash of their exact
+sequence of words. The benchmark goes to the documents in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from catalog_spark.llm.words import mixed, run_hashes, text_slices, words_of
 EDITS = 0.2
 #: Share of passages at that distance that the repetitions find at least.
 RECALL = 0.99
-#: Items with fewer words are everyday phrases and are not looked for.
+#: Items with fewer words leave no room for edits and are looked for word by word.
 LEAST_WORDS = 8
 #: Words sampled for a key.
 SAMPLED = 3
@@ -52,6 +53,7 @@ class Items(NamedTuple):
     words: list[np.ndarray]
     pairs: np.ndarray
     groups: list[Group]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # per number of words: hashes in order, and their items
 
 
 def padded(texts: list[np.ndarray], width: int) -> np.ndarray:
@@ -105,9 +107,13 @@ def prepared(ids: list, texts: list[str]) -> Items:
     """Index benchmark items for the search."""
     words = [words_of(np.frombuffer(x, np.uint8), np.array([0, len(x)]), _LETTERS).hashes
              for x in ((text or "").encode() for text in texts)]
-    ids = [i for i, w in zip(ids, words) if len(w) >= LEAST_WORDS]
-    words = [w for w in words if len(w) >= LEAST_WORDS]
-    groups, sizes = [], np.array([len(w) for w in words], int)
+    groups, short, sizes = [], {}, np.array([len(w) for w in words], int)
+    for n in range(1, LEAST_WORDS):
+        own = np.flatnonzero(sizes == n)
+        if len(own):
+            hashes = np.concatenate([run_hashes(words[i], n) for i in own])
+            order = np.argsort(hashes, kind="stable")
+            short[n] = hashes[order], own[order]
     size = LEAST_WORDS
     while size <= sizes.max(initial=0):
         longer = max(size + 1, int(size * 1.2))
@@ -122,8 +128,26 @@ def prepared(ids: list, texts: list[str]) -> Items:
             needed = min(n - 1 - 2 * int(EDITS * n) for n in range(size, longer))
             groups.append(Group(size, longer - 1 + int(EDITS * (longer - 1)), needed, keys))
         size = longer
-    pairs = np.unique(np.concatenate([run_hashes(w, 2) for w in words])) if words else np.zeros(0, np.uint64)
-    return Items(ids, words, pairs, groups)
+    long = [run_hashes(w, 2) for w in words if len(w) >= LEAST_WORDS]
+    return Items(ids, words, np.unique(np.concatenate(long)) if long else np.zeros(0, np.uint64), groups, short)
+
+
+def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in ``wanted``, in the ordered ``keys``) of all equal pairs."""
+    lo = np.searchsorted(keys, wanted)
+    n = np.searchsorted(keys, wanted, "right") - lo
+    at = np.repeat(np.arange(len(wanted)), n)
+    return at, np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + lo[at]
+
+
+def _short_items(items: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first word, words) of each place where a text has an item of a few words."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    for n, (keys, own) in items.short.items():
+        at, key = _matches(keys, run_hashes(words, n))
+        inside = text[at] == text[at + n - 1]
+        at, key = at[inside], key[inside]
+        yield from zip(text[at].tolist(), own[key].tolist(), (at - bounds[text[at]]).tolist(), [n] * len(at))
 
 
 def edit_distances(item: np.ndarray, windows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,9 +192,8 @@ def _same(items: Items, group: Group, windows: np.ndarray, sizes: np.ndarray) ->
     wide = np.pad(windows, ((0, 0), (0, max(0, _steps(group.size) - windows.shape[1]))))
     for r, (keys, own) in enumerate(group.keys):
         key = walked_keys(wide, group.size, r)
-        lo, n = np.searchsorted(keys, key), np.searchsorted(keys, key, "right") - np.searchsorted(keys, key)
-        at = np.repeat(np.arange(len(key)), n)
-        found.append(own[np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + lo[at]] * len(windows) + at)
+        at, item = _matches(keys, key)
+        found.append(own[item] * len(windows) + at)
     which, window = np.divmod(np.unique(np.concatenate(found)), len(windows))
     for item in np.unique(which).tolist():
         mine = window[which == item]
@@ -193,6 +216,9 @@ def search(items: Items, texts: pa.Array) -> list[tuple[int, int, int, int, int]
 
     for row, data, offsets in text_slices(texts):
         words = words_of(data, offsets, _LETTERS)
+        for text, item, first, length in _short_items(items, words.hashes, words.bounds):
+            key, new = (text + row, item), (0, first, length)
+            best[key] = min(best.get(key, new), new)
         for i, (text, *rest) in _windows(items, words.hashes, words.bounds):
             held.setdefault(i, []).append((text + row, *rest))
             if sum(len(x[0]) for x in held[i]) > HELD:
@@ -214,7 +240,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return (doc_id, item_id, first_word, n_words, edits) for each benchmark item in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; ids are integers. The passage with
-    the fewest edits counts, then the first. Null and empty texts contain nothing; a repeated row
+    the fewest edits counts, then the first; items under ``LEAST_WORDS`` words match without edits only. Null and empty texts contain nothing; a repeated row
     or item is reported each time. Words are runs of letters and digits, lower-cased in A-Z.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, edits long"

@@ -117,9 +117,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
     """
     docs = docs.drop("lang_pred", "score")
     keep = docs.columns if keep is None else keep
-    names = [*keep, "_text", "_letters"]
-    rows = docs.select(*keep, F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = T.StructType([*rows.drop("_text", "_letters").schema, T.StructField("lang_pred", T.StringType()),
+    names = [*keep, "text", "letters"]
+    rows = docs.select(*keep, F.col(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    rows = rows.toDF(*(f"c{i}" for i in range(len(names))))  # the columns kept may have any names
+    schema = T.StructType([*docs.select(*keep).schema, T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
     languages = np.array(model.languages or [UNKNOWN], object)
 

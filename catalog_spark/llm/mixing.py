@@ -58,12 +58,13 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    drawn = docs.withColumn("_draw", draw)  # before the join, which then needs no text of its own
+    drawing, of = (name + "_" * max(map(len, docs.columns)) for name in ("draw", "of"))  # longer than any name there
+    drawn = docs.withColumn(drawing, draw)  # before the join, which then needs no text of its own
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
+    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", of)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    copies = F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("long")
-    return drawn.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies).drop("_source", "_draw")
+    copies = F.floor(rate) + (F.col(drawing) < rate - F.floor(rate)).cast("long")
+    return drawn.join(targets, F.col("source").eqNullSafe(F.col(of))).withColumn("copies", copies).drop(of, drawing)
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

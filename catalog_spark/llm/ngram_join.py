@@ -64,7 +64,8 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
                  pa.array([common] + [None] * (len(sets) - 1), pa.list_(pa.int64()))],
                 ["row_key", "n_shingles", "set_id", "common"])
 
-    return docs.mapInArrow(run, "row_key long, n_shingles long, set_id long, common array<long>")
+    key = docs.schema["row_key"].dataType.simpleString()
+    return docs.mapInArrow(run, f"row_key {key}, n_shingles long, set_id long, common array<long>")
 
 
 _PARCEL = "part int, hot boolean, sets binary, sizes binary, counts binary, shingles binary, spread binary"
@@ -330,6 +331,14 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: float,
     return links.unionByName(_group_links(_in_blocks(groups, gathered), threshold))
 
 
+def _grouped(docs: DataFrame, size: int, threshold: float, gathered: int) -> DataFrame:
+    """Per document (row_key, text) its row_key, n_shingles and the set_id that stands for its group."""
+    sets = materialize(document_sets(docs, size))
+    joined = components(similar_sets(docs, sets, size, threshold, gathered))
+    return sets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "row_key", "n_shingles", F.coalesce("component", "set_id").alias("set_id"))
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                  threshold: float = 0.75, gathered: int = GATHERED) -> DataFrame:
     """Return (``key``, n_shingles, component_id) for every row of ``docs``.
@@ -341,10 +350,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     the smallest key of the others. ``key`` is an integer column; other columns are ignored.
     """
     docs = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).cast("string").alias("text"))
-    sets = materialize(document_sets(docs, size))
-    joined = components(similar_sets(docs, sets, size, threshold, gathered))
-    rows = sets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "row_key", "n_shingles", F.coalesce("component", "set_id").alias("set_id"))
+    rows = _grouped(docs, size, threshold, gathered)
     full = rows.where("n_shingles > 0")
     smallest = full.groupBy("set_id").agg(F.min("row_key").alias("component_id"))
     return full.join(smallest, "set_id").select(F.col("row_key").alias(key), "n_shingles", "component_id").unionByName(
@@ -356,17 +362,21 @@ def near_duplicates(spark, folder: str) -> DataFrame:
     return link_similar(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def without_similar(docs: DataFrame, **options) -> DataFrame:
+def without_similar(docs: DataFrame, size: int = 5, threshold: float = 0.75, gathered: int = GATHERED) -> DataFrame:
     """One row of ``docs`` for each group of similar documents: that with the smallest doc_id.
 
-    Rows with equal doc_id and text count as one document. Rows without a doc_id or words are
-    in no group and all stay.
+    Rows with equal doc_id and text count as one document; of different texts with that doc_id in
+    one group, one stays. Rows without a doc_id or words are in no group and all stay.
     """
-    groups = link_similar(docs, **options)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(gone, "doc_id", "left_anti")
-    again = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    row = F.xxhash64("doc_id", "text")
+    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row")).alias("row_key"), "text")
+    members = materialize(_grouped(keyed, size, threshold, gathered).where("n_shingles > 0 and row_key.doc_id is not null"))
+    first = members.groupBy("set_id").agg(F.min("row_key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(first, "set_id")
+    gone = others.where("row_key <> first").select(F.col("row_key.row").alias("gone")).distinct()
+    rest = docs.join(gone, row == gone["gone"], "left_anti")
+    again = others.where("row_key = first").groupBy("row_key.row").count().where("count > 1").select(F.col("row").alias("again"))
     if again.isEmpty():
-        return rest.select(*docs.columns)
-    repeated = rest.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(again, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+        return rest
+    repeated = rest.join(again, row == again["again"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(again, row == again["again"], "left_anti").unionByName(repeated)

@@ -43,7 +43,9 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS, k
 
 def number_slots(rows: DataFrame, shard: str = "shard", to: str = "slot") -> DataFrame:
     """Add each row's place in its shard, from 0 without gaps, however large a shard is."""
-    return index_within(rows.withColumn("_place", F.monotonically_increasing_id()), shard, "_place", to).drop("_place")
+    packed = rows.select(F.struct(*(c for c in rows.columns if c != to)).alias("whole"), F.col(shard).alias("shard"),
+                         F.monotonically_increasing_id().alias("place"))
+    return index_within(packed, "shard", "place", "slot").select("whole.*", F.col("slot").alias(to))
 
 
 def document_shards(spark, folder: str) -> DataFrame:

@@ -87,6 +87,33 @@ def test_one_of_each_group_stays(docs, empty):
     assert ngram_join.link_similar(empty).count() == ngram_join.without_similar(empty).count() == 0
 
 
+def test_a_repeated_id_does_not_take_clean_texts_along(spark):
+    rows = [(1, prose(1, 80)), (2, prose(1, 80)), (2, prose(2, 80)), (3, prose(2, 80)), (4, "a b"), (4, "a b"), (5, prose(3, 80)),
+            (5, prose(3, 79)), (None, prose(1, 80)), (6, None), (6, None)]
+    kept = ngram_join.without_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 7 and {tuple(r) for r in kept} >= {rows[0], rows[2], rows[4], rows[8], rows[9]}
+    assert sum(r.doc_id == 5 for r in kept) == 1 and sum(r.doc_id == 6 for r in kept) == 2
+
+
+def test_columns_with_names_used_inside_stay(spark):
+    names = ["_text", "_letters", "_row", "_draw", "_source", "_slice", "_place", "rest", "draw", "of", "doc", "row", "again", "gone"]
+    table = spark.createDataFrame([(i, prose(i, 30), "en", "a", *range(len(names))) for i in range(6)],
+                                  "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    for result in (language.identify(table, language.fit(table)), line_dedup.remove_repeated_passages(table), mixing.plan_copies(table),
+                   sharding.number_slots(sharding.assign_shards(table)), ngram_join.without_similar(table)):
+        assert [tuple(r) for r in result.select(names).collect()] == [tuple(range(len(names)))] * 6
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "what is THE capital of france"), (3, "blue whale"),
+                                       (4, "?"), (5, "zebra"), (6, prose(9, 20))], "item_id long, text string")
+    texts = ["so: what is the capital of France, then", "what is a capital of france", "deep blue", "whale blue whale blue whale", prose(9, 20) + " zebra"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [tuple(r) for r in decontamination.find_items(docs, benchmark).collect()]
+    assert sorted(found) == [(0, 1, 1, 6, 0), (0, 2, 1, 6, 0), (3, 3, 1, 2, 0), (4, 5, 20, 1, 0), (4, 6, 0, 20, 0)]
+    assert sorted(r.doc_id for r in decontamination.without_items(docs, benchmark).collect()) == [1, 2]
+
+
 def test_word_statistics_and_held_out_scores(docs, empty):
     rows = made_up_rows()
     learned = [r for r in rows if r[0] is not None and r[0] % 3]

@@ -106,3 +106,32 @@ def test_doubly_linked_trees_end_and_null_keys_are_no_dangling_ids(spark):
     pages = spark.createDataFrame([(1, state_page(roots | nodes)), (2, state_page(roots | loop))], "page_key long, page string")
     got = {tuple(r) for r in categories.tree_anomalies(categories.category_state(pages)).collect()}
     assert got == {(1, "shared", f"n{i}") for i in range(1, 41)} | {(1, "dangling", "lost"), (2, "dangling", "lost"), (2, "cycle", "n0")}
+
+
+def offer_pages(spark, mine, theirs):
+    """Captured listings of made-up names; ids are places in the lists, and prices too."""
+    state = {"$ROOT_QUERY.searchProduct": {"products": [{"id": f"e{i}"} for i in range(len(mine))]},
+             **{f"e{i}": {"url": f"u{i}", "name": " ".join(n), "price": f"Rp{i + 1}"} for i, n in enumerate(mine)}}
+    listing = {"data": {"products": [{"formattedId": f"m{i}", "itemSku": "s", "name": " ".join(n), "price": {"minPrice": i // 3}}
+                                     for i, n in enumerate(theirs)]}}
+    return captures_df(spark, [capture(1, state_page(state), stage="discovery"),
+                               capture(2, listing, marketplace="belanjaku", stage="discovery")])
+
+
+def test_names_are_compared_in_pairs_only_if_long_and_once(spark):
+    random_ = random.Random(8)
+    names = [sorted(random_.sample([f"w{i:02}" for i in range(n + 3)], n)) for n in [3, 4, 5, 6, 7, 8, 12, 20, 30] for _ in range(12)]
+    mine, theirs = names[::2], names[1::2]
+    groups = market._meeting_words(spark.createDataFrame([(list(n),) for n in {*map(tuple, names)}], "words array<string>")).where("ids is not null")
+    other = groups.select("meeting", F.col("words").alias("other"), F.col("earlier").alias("other_earlier"))
+    met = groups.join(other, "meeting").where("earlier & other_earlier = 0").groupBy("words", "other").count()
+    assert met.where("size(words) > 8").count() > 500 and met.where("count > 1").isEmpty()
+    assert groups.where("size(words) < 6").isEmpty()
+
+    wanted = {}
+    for i, a in enumerate(mine):
+        like = [(-len({*a} & {*b}) / len({*a} | {*b}), k // 3, f"m{k}") for k, b in enumerate(theirs)]
+        if min(like)[0] <= -0.6:
+            wanted[f"u{i}"] = min(like)
+    found = market.match_offers(offer_pages(spark, mine, theirs)).collect()
+    assert {r.url: (-r.similarity, r.other_price, r.other_id) for r in found} == wanted and len(wanted) > 40

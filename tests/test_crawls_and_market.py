@@ -135,3 +135,9 @@ def test_names_are_compared_in_pairs_only_if_long_and_once(spark):
             wanted[f"u{i}"] = min(like)
     found = market.match_offers(offer_pages(spark, mine, theirs)).collect()
     assert {r.url: (-r.similarity, r.other_price, r.other_id) for r in found} == wanted and len(wanted) > 40
+
+
+def test_known_listings_are_not_read_again(spark):
+    caps = offer_pages(spark, [["red", "pan"], ["big", "red", "pot"]], [["pan", "red"], ["blue", "cup"]])
+    found = market.match_offers(caps.limit(0), market.listed_products(caps)).collect()
+    assert found == market.match_offers(caps).collect() and [r.url for r in found] == ["u0"]

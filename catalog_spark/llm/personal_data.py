@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from catalog_spark.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Texts that the trees are fitted on, about; taken by a hash of the text.
-TRAINING_TEXTS = 20_000
 #: Share of counterexamples that may pass a threshold.
 WRONG = 0.01
 #: Characters on both sides of a span that the trees see.
@@ -198,12 +196,8 @@ def _loosened(kind: str, text: Column) -> Column:
     return F.replace(text, F.lit("."), F.lit("[.]")) if kind == "ip" else F.regexp_replace(digits(text), "([0-9]{4})(?=[0-9])", "$1.")
 
 
-def fit(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS, trees: int = 20) -> Judge:
-    """Fit on about ``texts`` texts; half of them set the thresholds. Without examples of both sorts nothing is selected."""
-    share = min(1.0, texts / max(1, docs.count()))
-    part = F.pmod(F.xxhash64(text), F.lit(1 << 20))
-    chosen = docs.where(part < share * (1 << 20)).select(F.col(text).alias("text"), (part % 2 == 0).alias("held_out"))
-
+def _examples(text: Column) -> Column:
+    """Labelled spans of a text: its proposals, and its confirmed spans rewritten."""
     def rewritten(place: int) -> Column:
         kinds = F.array(*map(F.lit, [0] if place == 0 else [1, 2, 3]))
 
@@ -213,22 +207,37 @@ def fit(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS, trees:
             return F.flatten(F.transform(F.array(loose, *other), lambda span, i: F.transform(kinds, lambda kind: F.struct(
                 _with_features(span, kind).alias("span"), ((kind == place) & (i == 0)).cast("double").alias("label")))))
 
-        return F.flatten(F.transform(confirmed_spans(F.col("text"), KINDS[place]), examples))
+        return F.flatten(F.transform(confirmed_spans(text, KINDS[place]), examples))
 
-    plain = F.transform(F.flatten(proposals(F.col("text"))), lambda span: F.struct(span.alias("span"), F.lit(0.0).alias("label")))
-    rows = materialize(chosen.select("held_out", F.explode(F.concat(plain, *map(rewritten, range(len(KINDS))))).alias("x")).select(
-        "held_out", "x.label", "x.span.*"))
-    learned = rows.where(~F.col("held_out"))
-    if learned.select("label").distinct().count() < 2:
-        return Judge("", (1.0,) * len(KINDS))
+    plain = F.transform(F.flatten(proposals(text)), lambda span: F.struct(span.alias("span"), F.lit(0.0).alias("label")))
+    return F.concat(plain, *map(rewritten, range(len(KINDS))))
+
+
+def fit(docs: DataFrame, text: str = "text", trees: int = 20) -> Judge:
+    """Fit on all texts. Without examples of both sorts in both halves of the texts nothing is selected.
+
+    Spans that look the same to the trees count as one example with a weight. Thresholds come from all
+    counterexamples, each scored by trees that learned from the other half of the texts.
+    """
     names = list(features(F.lit(0), F.lit(""), F.lit(""), F.lit("")))
-    model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=7).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(learned).select("features", "label"))
-    judge = Judge(model.toDebugString, ())
-    wrong = rows.where("held_out and label = 0").withColumn("score", judge.score(F.struct(*names))).groupBy("kind").agg(
-        F.percentile("score", 1 - WRONG).alias("least")).collect()
+    half = F.pmod(F.xxhash64(text), F.lit(2)).alias("half")
+    rows = materialize(docs.select(half, F.explode(_examples(F.col(text))).alias("x")).groupBy(
+        "half", "x.label", *(F.col("x.span")[name].alias(name) for name in names)).agg(F.count("*").alias("n")))
+    if rows.select("half", "label").distinct().count() < 4:
+        return Judge("", (1.0,) * len(KINDS))
+
+    def learned(examples: DataFrame) -> Judge:
+        weighted = VectorAssembler(inputCols=names, outputCol="features").transform(examples.groupBy("label", *names).agg(
+            F.sum("n").cast("double").alias("weight")))
+        model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(
+            weighted.select("features", "label", "weight"))
+        return Judge(model.toDebugString, ())
+
+    scored = [rows.where((F.col("half") == i) & (F.col("label") == 0)).select(
+        "kind", "n", learned(rows.where(F.col("half") != i)).score(F.struct(*names)).alias("score")) for i in (0, 1)]
+    wrong = scored[0].unionByName(scored[1]).groupBy("kind").agg(F.percentile("score", 1 - WRONG, F.col("n")).alias("least")).collect()
     least = {int(r["kind"]): r["least"] for r in wrong}
-    return Judge(judge.trees, tuple(max(0.5, least.get(i, 0.5)) for i in range(len(KINDS))))
+    return Judge(learned(rows).trees, tuple(max(0.5, least.get(i, 0.5)) for i in range(len(KINDS))))
 
 
 def find_spans(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:

@@ -30,6 +30,8 @@ KINDS = ("email", "ip", "card", "phone")
 WRONG = 0.01
 #: Characters on both sides of a span that the trees see.
 CONTEXT = 30
+#: Different examples for each task of the training, which shuffles once for every level of every tree.
+EXAMPLES = 20_000
 
 _LOCAL = "A-Za-z0-9._%+-"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -225,10 +227,11 @@ def fit(docs: DataFrame, text: str = "text", trees: int = 20) -> Judge:
         "half", "x.label", *(F.col("x.span")[name].alias(name) for name in names)).agg(F.count("*").alias("n")))
     if rows.select("half", "label").distinct().count() < 4:
         return Judge("", (1.0,) * len(KINDS))
+    tasks = 1 + rows.count() // EXAMPLES
 
     def learned(examples: DataFrame) -> Judge:
         weighted = VectorAssembler(inputCols=names, outputCol="features").transform(examples.groupBy("label", *names).agg(
-            F.sum("n").cast("double").alias("weight")))
+            F.sum("n").cast("double").alias("weight")).coalesce(tasks))
         model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(
             weighted.select("features", "label", "weight"))
         return Judge(model.toDebugString, ())

@@ -1,36 +1,36 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Phrases are mined in shards. A phrase with the wanted support has its fair share of it in at
-least one shard, so each shard is searched completely at that lower support, the phrases found
-anywhere are put together, and those that can still reach the support are counted exactly over
-all texts. Counts are per language.
+Phrases are counted exactly in two steps: single words and pairs first, then the longer phrases
+whose pairs are all frequent. A task adds up what it holds and sends hashes with their counts, packed,
+to the part that each hash names. Only for frequent phrases are the words looked up in the texts
+again, and only in few of the texts that have them. Counts are per language and exact up to
+collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_spark.llm.word_counts import looked_up
-from catalog_spark.llm.words import run_hashes, text_slices, words_of
+from catalog_spark.llm.word_counts import cuts, part_of
+from catalog_spark.llm.words import mixed, restored, run_hashes, squeezed, text_slices, words_of
 from catalog_spark.session import materialize
 
 LONGEST = 5
 SUPPORT = 100
 KEPT = 2000
-#: Words that a task holds at once; a shard has about as many.
-SHARD = 6_000_000
+#: Words that a task holds at once.
+SHARD = 1_500_000
+#: Words of a language for each part that adds up counts.
+PART = 1_000_000
 BLOCK = 1 << 19
-#: Shards search at this part of their share of the support. Lower finds more, but leaves less unknown about the rest.
-LOWERED = 0.7
 #: Languages up to which their sizes are sent to every task.
 LANGUAGES = 100_000
-#: Bits that tell the counting tasks which phrases may matter. A false positive only costs work.
+#: Bits that tell tasks which phrases may be frequent, and where a hash has its three. A false positive only costs work.
 BITS = 1 << 27
+PROBES = (0, 18, 36)
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _IN_WORD = ~_ENDS
@@ -39,7 +39,7 @@ UNKNOWN = "und"
 
 
 class Shard:
-    """Words of one language: their hashes, the piece of text that each stands in, and if wanted their bytes."""
+    """Words of one language: their hashes, the piece and a tag of the text that each stands in, and if wanted their bytes."""
 
     def __init__(self, texts: bool):
         self.texts, self.held, self.size, self.at, self.pieces = texts, [], 0, 0, 0
@@ -47,8 +47,11 @@ class Shard:
     def add(self, data: np.ndarray, offsets: np.ndarray):
         words = words_of(data, offsets, _IN_WORD)
         ended = np.concatenate(([0], np.cumsum(_ENDS[data])))
-        piece = ended[words.starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds)) + self.pieces
-        columns = [words.hashes, piece.astype(np.int32)]
+        lengths = np.diff(words.bounds)
+        piece = ended[words.starts] + np.repeat(np.arange(len(offsets) - 1), lengths) + self.pieces
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.hashes)))[words.bounds]
+        tags = (mixed(sums[1:] - sums[:-1]) >> np.uint64(56)).astype(np.uint8)  # equal for equal texts in every run
+        columns = [words.hashes, piece.astype(np.int32), np.repeat(tags, lengths)]
         if self.texts:
             columns += [data.copy(), (words.starts + self.at).astype(np.int32), (words.ends + self.at).astype(np.int32)]
         self.held.append(columns)
@@ -56,7 +59,7 @@ class Shard:
 
     def whole(self) -> list[np.ndarray]:
         """The columns in one piece each; the parts are given up on the way."""
-        return [np.concatenate([columns.pop(0) for columns in self.held]) for _ in range(5 if self.texts else 2)]
+        return [np.concatenate([columns.pop(0) for columns in self.held]) for _ in range(6 if self.texts else 3)]
 
 
 def _runs(hashes: np.ndarray, piece: np.ndarray, size: int, chosen) -> tuple[np.ndarray, np.ndarray]:
@@ -74,23 +77,11 @@ def _runs(hashes: np.ndarray, piece: np.ndarray, size: int, chosen) -> tuple[np.
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def frequent_runs(hashes: np.ndarray, piece: np.ndarray, least: int):
-    """Yield (hashes in order, counts) of the runs of each length that occur ``least`` times."""
-    alive = np.ones(len(hashes) + 1, bool)
-    for size in range(1, LONGEST + 1):
-        at, runs = _runs(hashes, piece, size, lambda at, runs: alive[at] & alive[at + 1])
-        if not len(at):
-            return
-        ordered = np.sort(runs)
-        first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-        counts = np.diff(np.append(first, len(ordered)))
-        kept = counts >= least
-        found, counts = ordered[first[kept]], counts[kept]
-        del ordered, first, kept
-        yield found, counts
-        alive = np.zeros(len(hashes) + 1, bool)
-        for lo in range(0, len(at), BLOCK):
-            alive[at[lo:lo + BLOCK]] = looked_up(runs[lo:lo + BLOCK], found, counts) > 0
+def _distinct(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the hashes, and where in it each different one starts."""
+    order = np.argsort(runs)
+    runs = runs[order]
+    return order, np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1]))) if len(runs) else order
 
 
 def _shards(batches, texts: bool):
@@ -114,32 +105,12 @@ def _shards(batches, texts: bool):
     yield from ((lang, n, s) for lang, (n, s) in held.items() if s.size)
 
 
-def _mined(texts: DataFrame, support: int) -> DataFrame:
-    """Phrases that are frequent in a shard, as (lang, run, over); each shard also gives its slack with run null.
-
-    A shard with ``size`` of a language's ``n`` words searches for a part of its share of the support, rounded up.
-    What it doesn't return occurs there at most ``share - 1`` times, which is the slack; ``over`` is what it
-    found beyond that. So the sum of all slacks and of a phrase's ``over`` is never below its count.
-    """
-    def scan(batches):
-        names = ["lang", "run", "over"]
-        for lang, n, shard in _shards(batches, texts=False):
-            hashes, piece = shard.whole()
-            least = max(1, math.ceil(LOWERED * support * shard.size / n))
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([least - 1], pa.int64())], names)
-            for found, counts in frequent_runs(hashes, piece, least):
-                for at in range(0, len(found), 1 << 16):
-                    part = found[at:at + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part)), pa.array(part.view(np.int64)), pa.array(counts[at:at + len(part)] - least + 1, pa.int64())], names)
-
-    return texts.mapInArrow(scan, "lang string, run long, over long")
-
-
-def _bits(runs: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with the places of the column ``run`` set."""
-    place = F.pmod("run", F.lit(BITS)) + 1  # Spark counts both places and buckets from 1
-    rows = runs.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+def _bits(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITS`` bits with the places of the only column's hashes set."""
+    of = F.col(hashes.columns[0])
+    places = F.array(*(F.shiftrightunsigned(of, n).bitwiseAND(F.lit(BITS - 1)) for n in PROBES))
+    place = F.col("place") + 1  # Spark counts both places and buckets from 1
+    rows = hashes.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     bitmap = np.zeros((BITS // 32768 + 2, 4096), np.uint8)
     for bucket, bits in rows:
@@ -147,27 +118,68 @@ def _bits(runs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _counted(texts: DataFrame, bitmap) -> DataFrame:
-    """Occurrences, per part of the corpus, of the phrases whose bit is set: lang, phrase, size, f."""
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether all bits of each hash are set."""
+    found = np.ones(len(hashes), bool)
+    for n in PROBES:
+        place = (hashes >> np.uint64(n) & np.uint64(BITS - 1)).astype(np.int64)
+        found &= (bits[(place >> 15) + 1, (place & 32767) >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
+def _counted(texts: DataFrame, sizes: range, support: int, pairs=None) -> DataFrame:
+    """Phrases of some lengths that occur ``support`` times: lang, run, f and, to find it again, mark.
+
+    With ``pairs``, the bitmap of frequent pairs, phrases with another pair are left out. ``mark`` is a hash of the
+    phrase and the tag of one of its texts.
+    """
+    def scan(batches):
+        for lang, n, shard in _shards(batches, texts=False):
+            hashes, piece, tags = shard.whole()
+            alive = np.ones(len(hashes), bool)
+            if pairs is not None:
+                alive[:] = False
+                alive[_runs(hashes, piece, 2, lambda _, runs: _marked(pairs.value, runs))[0]] = True
+            for size in sizes:
+                at, runs = _runs(hashes, piece, size, lambda at, _: np.logical_and.reduce([alive[at + i] for i in range(max(1, size - 1))]))
+                order, first = _distinct(runs)
+                runs, tag, counts = runs[order[first]], tags[at[order[first]]], np.diff(np.append(first, len(order))).astype(np.uint32)
+                part = part_of(runs, 1 + n // PART)
+                rows = [(lang, int(part[lo]), squeezed(np.diff(runs[lo:hi], prepend=np.uint64(0))), squeezed(counts[lo:hi]), tag[lo:hi].tobytes())
+                        for lo, hi in cuts(part)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "part", "runs", "counts", "tags"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        runs = np.concatenate([np.cumsum(restored(x.as_py(), np.uint64)) for x in table.column("runs")])
+        counts = np.concatenate([restored(x.as_py(), np.uint32) for x in table.column("counts")])
+        tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint8)
+        order, first = _distinct(runs)
+        f = np.add.reduceat(counts[order], first, dtype=np.int64)
+        kept = order[first[f >= support]]
+        return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(kept), pa.string()), "run": runs[kept].view(np.int64),
+                         "f": f[f >= support], "mark": mixed(runs[kept] + tags[kept]).view(np.int64)})
+
+    sent = texts.mapInArrow(scan, "lang string, part long, runs binary, counts binary, tags binary")
+    return materialize(sent.groupBy("lang", "part").applyInArrow(merge, "lang string, run long, f long, mark long"))
+
+
+def _spelled(texts: DataFrame, marks) -> DataFrame:
+    """The words of phrases whose mark is in a bitmap: lang, run, phrase, size. Copies of a text may repeat them."""
     def scan(batches):
-        bits = bitmap.value
         for lang, _, shard in _shards(batches, texts=True):
-            hashes, piece, data, starts, ends = shard.whole()
-
-            def marked(_, runs):
-                place = runs.view(np.int64) % BITS
-                return (bits[place // 32768 + 1, place % 32768 // 8] >> (place % 8).astype(np.uint8) & 1).astype(bool)
+            hashes, piece, tags, data, starts, ends = shard.whole()
             for size in range(1, LONGEST + 1):
-                at, runs = _runs(hashes, piece, size, marked)
-                _, first, counts = np.unique(runs, return_index=True, return_counts=True)
+                at, runs = _runs(hashes, piece, size, lambda at, runs: _marked(marks.value, mixed(runs + tags[at])))
+                runs, first = np.unique(runs, return_index=True)
                 for lo in range(0, len(first), 1 << 14):
                     some = at[first[lo:lo + (1 << 14)]]
                     phrases = [b" ".join(data[starts[i]:ends[i]].tobytes() for i in range(j, j + size)).lower().decode() for j in some.tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(some)), pa.array(phrases), pa.array(np.full(len(some), size, np.int32)),
-                         pa.array(counts[lo:lo + len(some)], pa.int64())], ["lang", "phrase", "size", "f"])
+                        [pa.array([lang] * len(some)), pa.array(runs[lo:lo + (1 << 14)].view(np.int64)), pa.array(phrases),
+                         pa.array(np.full(len(some), size, np.int32))], ["lang", "run", "phrase", "size"])
 
-    return texts.mapInArrow(scan, "lang string, phrase string, size int, f long")
+    return texts.mapInArrow(scan, "lang string, run long, phrase string, size int")
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
@@ -181,12 +193,12 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     sizes = materialize(docs.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))).cast("long").alias("n")))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     known = F.broadcast(sizes) if sizes.count() <= LANGUAGES else sizes
-    texts = docs.join(known.where("n > 0"), "lang").select("lang", "n", "text").coalesce(5 + 2 * (total // SHARD))
-    mined = materialize(_mined(texts, support).groupBy("lang", "run").agg(F.sum("over").alias("over")))
-    slack = mined.where("run is null").select("lang", F.col("over").alias("slack"))
-    possible = mined.where("run is not null").join(slack, "lang").where(F.col("over") + F.col("slack") >= support)
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bits(possible))
-    return _counted(texts, bitmap).groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= support).join(sizes, "lang")
+    texts = docs.join(known.where("n > 0"), "lang").select("lang", "n", "text").coalesce(5 + total // (2 * SHARD))
+    send = docs.sparkSession.sparkContext.broadcast
+    short = _counted(texts, range(1, 3), support)
+    found = short.unionByName(_counted(texts, range(3, LONGEST + 1), support, send(_bits(short.select("run")))))
+    spelled = _spelled(texts, send(_bits(found.select("mark")))).dropDuplicates(["lang", "run"])
+    return spelled.join(found, ["lang", "run"]).join(sizes, "lang").select("lang", "phrase", "size", "f", "n")
 
 
 def _words(phrase: Column, start: Column, length: Column) -> Column:

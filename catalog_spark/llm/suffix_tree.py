@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from catalog_spark.llm.word_counts import (END, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
                                            packed_sums, part_of, summed, text_sums, text_tokens)
-from catalog_spark.llm.words import mixed, text_slices
+from catalog_spark.llm.words import mixed, restored, squeezed, text_slices
 from catalog_spark.session import materialize
 
 #: Longest context in words.
@@ -59,20 +59,8 @@ def _binary(fields) -> str:
     return "part int, " + ", ".join(f"{n} binary" for n, _ in fields)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The length and the compressed bytes of an array, first bytes of all values first."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, kind) -> np.ndarray:
-    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(packed[8:], n * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).reshape(-1).view(kind)
-
-
 def _joined(table: pa.Table, fields) -> dict[str, np.ndarray]:
-    return {n: np.concatenate([np.zeros(0, t), *(_unpacked(x.as_py(), t) for x in table.column(n))]) for n, t in fields}
+    return {n: np.concatenate([np.zeros(0, t), *(restored(x.as_py(), t) for x in table.column(n))]) for n, t in fields}
 
 
 def _followers(column: pa.Array, parts: int, spread: Spread):
@@ -110,7 +98,7 @@ def _positions(docs: DataFrame, parts: int, frequent: np.ndarray, spread: Spread
             own, at = np.unique(text[lo:hi], return_inverse=True)
             columns = (heads[lo:hi], older[lo:hi], oldest[lo:hi], place[lo:hi], words[lo:hi][place[lo:hi] == 0],
                        at.astype(np.uint32), rows[own], learns[own])
-            out.append((int(part[lo]), *map(_packed, columns)))
+            out.append((int(part[lo]), *map(squeezed, columns)))
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 8)],
                                           ["part", *(n for n, _ in _FIELDS)])
 
@@ -152,7 +140,7 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         part = part_of(np.where(looked_up(words, frequent, frequent_counts) > 0, mixed(heads + words), words), parts)
         order = np.argsort(part, kind="stable")
         part, columns = part[order], [x[order] for x in (heads, words, askers, times)]
-        out = [(int(part[lo]), *(_packed(x[lo:hi]) for x in columns)) for lo, hi in cuts(part)]
+        out = [(int(part[lo]), *(squeezed(x[lo:hi]) for x in columns)) for lo, hi in cuts(part)]
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 4)],
                                           ["part", *(n for n, _ in _WANTED)])
 
@@ -188,7 +176,7 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         new[1:] = (askers[1:] != askers[:-1]) | (which[1:] != which[:-1])
         askers, which = askers[new], which[new]
         out = [(-1, b"", b"", b"", contexts.view(np.int64), gains)]
-        out += [(int(askers[lo]), *(_packed(c[which[lo:hi]]) for c in (keys, times, found)), [], []) for lo, hi in cuts(askers)]
+        out += [(int(askers[lo]), *(squeezed(c[which[lo:hi]]) for c in (keys, times, found)), [], []) for lo, hi in cuts(askers)]
         kinds = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.float64())]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", *(n for n, _ in _TOLD), "contexts", "gains"])
 

@@ -5,11 +5,13 @@ Two sets can only be similar if they share one of the rarest shingles of each (a
 the threshold lets differ, and one more), so sets made mostly of shingles of their own drop
 out, and the others fall into small candidate groups. Within a group a T-occurrence search
 finds the partners of a set: the short inverted lists of its shingles are merged, the longest
-lists are only probed by binary search for what the merge leaves, and sets that reach the
-required overlap are linked. All counts are exact up to collisions of 64-bit hashes.
+lists are only probed for what the merge leaves (by binary search, or in a table if they name
+much of the group), and sets that reach the required overlap are linked. All counts are exact up to collisions of 64-bit hashes.
 
 Jaccard distance is a metric, which saves searches without losing a link: a set close to one
 that was searched needs no search of its own if everything in its reach is linked already.
+Nor does a set of the main cluster of its group: links within a cluster add nothing, and those that
+lead out of it are found from the other end.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_spark.llm.components import components
@@ -33,6 +35,8 @@ GATHERED = 1_000_000
 HELD = 250_000
 #: A shingle in this share of the sets that a task holds may be a very common one.
 COMMON = 0.02
+#: An inverted list with over this share of a group's sets is a row of a table, with a byte for each set.
+TABLED = 1 / 16
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -164,27 +168,28 @@ def _with_spread(parcels: DataFrame, parts: int) -> DataFrame:
 
 
 def _candidates(parcels: DataFrame, threshold: float) -> DataFrame:
-    """Sets that may have partners: their shared shingles, and the rarest ones to meet at."""
-    names = ["set_id", "size", "shingles", "meet"]
+    """Sets that may have partners: their shared shingles, the rarest ones to meet at, and how common they are on average."""
+    names = ["set_id", "size", "shingles", "meet", "centre"]
 
     def run(table: pa.Table) -> pa.Table:
         sets, sizes, shingles, spread = _unpacked(table)
         order = np.lexsort((shingles, spread, sets))
-        sets, sizes, shingles = sets[order], sizes[order], shingles[order]
+        sets, sizes, shingles, spread = sets[order], sizes[order], shingles[order], spread[order]
         new = np.ones(len(sets), bool)
         new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])  # copies from several tasks
-        sets, sizes, shingles = sets[new], sizes[new], shingles[new]
+        sets, sizes, shingles, spread = sets[new], sizes[new], shingles[new], spread[new]
         first = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1])))
         rows = []
         for lo, hi in zip(first.tolist(), first[1:].tolist() + [len(sets)]):
             n = int(sizes[lo])
             meet = hi - lo - math.ceil(threshold * n - 1e-9) + 1
             if meet > 0:
-                rows.append((int(sets[lo]), n, np.sort(shingles[lo:hi]).tobytes(), shingles[lo:lo + meet].view(np.int64)))
+                rows.append((int(sets[lo]), n, np.sort(shingles[lo:hi]).tobytes(), shingles[lo:lo + meet].view(np.int64),
+                             float(spread[lo:hi].sum(dtype=float)) / n))
         return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(
-            zip(*rows) if rows else [[]] * 4, [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())])], names)
+            zip(*rows) if rows else [[]] * 5, [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.float64()])], names)
 
-    return parcels.groupBy("part").applyInArrow(run, "set_id long, size long, shingles binary, meet array<long>")
+    return parcels.groupBy("part").applyInArrow(run, "set_id long, size long, shingles binary, meet array<long>, centre double")
 
 
 class Lists:
@@ -198,6 +203,11 @@ class Lists:
         self.starts = np.searchsorted(self.flat[order], np.arange(len(values) + 1))
         self.cuts = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
         self.sizes = sizes
+        tabled = np.diff(self.starts) > TABLED * len(sets)
+        self.rows = np.where(tabled, np.cumsum(tabled) - 1, -1)
+        self.table = np.zeros((int(tabled.sum()), len(sets)), np.uint8)
+        of = self.rows[self.flat]
+        self.table[of[of >= 0], owner[of >= 0]] = 1
 
     def lists_of(self, q: int) -> np.ndarray:
         return self.flat[self.cuts[q]:self.cuts[q + 1]]
@@ -205,40 +215,52 @@ class Lists:
     def search(self, q: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Sets whose similarity with set ``q`` is ``least`` or more, and their similarities."""
         lists = self.lists_of(q)
+        rows = self.rows[lists]
+        lists, rows = lists[rows < 0], rows[rows >= 0]
         lengths = self.starts[lists + 1] - self.starts[lists]
         lists = lists[np.argsort(lengths, kind="stable")]
         overlap = max(1, math.ceil(least * self.sizes[q] - 1e-9))
         longest = int(lengths.max(initial=1))
-        n_long = min(len(lists), overlap - 1, int(overlap / (0.05 * math.log2(longest) + 1)))
+        n_long = min(len(lists), max(0, overlap - 1 - len(rows)), int(overlap / (0.05 * math.log2(longest) + 1)))
         short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
         merged = np.concatenate([self.owners[self.starts[x]:self.starts[x + 1]] for x in short.tolist()] or [lists[:0]])
-        if len(merged) * 8 > len(self.sizes):
+        needed = overlap - n_long - len(rows)
+        if needed <= 0 or len(merged) * 8 > len(self.sizes):
             counts = np.bincount(merged, minlength=len(self.sizes))
-            found = np.flatnonzero(counts >= max(1, overlap - n_long))
+            found = np.flatnonzero(counts >= needed)
             counts = counts[found]
         else:
             found, counts = _repeated(np.sort(merged))
-            keep = counts >= overlap - n_long
+            keep = counts >= needed
             found, counts = found[keep], counts[keep]
         for x in long.tolist():
             own = self.owners[self.starts[x]:self.starts[x + 1]]
             counts = counts + (own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found)
+        counts = counts + self.table[rows].sum(0, dtype=np.int32)[found]
         alike = counts / (self.sizes[q] + self.sizes[found] - counts)
         keep = alike >= least - 1e-12
         return found[keep], alike[keep]
 
 
-def linked(sets: list[np.ndarray], sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """Label sets so that two have the same label if links of ``threshold`` or more join them."""
+def linked(sets: list[np.ndarray], sizes: np.ndarray, threshold: float, joined: np.ndarray | None = None) -> np.ndarray:
+    """Label sets so that two have the same label if links of ``threshold`` or more join them.
+
+    The sets marked in ``joined`` count as linked with each other.
+    """
     n = len(sets)
     label, open_ = np.arange(n), np.ones(n, bool)
+    main = -1  # a set of the cluster whose members are not searched
+    if joined is not None and joined.any():
+        main = int(np.argmax(joined))
+        label[joined] = main
     lists = Lists(sets, sizes)
     reach = 1 - threshold
     lengths = np.diff(lists.starts)
     centre = np.array([lengths[lists.lists_of(q)].sum() / sizes[q] for q in range(n)])
     for rank, q in enumerate(np.argsort(-centre, kind="stable").tolist()):
-        if not open_[q]:
+        if not open_[q] or main >= 0 and label[q] == label[main]:
             continue
+        main = q if main < 0 else main
         wide = threshold - reach * 0.8 if rank < 16 and centre[q] > 50 else threshold  # may close many at once
         found, alike = lists.search(q, wide)
         near = found[alike >= threshold - 1e-12]
@@ -259,52 +281,62 @@ def _group_links(groups: DataFrame, threshold: float) -> DataFrame:
         ids, first = np.unique(ids, return_index=True)
         table = table.take(pa.array(first))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
-        label = linked(sets, table.column("size").to_numpy(), threshold)
+        label = linked(sets, table.column("size").to_numpy(), threshold, table.column("joined").to_numpy())
         return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ids[label], pa.int64())})
 
     return groups.groupBy("part_of", "block").applyInArrow(run, "a long, b long")
 
 
 def _in_blocks(groups: DataFrame, gathered: int) -> DataFrame:
-    """Cut groups over the bound into blocks and bring every two blocks together once."""
-    total = groups.groupBy("part_of").agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("size") * 2 / gathered)).cast("int").alias("n"))
-    mine = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
-    return (groups.join(total, "part_of").withColumn("mine", mine)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-            .where("n = 1 or n = 2 and other = 0 or n > 2 and other <> mine")
-            .withColumn("block", F.when(F.col("n") > 2, F.least("mine", "other") * F.col("n")
-                                        + F.greatest("mine", "other")).otherwise(0)))
-
-
-def _closed_by_hub(groups: DataFrame, threshold: float, gathered: int) -> tuple[DataFrame, DataFrame]:
-    """Compare each group over the bound with its most central set; return links and what stays open.
-
-    A set needs no further search if all sets in its reach are linked to the hub.
+    """Cut groups over the bound into blocks and bring every two together once, but no two of joined sets."""
+    def blocks(of: Column) -> Column:
+        return F.ceil(F.sum(F.when(of, F.col("size")).otherwise(0)) * 2 / gathered).cast("int")
+
+    total = groups.groupBy("part_of").agg(blocks(~F.col("joined")).alias("apart"), blocks(F.col("joined")).alias("together"),
+                                          (F.sum("size") <= gathered).alias("whole"))
+    place = F.xxhash64("set_id")
+    mine = F.when(F.col("joined"), F.col("apart") + F.pmod(place, "together")).otherwise(F.pmod(place, "apart"))
+    parted = (groups.join(total, "part_of").where("not whole and apart > 0").withColumn("mine", mine.cast("int"))
+              .withColumn("other", F.explode(F.expr("sequence(0, if(joined, apart, apart + together) - 1)")))
+              .where("other <> mine")
+              .withColumn("block", F.least("mine", "other") * (F.col("apart") + F.col("together")) + F.greatest("mine", "other")))
+    whole = groups.join(total.where("whole and apart > 0"), "part_of").withColumn("block", F.lit(0))
+    return parted.select(*groups.columns, "block").unionByName(whole.select(*groups.columns, "block"))
+
+
+def _joined_by_hub(groups: DataFrame, threshold: float, gathered: int) -> tuple[DataFrame, DataFrame]:
+    """Compare each group with too much apart with its most central set; return links and what stays.
+
+    A set needs no further search if all sets in its reach are linked to the hub. The others near
+    the hub are marked as joined, unless the group has joined sets that the hub doesn't reach.
     """
-    large = groups.groupBy("part_of").agg(
+    large = groups.where("not joined").groupBy("part_of").agg(
         F.sum("size").alias("total"),
-        F.max_by(F.struct("set_id", "size", "shingles"), F.struct(F.size("meet") / F.col("size"), "set_id")).alias("hub"))
+        F.max_by(F.struct("set_id", "size", "shingles"), F.struct("centre", "set_id")).alias("hub"))
     big = groups.join(large.where(F.col("total") > gathered), "part_of")
 
     def run(batches):
         for batch in batches:
             rows = []
-            for x in batch.select(["part_of", "set_id", "size", "shingles", "hub"]).to_pylist():
+            for x in batch.select(["part_of", "set_id", "size", "shingles", "hub", "joined"]).to_pylist():
                 n = len(np.intersect1d(np.frombuffer(x["shingles"], np.uint64),
                                        np.frombuffer(x["hub"]["shingles"], np.uint64), True))
-                rows.append((x["part_of"], x["set_id"], x["hub"]["set_id"], 1 - n / (x["size"] + x["hub"]["size"] - n)))
+                rows.append((x["part_of"], x["set_id"], x["hub"]["set_id"], 1 - n / (x["size"] + x["hub"]["size"] - n), x["joined"]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [[]] * 4, [pa.int64(), pa.int64(), pa.int64(), pa.float64()])],
-                ["part_of", "a", "b", "apart"])
+                zip(*rows) if rows else [[]] * 5, [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_()])],
+                ["part_of", "a", "b", "apart", "joined"])
 
-    far = materialize(big.mapInArrow(run, "part_of long, a long, b long, apart double"))
+    far = materialize(big.mapInArrow(run, "part_of long, a long, b long, apart double, joined boolean"))
     reach = 1 - threshold + 1e-12
-    outside = far.where(F.col("apart") > reach).groupBy("part_of").agg(F.min("apart").alias("nearest"))
-    done = far.join(outside, "part_of", "left").where(
-        F.col("apart") + reach + 1e-9 < F.coalesce("nearest", F.lit(9.0)))
-    still = groups.join(done.select(F.col("a").alias("set_id")), "set_id", "left_anti")
-    return far.where(F.col("apart") <= reach).select("a", "b"), still
+    near = F.col("apart") <= reach
+    around = far.groupBy("part_of").agg(F.min(F.when(~near, F.col("apart"))).alias("nearest"), F.max("joined").alias("some"),
+                                        F.max(F.col("joined") & near).alias("reached"))
+    state = far.join(around, "part_of").select(
+        F.col("a").alias("set_id"), (F.col("apart") + reach + 1e-9 < F.coalesce("nearest", F.lit(9.0))).alias("closed"),
+        (near & (F.col("reached") | ~F.col("some"))).alias("joins"))
+    still = groups.join(state, "set_id", "left").where("not coalesce(closed, false)").withColumn(
+        "joined", F.expr("joined or coalesce(joins, false)"))
+    return far.where(near).select("a", "b"), still.select(groups.columns)
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: float,
@@ -321,12 +353,16 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: float,
     first = met.groupBy("shingle").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = components(met.join(first, "shingle").select(F.col("set_id").alias("a"), "b"))
     groups = found.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("part_of")), "set_id")
-    groups = materialize(groups)
+    groups = materialize(groups.withColumn("joined", F.lit(False)))
     links = spark.createDataFrame([], "a long, b long")
+    before = math.inf
     for _ in range(8):
-        if groups.groupBy("part_of").agg(F.sum("size").alias("n")).where(F.col("n") > gathered).isEmpty():
+        apart = groups.where("not joined").groupBy("part_of").agg(F.sum("size").alias("n")).where(
+            F.col("n") > gathered).agg(F.sum("n")).first()[0] or 0
+        if apart == 0 or apart > 0.8 * before:  # another hub would settle little
             break
-        more, groups = _closed_by_hub(groups, threshold, gathered)
+        before = apart
+        more, groups = _joined_by_hub(groups, threshold, gathered)
         links, groups = links.unionByName(more), materialize(groups)
     return links.unionByName(_group_links(_in_blocks(groups, gathered), threshold))
 

@@ -79,6 +79,41 @@ def test_search_with_many_similar_sets_matches_all_pairs():
     assert len(set(zip(label.tolist(), expected.tolist()))) == len(set(label.tolist())) == len(set(expected.tolist()))
 
 
+def test_sets_of_the_main_cluster_are_not_searched(monkeypatch):
+    random_ = np.random.default_rng(4)
+    sets = []
+    for i in range(400):
+        own = np.arange(100)
+        changed = 5 + i % 6 if i % 10 else 20  # two sets with 20 changes each are too different from all others
+        own[random_.choice(100, changed, replace=False)] = random_.integers(10**6, 10**9, changed)
+        sets.append(np.unique(own).astype(np.uint64))
+    searched, search = [], ngram_join.Lists.search
+    monkeypatch.setattr(ngram_join.Lists, "search", lambda self, q, least: searched.append(q) or search(self, q, least))
+    label = ngram_join.linked(sets, np.full(400, 100), 0.75)
+    assert np.bincount(label).max() >= 350 and len(searched) < 100
+
+
+def test_large_groups_in_blocks_are_linked_alike(spark):
+    random_ = random.Random(6)
+    texts = []
+    for base in (prose(21, 120), prose(22, 120)):
+        for _ in range(90):  # one to eight words differ, so that many copies are near others but not the first
+            words = base.split()
+            for at in random_.sample(range(120), random_.randrange(1, 9)):
+                words[at] = f"v{random_.randrange(40)}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i:i + 5]) for i in range(116)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    got = {r.doc_id: r.component_id for r in ngram_join.link_similar(docs, gathered=2500).collect()}
+    assert [got[i] for i in range(len(texts))] == expected and len(set(expected)) > 2
+
+
 def test_one_of_each_group_stays(docs, empty):
     kept = ngram_join.without_similar(docs)
     ids = [r.doc_id for r in kept.collect()]

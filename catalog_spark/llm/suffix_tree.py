@@ -11,6 +11,9 @@ travel to that word's part in packed arrays, in training and in scoring alike, s
 no bound and is never sent around. Words with more followers than one part should take are
 spread by the last two words instead. How often each word follows them is counted first, and
 every part is told the counts that its positions need, as it is told those of infrequent words.
+
+Positions name their text by its place in the parcel that a task packs at a time, and the sums
+of a text go back to its parcel, so neither grows with the number of parts.
 """
 
 from __future__ import annotations
@@ -19,14 +22,14 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_spark.llm.word_counts import (END, PACKED, SUMS, WordCounts, count_words, cover, cuts, looked_up,
-                                           packed_sums, part_of, summed, text_sums, text_tokens)
+from catalog_spark.llm.word_counts import END, WordCounts, count_words, cuts, looked_up, part_of, stored, summed, text_tokens
 from catalog_spark.llm.words import mixed, restored, squeezed, text_slices
-from catalog_spark.session import materialize
 
 #: Longest context in words.
 DEPTH = 3
@@ -37,22 +40,51 @@ GAIN = 3.0
 #: Weight of the shorter context's distribution, in observations.
 PRIOR = 50.0
 #: Positions that a task holds before it hands them on.
-HELD = 500_000
+HELD = 1_000_000
 #: Bytes of text for each part.
 PART_BYTES = 1 << 23
-#: Positions by last word and word. A word is its place among the frequent ones, or else the next of ``others``; the two
-#: before the last are such places or hashes; ``texts`` are places in ``rows``.
-_FIELDS = (("heads", np.uint64), ("older", np.uint32), ("oldest", np.uint32), ("words", np.uint32), ("others", np.uint64),
-           ("texts", np.uint32), ("rows", np.int64), ("learns", np.uint8))
+#: Stands for the word before an infrequent first word, which has no context.
+FIRST = np.uint32(0xFFFFFFFF)
+#: Stands for what is before the first word in longer contexts.
+START = np.uint32(1 << 30)
+#: Marks the hash of an infrequent word among numbers of frequent ones.
+RARE = np.uint64(1 << 31)
+#: Positions whose contexts are compared at a time; those of one last word are never parted.
+COMPARED = 250_000
+#: Sums of logarithms travel as whole numbers of this fraction.
+FINE = 2.0 ** 24
+#: Positions in runs that share a context: ``heads`` are once for each run, and ``spots`` once if it has no frequent one.
+#: Words are their numbers, or 0 and then the next hash of ``others``, ``older_others`` or ``oldest_others``. ``texts`` are
+#: steps from place to place in the parcel, anew in each run; lowest bits of places tell whether the text is learned from.
+_FIELDS = (("spots", np.uint64), ("sizes", np.uint32), ("heads", np.uint32), ("older", np.uint32), ("older_others", np.uint32),
+           ("oldest", np.uint32), ("oldest_others", np.uint32), ("words", np.uint32), ("others", np.uint64), ("texts", np.uint32))
 _WANTED = (("heads", np.uint64), ("words", np.uint64), ("askers", np.int32), ("times", np.int64))
 _TOLD = (("keys", np.uint64), ("times", np.int64), ("counts", np.int64))
+#: What one part knows of the texts of a parcel.
+_SUMS = (("texts", np.uint32), ("known", np.uint32), ("logs", np.int64), ("gains", np.float32))
+#: What a text has on its own: its key, if any, its tokens, and the sums over its frequent words.
+_OWN = np.dtype([("key", "i8"), ("keyed", "?"), ("n_tokens", "i8"), ("n_known", "i8"), ("log_sum", "f8")])
+
 
+class Common(NamedTuple):
+    """Frequent words: hashes in order and their numbers; by number, hashes, counts and whether followers are spread.
 
-class Spread(NamedTuple):
-    """Words whose followers are spread over parts, in order, and their training counts."""
+    The most frequent word has number 1. Number 0 stands for all infrequent ones.
+    """
 
+    hashes: np.ndarray
+    numbers: np.ndarray
     words: np.ndarray
     counts: np.ndarray
+    spread: np.ndarray
+
+
+def _common(counts: WordCounts, gathered: int) -> Common:
+    order = np.argsort(-counts.frequent_counts, kind="stable")
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.arange(1, len(order) + 1)
+    words, times = np.append(np.uint64(0), counts.frequent[order]), np.append(0, counts.frequent_counts[order])
+    return Common(counts.frequent, numbers, words, times, (times >= gathered) & (words != END) & (words != 0))
 
 
 def _binary(fields) -> str:
@@ -63,60 +95,100 @@ def _joined(table: pa.Table, fields) -> dict[str, np.ndarray]:
     return {n: np.concatenate([np.zeros(0, t), *(restored(x.as_py(), t) for x in table.column(n))]) for n, t in fields}
 
 
-def _followers(column: pa.Array, parts: int, spread: Spread):
-    """Yield the text, part, last three words, latest first, and word of every position after a word."""
-    for at, data, offsets in text_slices(column):
-        tokens, bounds = text_tokens(data, offsets)
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        before = np.flatnonzero(owner[1:] == owner[:-1])
-        padded = np.concatenate((np.full(2, END), tokens))
-        heads, older = tokens[before], padded[before + 1]  # the end of the text before stands for the start
-        oldest = np.where(before == bounds[owner[before]], 0, padded[before])
-        wide = looked_up(heads, *spread) > 0
-        part = part_of(np.where(wide, mixed(heads + mixed(older)), heads), parts)
-        yield owner[before] + at, part, heads, older, oldest, tokens[before + 1]
+class Positions(NamedTuple):
+    """Words in their contexts: the text of each, what its part is named by, the words before it, latest first, and itself."""
+
+    texts: np.ndarray
+    spots: np.ndarray
+    heads: np.ndarray
+    older: np.ndarray
+    oldest: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
 
 
-def _positions(docs: DataFrame, parts: int, frequent: np.ndarray, spread: Spread) -> DataFrame:
-    """Every position after a word, packed by part."""
-    places = np.arange(1, len(frequent) + 1)
+def _spread(heads: np.ndarray, common: Common) -> np.ndarray:
+    """The numbers of words whose followers are spread, 0 for others."""
+    heads = np.where(heads == FIRST, 0, heads)
+    return np.where(common.spread[heads], heads, 0)
 
-    def coded(words):
-        place = looked_up(words, frequent, places)
-        return np.where(place > 0, place, words | np.uint64(1 << 31)).astype(np.uint32)
 
-    def sent(held):
-        part, heads, older, oldest, words, rows, learns = (np.concatenate(x) for x in zip(*held))
-        first = np.ones(len(rows), bool)
-        first[1:] = (rows[1:] != rows[:-1]) | (learns[1:] != learns[:-1])
-        text, rows, learns = np.cumsum(first) - 1, rows[first], learns[first]
-        order = np.lexsort((words, heads, part))
-        part, heads, older, oldest, words, text = (x[order] for x in (part, heads, coded(older), coded(oldest), words, text))
-        place = looked_up(words, frequent, places).astype(np.uint32)
-        out = []
-        for lo, hi in cuts(part):
-            own, at = np.unique(text[lo:hi], return_inverse=True)
-            columns = (heads[lo:hi], older[lo:hi], oldest[lo:hi], place[lo:hi], words[lo:hi][place[lo:hi] == 0],
-                       at.astype(np.uint32), rows[own], learns[own])
-            out.append((int(part[lo]), *map(squeezed, columns)))
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 8)],
-                                          ["part", *(n for n, _ in _FIELDS)])
+def _positions(numbers: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, common: Common) -> Positions:
+    """All positions after a word, and those of infrequent first words."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = np.arange(len(tokens)) - bounds[owner]
+    codes = np.where(numbers > 0, numbers.view(np.uint64), tokens | RARE).astype(np.uint32)
+    at = np.flatnonzero((place > 0) | (numbers == 0))
+    place = place[at]
+    older, oldest = (np.where(place > n, codes[np.maximum(at - n - 1, 0)], START) for n in (1, 2))
+    first, head = place == 0, numbers[at - 1]
+    spots = np.where(first, tokens[at], tokens[at - 1])
+    wide = np.flatnonzero(common.spread[head] & ~first)
+    spots[wide] = mixed(spots[wide] + mixed(older[wide].astype(np.uint64)))
+    return Positions(owner[at], spots, np.where(first, FIRST, head.astype(np.uint32)), older, oldest, numbers[at].astype(np.uint32), tokens[at])
+
+
+def _parted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of frequent words, 0 for others, and the hashes of these."""
+    rare = codes >= RARE
+    return np.where(rare, 0, codes), codes[rare]
+
+
+def _united(numbers: np.ndarray, others: np.ndarray) -> np.ndarray:
+    numbers[numbers == 0] = others
+    return numbers
+
+
+def _parcels(docs: DataFrame, parts: int, common: Common) -> DataFrame:
+    """Every position, packed by parcel and part, and what each text of a parcel has on its own."""
+    logs = np.log10(common.counts + 1.0)
+    names = ["part", "parcel", "own", *(n for n, _ in _FIELDS)]
+    nothing = [squeezed(np.zeros(0, t)) for _, t in _FIELDS]
+
+    def sent(parcel, held, own):
+        x = Positions(*(np.concatenate(c) for c in zip(*held)))
+        order = np.argsort(x.spots, kind="stable")  # texts stay in order
+        x = Positions(*(c[order] for c in x))
+        new = np.ones(len(order), bool)
+        new[1:] = (x.spots[1:] != x.spots[:-1]) | (x.heads[1:] != x.heads[:-1])
+        out = [(parcel % parts, parcel, np.concatenate(own).tobytes(), *nothing)]
+        for lo, hi in cuts(part_of(x.spots, parts)):
+            runs = np.flatnonzero(new[lo:hi])
+            mine = Positions(*(c[lo:hi] for c in x))
+            steps = np.diff(mine.texts, prepend=np.uint32(0))
+            steps[runs] = mine.texts[runs]
+            heads = mine.heads[runs]
+            unnamed = mine.spots[runs[(heads == 0) | (heads == FIRST)]]
+            columns = (np.diff(unnamed, prepend=np.uint64(0)), np.diff(runs, append=hi - lo).astype(np.uint32), heads,
+                       *_parted(mine.older), *_parted(mine.oldest), mine.words, mine.hashes[mine.words == 0], steps)
+            out.append((int(part_of(mine.spots[:1], parts)[0]), parcel, b"", *map(squeezed, columns)))
+        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * (1 + len(_FIELDS))]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
 
     def scan(batches):
-        held, n = [], 0
+        parcel = TaskContext.get().partitionId() << 32
+        held, owns, n, texts = [], [], 0, 0
         for batch in batches:
-            ids, learns = batch.column("row").to_numpy(), batch.column("learns").to_numpy(zero_copy_only=False)
-            for owner, part, *columns in _followers(batch.column("text"), parts, spread):
-                if len(owner):
-                    held.append((part, *columns, ids[owner], learns[owner].astype(np.uint8)))
-                    n += len(owner)
+            keys, learns = batch.column("row_key"), batch.column("learns").to_numpy(zero_copy_only=False)
+            keyed, keys = keys.is_valid().to_numpy(zero_copy_only=False), keys.fill_null(0).to_numpy()
+            for at, data, offsets in text_slices(batch.column("text")):
+                tokens, bounds = text_tokens(data, offsets)
+                numbers = looked_up(tokens, common.hashes, common.numbers)
+                found = _positions(numbers, tokens, bounds, common)
+                own = np.zeros(len(bounds) - 1, _OWN)
+                here = slice(at, at + len(own))
+                own["key"], own["keyed"], own["n_tokens"] = keys[here], keyed[here], np.diff(bounds)
+                own["n_known"], own["log_sum"] = (np.add.reduceat(c, bounds[:-1]) for c in (numbers > 0, logs[numbers]))
+                held.append(found._replace(texts=(2 * (found.texts + texts) + learns[here][found.texts]).astype(np.uint32)))
+                owns.append(own)
+                n, texts = n + len(tokens), texts + len(own)
                 if n >= HELD:
-                    yield sent(held)
-                    held, n = [], 0
+                    yield sent(parcel, held, owns)
+                    held, owns, n, texts, parcel = [], [], 0, 0, parcel + 1
         if held:
-            yield sent(held)
+            yield sent(parcel, held, owns)
 
-    return docs.select("row", "text", "learns").mapInArrow(scan, _binary(_FIELDS))
+    return docs.mapInArrow(scan, "part int, parcel long, " + ", ".join(f"{n} binary" for n in names[2:]))
 
 
 def _refined(times, total, chances, ratio, left_out, learns) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +197,7 @@ def _refined(times, total, chances, ratio, left_out, learns) -> tuple[np.ndarray
             np.where(learns > 0, (np.maximum(times - 1, 0) / chances + PRIOR * left_out) / (np.maximum(total - 1, 0) + PRIOR), 1))
 
 
-def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
+def _told(docs: DataFrame, counts: WordCounts, common: Common) -> DataFrame:
     """What each part has to know: counts of infrequent words, and how often a word follows a spread one.
 
     The rows of part -1 have the gains of the spread words as contexts, to be added up.
@@ -148,11 +220,14 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         held, n = [], 0
         for batch in batches:
             learns = batch.column("learns").to_numpy(zero_copy_only=False)
-            for owner, part, heads, _, _, words in _followers(batch.column("text"), parts, spread):
-                wide = looked_up(heads, *spread) > 0
-                some = np.flatnonzero(wide | (looked_up(words, frequent, frequent_counts) == 0))
+            for at, data, offsets in text_slices(batch.column("text")):
+                tokens, bounds = text_tokens(data, offsets)
+                x = _positions(looked_up(tokens, common.hashes, common.numbers), tokens, bounds, common)
+                spread = _spread(x.heads, common)
+                some = np.flatnonzero((spread > 0) | (x.words == 0))
                 if len(some):
-                    held.append((np.where(wide, heads, 0)[some], words[some], part[some], learns[owner[some]].astype(np.int64)))
+                    held.append((common.words[spread[some]], x.hashes[some], part_of(x.spots[some], parts),
+                                 learns[at + x.texts[some]].astype(np.int64)))
                     n += len(some)
                 if n >= HELD:
                     yield sent(held)
@@ -167,7 +242,7 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         heads, times = x["heads"][first], np.bincount(which, x["times"], len(keys)).astype(np.int64)
         found = looked_up(x["words"][first], frequent, frequent_counts)
         found = np.where(found > 0, found, looked_up(x["words"][first], words, numbers))
-        left_out = _refined(times, looked_up(heads, *spread), (found + 1) / whole, 1, 1, times)[1]
+        left_out = _refined(times, looked_up(heads, frequent, frequent_counts), (found + 1) / whole, 1, 1, times)[1]
         wide = heads > 0
         contexts, gains = summed(heads[wide], (times * np.log(left_out))[wide])
         order = np.lexsort((which, x["askers"]))
@@ -176,12 +251,13 @@ def _told(docs: DataFrame, counts: WordCounts, spread: Spread) -> DataFrame:
         new[1:] = (askers[1:] != askers[:-1]) | (which[1:] != which[:-1])
         askers, which = askers[new], which[new]
         out = [(-1, b"", b"", b"", contexts.view(np.int64), gains)]
-        out += [(int(askers[lo]), *(squeezed(c[which[lo:hi]]) for c in (keys, times, found)), [], []) for lo, hi in cuts(askers)]
+        out += [(int(askers[lo]), squeezed(np.diff(keys[which[lo:hi]], prepend=np.uint64(0))),
+                 *(squeezed(c[which[lo:hi]]) for c in (times, found)), [], []) for lo, hi in cuts(askers)]
         kinds = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.float64())]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["part", *(n for n, _ in _TOLD), "contexts", "gains"])
 
     wanted = docs.select("text", "learns").mapInArrow(scan, _binary(_WANTED))
-    return materialize(wanted.groupBy("part").cogroup(counts.table.groupBy("part")).applyInArrow(
+    return stored(wanted.groupBy("part").cogroup(counts.table.groupBy("part")).applyInArrow(
         answer, _binary(_TOLD) + ", contexts array<long>, gains array<double>"))
 
 
@@ -195,8 +271,7 @@ def context_gains(contexts: list[np.ndarray], words: np.ndarray, chances: np.nda
     """
     ratio = left_out = np.ones(len(words))
     for level, context in enumerate(contexts):
-        _, state = np.unique(context, return_inverse=True)
-        _, pair = np.unique(mixed(context) + words, return_inverse=True)
+        state, pair = pd.factorize(context)[0], pd.factorize(mixed(context) + words)[0]
         total, times = np.bincount(state, learns)[state], np.bincount(pair, learns)[pair]
         new, new_left_out = _refined(times, total, chances, ratio, left_out, learns)
         gain = np.bincount(state, np.where(learns > 0, np.log(new_left_out / left_out), 0))
@@ -207,40 +282,82 @@ def context_gains(contexts: list[np.ndarray], words: np.ndarray, chances: np.nda
     return np.log(ratio)
 
 
-def _gains(docs: DataFrame, counts: WordCounts, gathered: int) -> DataFrame:
-    """Packed sums, for each text and part, of the gains in log10 probability over the root."""
-    parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
-    whole = counts.tokens + counts.distinct + 1
-    wide = (frequent_counts >= gathered) & (frequent != END)
-    spread = Spread(frequent[wide], frequent_counts[wide])
-    told = _told(docs, counts, spread)
+def _rising(packed: pa.ChunkedArray) -> np.ndarray:
+    """Join arrays of numbers in order that travelled as differences."""
+    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(restored(x.as_py(), np.uint64), dtype=np.uint64) for x in packed)])
+
+
+def _sums(docs: DataFrame, counts: WordCounts, common: Common) -> DataFrame:
+    """Packed sums, for each parcel and part, of what its texts have there, and what they have on their own."""
+    parts, whole = counts.parts, counts.tokens + counts.distinct + 1
+    told = _told(docs, counts, common)
     gains = told.where("part < 0").select(F.explode(F.arrays_zip("contexts", "gains")).alias("x")).groupBy("x.contexts").agg(
         F.sum("x.gains").alias("gain")).where(F.col("gain") >= GAIN).select("contexts").toPandas()
-    kept = np.sort(gains["contexts"].to_numpy(np.int64).view(np.uint64))
+    kept = np.isin(common.words, gains["contexts"].to_numpy(np.int64).view(np.uint64))
+    names = ["parcel", "own", *(n for n, _ in _SUMS)]
+
+    def compared(keys, times, found, spots, heads, older, oldest, numbers, words, learns):
+        """Training counts and gains of some positions."""
+        first, spread = heads == FIRST, _spread(heads, common)
+        wide = spread > 0
+        count, follows = common.counts[numbers], np.zeros(len(words), np.int64)
+        asked = np.flatnonzero(wide | (numbers == 0))
+        at = np.searchsorted(keys, mixed(common.words[spread[asked]]) + words[asked])
+        count[asked], follows[asked] = found[at], times[at]
+        learns, chances = np.where(first, 0.0, learns), (count + 1) / whole
+        settled = _refined(follows, common.counts[spread], chances, 1, 1, learns)
+        longer = np.where(wide, spots, mixed(mixed(spots) + older))
+        contexts = [np.where(first, 0, c) for c in (np.where(wide, spread, spots), longer, mixed(longer + oldest))]
+        return count, context_gains(contexts[:DEPTH], words, chances, learns, (wide, *(np.where(kept[spread], r, 1) for r in settled)))
 
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        x, known = _joined(table, _FIELDS), _joined(told, _TOLD)
-        order = np.argsort(known["keys"])
-        keys, times, found = (known[n][order] for n, _ in _TOLD)
-        texts, sizes = (np.array([int.from_bytes(p.as_py()[:8], "little") for p in table.column(n)], int) for n in ("rows", "heads"))
-        owner = np.repeat(np.cumsum(texts) - texts, sizes) + x["texts"]
-        words, count = np.append(np.uint64(0), frequent)[x["words"]], np.append(0, frequent_counts)[x["words"]]
+        x, known = _joined(table, _FIELDS[1:]), _joined(told, _TOLD[1:])
+        keys = _rising(told.column("keys"))
+        order = np.argsort(keys)
+        answers = keys[order], known["times"][order], known["counts"][order]
+        sizes, steps = x["sizes"], np.cumsum(x["texts"], dtype=np.uint32)
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        texts = steps - np.repeat(steps[starts] - x["texts"][starts], sizes)
+        words = common.words[x["words"]]
         words[x["words"] == 0] = x["others"]
-        learns = x["learns"][owner].astype(float)
-        total = looked_up(x["heads"], *spread)
-        key = mixed(np.where(total > 0, x["heads"], 0)) + words
-        chances = (np.where(count > 0, count, looked_up(key, keys, found)) + 1) / whole
-        first = _refined(looked_up(key, keys, times), total, chances, 1, 1, learns)
-        tells = looked_up(x["heads"], kept, np.ones(len(kept), np.int64)) > 0
-        longer = mixed(mixed(x["heads"]) + x["older"])
-        contexts = [x["heads"], longer, mixed(longer + x["oldest"])]
-        gains = context_gains(contexts[:DEPTH], words, chances, learns, (total > 0, *(np.where(tells, r, 1) for r in first)))
-        sums = np.zeros(len(x["rows"]), SUMS)
-        sums["row"], sums["gain"] = x["rows"], np.bincount(owner, gains, len(sums)) / math.log(10)
-        return packed_sums(parts, sums=sums[sums["gain"] != 0])
-
-    return _positions(docs, parts, frequent, spread).groupBy("part").cogroup(
-        told.where("part >= 0").drop("contexts", "gains").groupBy("part")).applyInArrow(run, PACKED)
+        older, heads = _united(x["older"], x["older_others"]), x["heads"]
+        unnamed = (heads == 0) | (heads == FIRST)
+        spots, wide = common.words[np.where(unnamed, 0, heads)], _spread(heads, common) > 0
+        spots[unnamed] = _rising(table.column("spots"))
+        spots[wide] = mixed(spots[wide] + mixed(older[starts[wide]].astype(np.uint64)))
+        columns = (np.repeat(spots, sizes), np.repeat(heads, sizes), older, _united(x["oldest"], x["oldest_others"]), x["words"], words, texts & 1)
+        rare, texts = x["words"] == 0, texts >> 1
+        del x, known, keys, order, steps
+        count, gains = np.zeros(len(words), np.int64), np.zeros(len(words))
+        rounds = 1 + len(words) // COMPARED
+        turn = (columns[0] % np.uint64(rounds)).astype(np.uint16)
+        for i in range(rounds):
+            some = np.flatnonzero(turn == i)
+            count[some], gains[some] = compared(*answers, *(c[some] for c in columns))
+        gains /= math.log(10)
+        logs = np.where(rare, np.log10(count + 1.0), 0)
+        out, lo = [], 0
+        for parcel, own, packed in zip(*(table.column(n).to_pylist() for n in ("parcel", "own", "words"))):
+            hi = lo + int.from_bytes(packed[:8], "little")
+            mine = texts[lo:hi]
+            some = np.flatnonzero(np.bincount(mine))
+            sums = [np.bincount(mine, c[lo:hi])[some] for c in (rare & (count > 0), logs, gains)]
+            out.append((parcel, own, *map(squeezed, (some.astype(np.uint32), sums[0].astype(np.uint32), np.rint(sums[1] * FINE).astype(np.int64),
+                                                     sums[2].astype(np.float32)))))
+            lo = hi
+        columns = zip(*out) if out else [[]] * len(names)
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.binary()] * (len(names) - 1)])], names)
+
+    return _parcels(docs, parts, common).groupBy("part").cogroup(told.where("part >= 0").drop("contexts", "gains").groupBy("part")).applyInArrow(
+        run, "parcel long, " + ", ".join(f"{n} binary" for n in names[1:]))
+
+
+def _text_sums(table: pa.Table) -> pa.Table:
+    """One row for each text of a parcel."""
+    own, x = np.frombuffer(b"".join(table.column("own").to_pylist()), _OWN), _joined(table, _SUMS)
+    known, logs, gains = (np.bincount(x["texts"], x[n], len(own)) for n in ("known", "logs", "gains"))
+    return pa.table({"row_key": pa.array(own["key"], mask=~own["keyed"]), "n_tokens": own["n_tokens"],
+                     "n_known": own["n_known"] + known.astype(np.int64), "log_sum": own["log_sum"] + logs / FINE, "gain": gains.astype(float)})
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -255,13 +372,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     """
     rows = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).cast("string").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("learns"))
-    rows = rows.withColumn("row", F.xxhash64("row_key", "text"))  # copies of a row share it, and their scores
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = count_words(rows.where("learns"), 1 + size // PART_BYTES)
     whole = math.log10(counts.tokens + counts.distinct + 1)
-    each = text_sums(cover(rows, counts).unionByName(_gains(rows, counts, gathered)))
+    each = _sums(rows, counts, _common(counts, gathered)).groupBy("parcel").applyInArrow(
+        _text_sums, "row_key long, n_tokens long, n_known long, log_sum double, gain double")
     base = F.col("log_sum") - F.col("n_tokens") * whole
-    return each.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    return each.select(
         F.col("row_key").alias(key), "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"), (base + F.col("gain")).alias("score"))
 

@@ -1,9 +1,8 @@
-"""Corpus-wide word counts, and how well they cover every text.
+"""Corpus-wide word counts.
 
-Counts are held in parts: each word belongs to the part that its hash names. The words of a
-text travel to their parts in packed arrays, and the sums of each text come back to one home,
-packed as well. Words that make up a fixed share of the corpus, of which there can only be so
-many, are looked up where the text is, so no part sees a word that every text has.
+Counts are held in parts: each word belongs to the part that its hash names. Words that make up
+a fixed share of the corpus, of which there can only be so many, are known everywhere, so no part
+is asked for a word that every text has.
 """
 
 from __future__ import annotations
@@ -62,6 +61,13 @@ def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Materialize a table and free the disk that the shuffles behind it took."""
+    table = materialize(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return table
+
+
 def count_words(texts: DataFrame, parts: int) -> WordCounts:
     """Count every word of the column ``text``; null texts are empty."""
     schema = "part int, words binary, counts binary"
@@ -102,7 +108,7 @@ def count_words(texts: DataFrame, parts: int) -> WordCounts:
             "top": pa.array([words[top].view(np.int64)], pa.list_(pa.int64())),
             "top_counts": pa.array([counts[top]], pa.list_(pa.int64()))})
 
-    table = materialize(texts.select("text").mapInArrow(scan, schema).groupBy("part").applyInArrow(
+    table = stored(texts.select("text").mapInArrow(scan, schema).groupBy("part").applyInArrow(
         merge, schema + ", tokens long, distinct long, top array<long>, top_counts array<long>"))
     tokens, distinct = table.agg(F.sum("tokens"), F.sum("distinct")).first()
     top = table.select(F.explode(F.arrays_zip("top", "top_counts")).alias("x")).select("x.*").where(
@@ -113,123 +119,9 @@ def count_words(texts: DataFrame, parts: int) -> WordCounts:
                       words[order], top["top_counts"].to_numpy()[order])
 
 
-def _tally(counts: np.ndarray, times: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per owner, how many tokens have a count, and the sum of log10(count + 1)."""
-    return (np.bincount(owner, times * (counts > 0), n).astype(np.int64),
-            np.bincount(owner, times * np.log10(counts + 1.0), n))
-
-
 def looked_up(words: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The count of each word, 0 where the ordered table lacks it."""
     if not len(table):
         return np.zeros(len(words), np.int64)
     at = np.minimum(np.searchsorted(table, words), len(table) - 1)
     return np.where(table[at] == words, counts[at], 0)
-
-
-#: What a text has on its own: its key, if any, and its tokens, over all copies of the row.
-OWN = np.dtype([("row", "i8"), ("key", "i8"), ("keyed", "?"), ("n_tokens", "i8"), ("copies", "i8")])
-#: What one part knows of a text.
-SUMS = np.dtype([("row", "i8"), ("n_known", "u4"), ("log_sum", "f8"), ("gain", "f4")])
-PACKED = "home int, own binary, sums binary"
-
-
-def packed_sums(parts: int, own: np.ndarray = np.zeros(0, OWN), sums: np.ndarray = np.zeros(0, SUMS)) -> pa.Table:
-    """Records of texts, packed by the home that the hash of each row names."""
-    kinds = []
-    for records in (own, sums):
-        home = records["row"] % parts
-        order = np.argsort(home, kind="stable")
-        home, records = home[order], records[order]
-        kinds.append({int(home[lo]): records[lo:hi].tobytes() for lo, hi in cuts(home)})
-    homes = sorted({*kinds[0], *kinds[1]})
-    return pa.table([pa.array(homes, pa.int32()), *(pa.array([x.get(h, b"") for h in homes], pa.binary()) for x in kinds)],
-                    ["home", "own", "sums"])
-
-
-def _one_of_each(own: np.ndarray) -> np.ndarray:
-    """Add up the records of copies; the result is ordered by row."""
-    _, first, which = np.unique(own["row"], return_index=True, return_inverse=True)
-    out = own[first]
-    for name in ("n_tokens", "copies"):
-        out[name] = np.bincount(which, own[name], len(first))
-    return out
-
-
-def text_sums(packed: DataFrame) -> DataFrame:
-    """One row per distinct text row: row_key, copies, and n_tokens, n_known, log_sum and gain of one copy."""
-    def merge(table: pa.Table) -> pa.Table:
-        own, sums = (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in (("own", OWN), ("sums", SUMS)))
-        own = _one_of_each(own)
-        owner, copies = np.searchsorted(own["row"], sums["row"]), own["copies"]
-        known, log_sum, gain = (np.bincount(owner, sums[n], len(own)) / copies for n in ("n_known", "log_sum", "gain"))
-        return pa.table({"row_key": pa.array(own["key"], mask=~own["keyed"]), "copies": copies,
-                         "n_tokens": own["n_tokens"] // copies, "n_known": np.rint(known).astype(np.int64),
-                         "log_sum": log_sum, "gain": gain})
-
-    return packed.groupBy("home").applyInArrow(
-        merge, "row_key long, copies long, n_tokens long, n_known long, log_sum double, gain double")
-
-
-def cover(docs: DataFrame, counts: WordCounts) -> DataFrame:
-    """Packed sums of how well the counts cover each text: the words with a count, and log10(count + 1).
-
-    ``docs`` has row, row_key and text; equal rows are copies, whose sums add up.
-    """
-    parts, frequent, frequent_counts = counts.parts, counts.frequent, counts.frequent_counts
-    names = ["part", "rows", "sizes", "words", "times", "own", "known"]
-
-    def scan(batches):
-        for batch in batches:
-            ids, keys = batch.column("row").to_numpy(), batch.column("row_key")
-            keyed = keys.is_valid().to_numpy(zero_copy_only=False)
-            keys = keys.fill_null(0).to_numpy()
-            held = []
-            for at, data, offsets in text_slices(batch.column("text")):
-                tokens, bounds = text_tokens(data, offsets)
-                n = len(bounds) - 1
-                owner = np.repeat(np.arange(n), np.diff(bounds))
-                found = looked_up(tokens, frequent, frequent_counts)
-                own, known = np.zeros(n, OWN), np.zeros(n, SUMS)
-                own["row"] = known["row"] = ids[at:at + n]
-                own["key"], own["keyed"], own["n_tokens"], own["copies"] = keys[at:at + n], keyed[at:at + n], np.diff(bounds), 1
-                known["n_known"], known["log_sum"] = _tally(found, np.ones(len(found)), owner, n)
-                rest = found == 0
-                held.append((tokens[rest], own["row"][owner[rest]], own, known))
-                if sum(len(x[0]) for x in held) >= HELD:
-                    yield sent(held)
-                    held = []
-            if held:
-                yield sent(held)
-
-    def sent(held):
-        words, rows, own, known = (np.concatenate(x) for x in zip(*held))
-        part = part_of(words, parts)
-        order = np.lexsort((words, rows, part))
-        words, rows, part = words[order], rows[order], part[order]
-        first = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (rows[1:] != rows[:-1]))) if len(words) else words)
-        times = np.diff(np.append(first, len(words))).astype(np.uint32)
-        words, rows, part = words[first], rows[first], part[first]
-        out = []
-        for lo, hi in cuts(part):
-            mine = rows[lo:hi]
-            starts = np.array([x for x, _ in cuts(mine)])
-            out.append((int(part[lo]), mine[starts].tobytes(), np.diff(np.append(starts, hi - lo)).astype(np.uint32).tobytes(),
-                        words[lo:hi].tobytes(), times[lo:hi].tobytes(), b"", b""))
-        out.append((int(own["row"][0] % parts), b"", b"", b"", b"", _one_of_each(own).tobytes(), known.tobytes()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 6))], names)
-
-    def look_up(sent_here: pa.Table, table: pa.Table) -> pa.Table:
-        whole = lambda t, c, kind: np.frombuffer(b"".join(t.column(c).to_pylist()), kind)
-        rows, sizes = whole(sent_here, "rows", np.int64), whole(sent_here, "sizes", np.uint32)
-        found = looked_up(whole(sent_here, "words", np.uint64), whole(table, "words", np.uint64), whole(table, "counts", np.int64))
-        sums = np.zeros(len(rows), SUMS)
-        sums["row"] = rows
-        sums["n_known"], sums["log_sum"] = _tally(
-            found, whole(sent_here, "times", np.uint32), np.repeat(np.arange(len(rows)), sizes), len(rows))
-        sums = np.concatenate((sums[sums["n_known"] > 0], whole(sent_here, "known", SUMS)))
-        return packed_sums(parts, whole(sent_here, "own", OWN), sums)
-
-    scanned = docs.select("row", "row_key", "text").mapInArrow(scan, "part int, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return scanned.groupBy("part").cogroup(counts.table.groupBy("part")).applyInArrow(look_up, PACKED)

@@ -6,6 +6,7 @@ without an id or source, and columns named like those that the operators use ins
 
 import collections
 import math
+import pathlib
 import random
 import zlib
 
@@ -13,7 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_spark.llm import decontamination, fingerprints, language, line_dedup, mixing, ngram_join, sharding, suffix_tree
+from catalog_spark.llm import (decontamination, fingerprints, language, line_dedup, mixing, ngram_join, sharding, suffix_tree,
+                               word_counts)
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, row long, part int, score double, place string"
 
@@ -197,6 +199,30 @@ def test_scores_use_contexts_of_common_words_and_true_word_counts(spark, gathere
     assert [got[i] for i in range(60)] == pytest.approx(expected.tolist(), abs=1e-3) and min(expected) > 60
 
 
+@pytest.mark.parametrize("gathered", [suffix_tree.GATHERED, 60])
+def test_scores_are_the_same_however_many_words_count_as_frequent(spark, monkeypatch, gathered):
+    texts = [" ".join(f"{a} of {a}{a}" for a in random.Random(i).choices("abcdefgh", k=30)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for frequent in (word_counts.FREQUENT, 0.1):  # with the second, only "of" is frequent
+        monkeypatch.setattr(word_counts, "FREQUENT", frequent)
+        rows = suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0, gathered=gathered).orderBy("doc_id").collect()
+        scores.append([x for r in rows for x in (r.n_known, r.base_score, r.score)])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-3)
+
+
+def test_scoring_takes_few_bytes_of_disk_for_each_word(spark, monkeypatch):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {p: p.stat().st_size for f in folders for p in pathlib.Path(f).rglob("shuffle_*.data")}
+    random_ = random.Random(3)
+    texts = [" ".join(f"w{int(random_.paretovariate(0.7)) % 5000}" for _ in range(300)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    monkeypatch.setattr(suffix_tree, "PART_BYTES", 20_000)
+    before = shuffled()
+    assert len(suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0).collect()) == 400
+    assert 0 < sum(size for path, size in shuffled().items() if path not in before) < 3 * 400 * 301
+
+
 def test_context_probabilities_sum_to_at_most_one():
     random_ = np.random.default_rng(1)
     words = random_.integers(0, 6, 400).astype(np.uint64)
